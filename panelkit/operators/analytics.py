@@ -179,7 +179,7 @@ def ranked_rows(staged: DataFrame, entities: DataFrame, indicators: DataFrame) -
     """Staged rows with a known entity and indicator (semi joins: copies add no rows)."""
     return staged.join(entities.select("entity_code"), "entity_code", "left_semi").join(
         indicators.select("indicator_code"), "indicator_code", "left_semi"
-    )
+    ).select(*staged.columns)
 
 
 def entity_rank_in_year(staged: DataFrame, entities: DataFrame, indicators: DataFrame,

@@ -354,7 +354,7 @@ def scope_filter(records: DataFrame, entities: DataFrame, indicators: DataFrame)
     """Records of tracked entities and listed indicators; semi joins add no rows."""
     return records.join(tracked_entity_codes(entities), "entity_code", "left_semi").join(
         indicators.select("indicator_code"), "indicator_code", "left_semi"
-    )
+    ).select(*records.columns)
 
 
 def request_scope(entities: DataFrame, indicators: DataFrame) -> DataFrame:

@@ -43,6 +43,14 @@ def dim_entities(entities: DataFrame) -> DataFrame:
     )
 
 
+def dim_entities_from_staged(staged_entities: DataFrame) -> DataFrame:
+    """Entity dimension from the already classified entity list."""
+    return staged_entities.select(
+        "entity_code", "entity_name", "entity_group", "is_focus", "is_benchmark",
+        "region", "capital",
+    )
+
+
 def dim_indicators(indicators: DataFrame) -> DataFrame:
     """Indicator dimension: the staged indicator list's five columns."""
     return stage_indicators(indicators)
@@ -186,7 +194,7 @@ def gap_trend(gap: DataFrame) -> DataFrame:
         "indicator_code", "year", "gap",
         F.lag("year").over(w).alias("prev_year"),
         F.lag("gap").over(w).alias("prev_gap"),
-    ).withColumn("gap_change", F.col("gap") - F.col("prev_gap"))
+    ).withColumn("gap_change", (F.col("gap") - F.col("prev_gap")).cast(gaps.schema["gap"].dataType))
 
 
 def gap_trend_fit(gap: DataFrame) -> DataFrame:

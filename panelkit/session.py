@@ -27,7 +27,7 @@ def build_session(
 ) -> SparkSession:
     """Create (or reuse) a session with the library's defaults applied."""
     builder = SparkSession.builder.master(master).appName(app_name)
-    builder = builder.config("spark.ui.enabled", "false")
+    builder = builder.config("spark.ui.enabled", "false").config("spark.ui.showConsoleProgress", "false")
     for key, value in SESSION_DEFAULTS.items():
         builder = builder.config(key, value)
     if shuffle_partitions is not None:
