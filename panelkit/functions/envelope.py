@@ -48,25 +48,32 @@ def records(v: Column) -> Column:
     return F.try_variant_get(v, "$[1]", "array<variant>")
 
 
-def advertised_pages(meta: Column) -> Column:
-    """The page count a page advertises in its metadata object.
+def pages_member(meta: Column) -> Column:
+    """The "pages" member of an object metadata as a struct of (kind, text, number)."""
+    member = meta.getField("pages")
+    return F.struct(
+        F.when(member.isNull() | F.is_variant_null(member), F.lit("NULL"))
+        .otherwise(F.schema_of_variant(member)).alias("kind"),
+        F.try_variant_get(member, "$", "string").alias("text"),
+        F.try_variant_get(member, "$", "int").alias("number"),
+    )
+
+
+def advertised_pages(member: Column) -> Column:
+    """The page count a page advertises, from ``pages_member``.
 
     Missing, null, 0 and "" mean 1; a number is truncated to an integer; digit
     text is parsed.  Any other value gives NULL, which marks the page as bad.
     The caller handles non-object metadata (which keeps the previous count).
     """
-    member = meta.getField("pages")
-    kind = F.schema_of_variant(member)
-    text = F.try_variant_get(member, "$", "string")
-    as_number = F.try_variant_get(member, "$", "decimal(38,0)")
+    kind, text = member.getField("kind"), member.getField("text")
+    numeric = kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT",
+                                                     "DOUBLE", "FLOAT")
     count = (
-        F.when(member.isNull() | F.is_variant_null(member), F.lit(1))
+        F.when(kind == "NULL", F.lit(1))
         .when(kind == "STRING",
-              F.when(text == "", F.lit(1))
-              .when(text.rlike(_DIGITS), text.try_cast("int")))
-        .when(kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT")
-              | kind.isin("DOUBLE", "FLOAT"),
-              F.try_variant_get(member, "$", "int"))
+              F.when(text == "", F.lit(1)).when(text.rlike(_DIGITS), text.try_cast("int")))
+        .when(numeric, member.getField("number"))
     )
     return F.when(count == 0, F.lit(1)).otherwise(count)
 
@@ -95,8 +102,18 @@ def record_is_complete(r: Column) -> Column:
 
 
 def has_bad_date(recs: Column) -> Column:
-    """True when some complete record carries a date that is not an integer."""
-    return F.coalesce(
-        F.exists(recs, lambda r: record_is_complete(r) & ~is_int_text(record_field(r, "$.date"))),
-        F.lit(False),
-    )
+    """True when some complete record carries a date that is not an integer.
+
+    Each record's date is read once and tested first; the other fields are
+    only read for the rare record whose date is not a plain integer.
+    """
+    dated = F.transform(recs, lambda r: F.struct(record_field(r, "$.date").alias("d"), r.alias("r")))
+
+    def bad(x: Column) -> Column:
+        d = x.getField("d")
+        rec = x.getField("r")
+        return (~is_blank(d) & ~is_int_text(d)
+                & ~is_blank(record_field(rec, "$.countryiso3code"))
+                & record_field(rec, "$.value", "decimal(38,18)").isNotNull())
+
+    return F.coalesce(F.exists(dated, bad), F.lit(False))

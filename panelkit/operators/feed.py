@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from panelkit import schemas
 from panelkit.functions import envelope as env
+from panelkit.session import ensure_checkpoint_dir
 
 RECORD_FIELDS = ["entity_code", "date", "value", "indicator_id", "unit", "obs_status", "decimal"]
 ORDER = ["run_id", "request_id", "page", "pos"]
@@ -34,6 +35,21 @@ ORDER = ["run_id", "request_id", "page", "pos"]
 
 # ---------------------------------------------------------------- page level
 
+def spread(pages: DataFrame) -> DataFrame:
+    """Spread a narrow scan of saved pages over the cluster before parsing.
+
+    Page bodies compress very well, so a pages file that is small on disk can
+    hold a large amount of JSON in a handful of row groups and be scanned as
+    one split.  When the scan has fewer partitions than the cluster has cores,
+    the rows are redistributed so parsing runs on every core; wide scans (the
+    normal case for a large table) are left untouched.
+    """
+    cores = pages.sparkSession.sparkContext.defaultParallelism
+    if pages.rdd.getNumPartitions() < cores:
+        return pages.repartition(cores)
+    return pages
+
+
 def page_index(pages: DataFrame) -> DataFrame:
     """One thin row per distinct saved page (by fetch_id) with its validity facts.
 
@@ -56,23 +72,27 @@ def page_index(pages: DataFrame) -> DataFrame:
     )
     valid = F.col("reason").isNull()
     meta_obj = valid & F.col("_meta").isNotNull()
-    advertised = env.advertised_pages(F.col("_meta"))
-    index = step.select(
-        "fetch_id", "request_id", "page", "fetched_at",
-        valid.alias("valid"), "reason",
+    counted = step.select(
+        "fetch_id", "request_id", "page", "fetched_at", "reason", "_recs", "_recs_null",
         meta_obj.alias("meta_is_object"),
-        F.when(meta_obj, advertised).alias("pages"),
-        (meta_obj & advertised.isNull()).alias("bad_pages"),
+        F.when(meta_obj, env.advertised_pages(env.pages_member(F.col("_meta")))).alias("pages"),
+    )
+    index = counted.select(
+        "fetch_id", "request_id", "page", "fetched_at",
+        valid.alias("valid"), "reason", "meta_is_object", "pages",
+        (F.col("meta_is_object") & F.col("pages").isNull()).alias("bad_pages"),
         F.when(valid, F.when(F.col("_recs").isNotNull(), F.size("_recs"))
                .when(F.col("_recs_null"), F.lit(0))).alias("n_records"),
         (valid & env.has_bad_date(F.col("_recs"))).alias("bad_date"),
     )
-    return index.dropDuplicates(["fetch_id"])
+    # Repeated page rows are exact copies, so every derived column agrees too:
+    # a plain distinct (a hash aggregate on thin columns) removes them.
+    return index.distinct()
 
 
 def envelope_validate(pages: DataFrame) -> DataFrame:
     """Per distinct saved page: valid flag, reason, advertised page count, record count."""
-    return page_index(pages).select(
+    return page_index(spread(pages)).select(
         "fetch_id", "request_id", "page", "valid", "reason", "pages", "n_records"
     )
 
@@ -146,12 +166,12 @@ def explode_records(pages: DataFrame) -> DataFrame:
 
 def envelope_explode(pages: DataFrame) -> DataFrame:
     """Records of every valid page (status 200, two-element array), exact repeats once."""
-    valid_pages = pages.where(
+    valid_pages = spread(pages).where(
         (F.col("http_status") == 200) & env.is_pair(env.parsed("body"))
     ).select("fetch_id", "request_id", "page", "body")
     return explode_records(valid_pages).select(
         "fetch_id", "request_id", "page", "pos", *RECORD_FIELDS
-    ).dropDuplicates(["fetch_id", "pos"])
+    ).distinct()
 
 
 def complete(value_required: bool = True) -> Column:
@@ -207,9 +227,23 @@ class FeedPlan:
     def __init__(self, runs: DataFrame, requests: DataFrame, pages: DataFrame):
         self.runs = runs
         self.requests = requests
-        self.pages = pages
-        self.index = page_index(pages)
-        self.walk = page_walk(requests, self.index)
+        self.pages = spread(pages)
+        self.index = page_index(self.pages)
+        self._walk: DataFrame | None = None
+
+    @property
+    def walk(self) -> DataFrame:
+        """Per-attempt walk outcome, computed once and checkpointed.
+
+        Every consumer (records, applied flags, reports) reads the walk, and
+        it needs a full parse of the pages; one row per request is small, so
+        it is written once to the cluster's checkpoint folder instead of
+        being recomputed by each branch of a plan.
+        """
+        if self._walk is None:
+            ensure_checkpoint_dir(self.requests.sparkSession)
+            self._walk = page_walk(self.requests, self.index).checkpoint(eager=True)
+        return self._walk
 
     def read_pages(self) -> DataFrame:
         """Saved pages read by successful attempts, with run and request indicator."""
@@ -224,7 +258,7 @@ class FeedPlan:
     def raw_records(self, dedup: bool = True) -> DataFrame:
         """Every record of pages read by successful attempts, before any drop."""
         rows = explode_records(self.read_pages()).drop("pages_read")
-        return rows.dropDuplicates(["fetch_id", "pos"]) if dedup else rows
+        return rows.distinct() if dedup else rows
 
     def records(self, dedup: bool = True, keep_null_values: bool = False) -> DataFrame:
         """Normalised records of successful attempts (exact repeated pages once).
@@ -236,7 +270,7 @@ class FeedPlan:
         rows = explode_records(self.read_pages()).drop("pages_read")
         rows = rows.where(complete(value_required=not keep_null_values))
         out = normalize(rows)
-        return out.dropDuplicates(["fetch_id", "pos"]) if dedup else out
+        return out.distinct() if dedup else out
 
     def group_status(self) -> DataFrame:
         """Per request group (run, indicator, entity list): attempts and first success."""
@@ -337,7 +371,7 @@ def late_fetches(runs: DataFrame, requests: DataFrame, pages: DataFrame) -> Data
         F.lead("run_id").over(w).alias("next_run_id"),
         F.lead("started_at").over(w).alias("next_run_started_at"),
     )
-    fetched = pages.select("fetch_id", "request_id", "fetched_at").dropDuplicates(["fetch_id"])
+    fetched = pages.select("fetch_id", "request_id", "fetched_at").distinct()
     joined = fetched.join(requests.select("request_id", "run_id"), "request_id").join(nxt, "run_id")
     return joined.where(F.col("fetched_at") > F.col("next_run_started_at")).select(
         "fetch_id", "run_id", "fetched_at", "next_run_id", "next_run_started_at"

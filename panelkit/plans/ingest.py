@@ -13,6 +13,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark import StorageLevel
 
 from panelkit import schemas
 from panelkit.functions.clock import DEFAULT_AS_OF
@@ -60,10 +61,30 @@ def ingest(store: LandingStore, plan: feed.FeedPlan, run_id: int,
     every entity list requested for it succeeded; otherwise all records of
     successful attempts land.
     """
-    records = plan.batches(dedup=False) if applied_only else plan.records(dedup=False)
-    batch = records.where(F.col("run_id") == F.lit(run_id))
-    apply_batch(store, batch, plan.runs)
-    summary = feed.run_summary(plan).where(F.col("run_id") == F.lit(run_id))
+    run = F.col("run_id") == F.lit(run_id)
+    # The run's records feed three consumers (touched partitions, the merge and
+    # the summary counts); keep them instead of parsing the pages three times.
+    records = plan.records().where(run).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        applied = plan.applied().where(run)
+        if applied_only:
+            ok = applied.where(F.col("applied")).select(
+                F.col("indicator_code").alias("request_indicator"))
+            batch = records.join(ok, "request_indicator", "left_semi")
+        else:
+            batch = records
+        apply_batch(store, batch, plan.runs)
+        counts = records.groupBy(F.col("request_indicator").alias("indicator_code")).agg(
+            F.count(F.lit(1)).cast("bigint").alias("_n"))
+        summary = applied.join(counts, "indicator_code", "left").select(
+            "run_id", "indicator_code", "applied",
+            F.when(F.col("applied"), F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0))
+            .cast("bigint").alias("rows_processed"),
+        )
+        summary = summary.cache()
+        summary.count()  # materialise the small summary before releasing the records
+    finally:
+        records.unpersist()
     return summary
 
 

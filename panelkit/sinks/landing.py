@@ -52,19 +52,29 @@ class LandingStore:
         ).select(*schemas.LANDING_COLUMNS)
 
     def _write(self, df: DataFrame, path: str, mode: str) -> None:
-        (df.repartition(PARTITION).write.mode(mode)
+        # REBALANCE clusters rows by indicator so each partition gets few files,
+        # while adaptive execution splits a hot indicator over several tasks.
+        (df.hint("rebalance", PARTITION).write.mode(mode)
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(path))
 
-    def replace_partitions(self, merged: DataFrame) -> str:
-        """Stage, key-check and copy ``merged`` over the partitions it contains."""
+    def replace_partitions(self, merged: DataFrame, unique_by_construction: bool = False) -> str:
+        """Stage, key-check and copy ``merged`` over the partitions it contains.
+
+        With ``unique_by_construction`` (rows produced by a group-by on the
+        key) only the NULL checks run on the staged rows; otherwise the full
+        key check, including repeated keys, must pass before the copy.
+        """
         staging = f"{self.path.rstrip('/')}_staging{os.sep}{uuid.uuid4().hex}"
         self._write(merged.select(*schemas.LANDING_COLUMNS), staging, mode="errorifexists")
         staged = self.spark.read.schema(schemas.LANDING).parquet(staging).select(
             *schemas.LANDING_COLUMNS
         )
-        violations = check_primary_key(staged).limit(1).count()
-        if violations:
+        if unique_by_construction:
+            bad = staged.where(" OR ".join(f"{c} IS NULL" for c in (*schemas.KEY, "loaded_at")))
+        else:
+            bad = check_primary_key(staged)
+        if bad.limit(1).count():
             raise CheckFailed(f"landing key check failed on staged rows at {staging}")
         self._write(staged, self.path, mode="overwrite")
         return staging
@@ -77,4 +87,4 @@ class LandingStore:
         dynamic partition pruning turns into a scan of those partitions only.
         """
         current = self.read().join(touched.select(PARTITION).distinct(), PARTITION, "left_semi")
-        self.replace_partitions(merge_fn(current))
+        self.replace_partitions(merge_fn(current), unique_by_construction=True)
