@@ -7,6 +7,10 @@ would then become one straggler.  Instead the rows are range-partitioned on
 slice, and a small table of per-slice counts turns local ranks into global
 ones.  Equal ``(group, v)`` keys always fall into the same range partition, so
 ties never straddle a boundary and ``rank`` stays exact.
+
+The sliced rows are checkpointed (to the cluster's checkpoint folder) before
+the two branches read them: range bounds come from sampling, so recomputing
+the exchange per branch could number the slices differently.
 """
 
 from __future__ import annotations
@@ -14,6 +18,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelkit.session import ensure_checkpoint_dir
+
 
 def group_positions(df: DataFrame, group_cols: list[str], order: Column,
                     num_partitions: int | None = None) -> DataFrame:
@@ -28,7 +34,8 @@ def group_positions(df: DataFrame, group_cols: list[str], order: Column,
         spread = keyed.repartitionByRange(*sort_cols)
     else:
         spread = keyed.repartitionByRange(num_partitions, *sort_cols)
-    sliced = spread.withColumn("_slice", F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    sliced = spread.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
     local = Window.partitionBy("_slice", *group_cols).orderBy("_okey")
     ranked = sliced.withColumn("_lpos", F.row_number().over(local)).withColumn(
         "_lrank", F.rank().over(local)

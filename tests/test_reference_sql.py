@@ -33,12 +33,22 @@ TIE_OPEN = {"recency_rank", "latest_flag", "wide_mart"}
 SQL = all_reference_sql()
 
 
-@pytest.mark.parametrize("name", sorted(SQL))
-def test_matches_reference_sql(spark, sf_mid, name):
-    df = JOBS[name](spark, sf_mid)
+def check(spark, base_dir, name):
+    df = JOBS[name](spark, base_dir)
     if name in TIE_OPEN:
         drop = [c for c in ("recency_rank", "is_latest_observation") if c in df.columns]
         sql = f"SELECT * EXCLUDE ({', '.join(drop)}) FROM ({SQL[name].strip()})"
-        assert_same(df.drop(*drop), sf_mid, sql)
+        assert_same(df.drop(*drop), base_dir, sql)
         return
-    assert_same(df, sf_mid, SQL[name], key=KEYS.get(name))
+    assert_same(df, base_dir, SQL[name], key=KEYS.get(name))
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql(spark, sf_mid, name):
+    check(spark, sf_mid, name)
+
+
+@pytest.mark.parametrize("name", sorted(SQL))
+def test_matches_reference_sql_on_odd_rows(spark, odd_dir, name):
+    """Same comparison on tables with NULLs, repeated rows and repeated keys."""
+    check(spark, odd_dir, name)
