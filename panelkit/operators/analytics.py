@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelkit import schemas
 from panelkit.functions.cohorts import BENCHMARK, FOCUS, OTHER
 from panelkit.operators.ranking import group_positions
+from panelkit.operators.sizing import checked_broadcast
 
 SERIES = schemas.SERIES
 COHORT_KEY = ["indicator_code", "year", "entity_group"]
@@ -152,15 +153,15 @@ def entity_latest_profile(fact: DataFrame) -> DataFrame:
 def focus_missing_latest(fact: DataFrame) -> DataFrame:
     """Focus entities without a value for an indicator's newest reported year.
 
-    The (Focus entity x indicator) grid is built per indicator from that
-    indicator's own focus coverage: every Focus entity is paired only with
-    indicators that have fact rows, and pairs the entity reports at the newest
-    year are removed with an anti join.
+    Every Focus entity is paired with every indicator that has fact rows
+    (one row per indicator: bounded by the indicator list, broadcast after a
+    size check), and pairs the entity reports at the newest year are removed
+    with an anti join.
     """
     newest = fact.groupBy("indicator_code").agg(F.max("year").alias("indicator_latest_year"))
     focus = fact.where(F.col("entity_group") == FOCUS).select("entity_code").distinct()
     series = fact.groupBy(*SERIES).agg(F.max("year").alias("entity_latest_year"))
-    grid = focus.crossJoin(newest)
+    grid = focus.crossJoin(checked_broadcast(newest, "indicator list"))
     current = fact.select("entity_code", "indicator_code", F.col("year").alias("indicator_latest_year")).distinct()
     missing = grid.join(current, ["entity_code", "indicator_code", "indicator_latest_year"], "left_anti")
     return missing.join(series, SERIES, "left").select(

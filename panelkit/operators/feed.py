@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from panelkit import schemas
 from panelkit.functions import envelope as env
+from panelkit.operators.sizing import checked_broadcast
 from panelkit.session import ensure_checkpoint_dir
 
 RECORD_FIELDS = ["entity_code", "date", "value", "indicator_id", "unit", "obs_status", "decimal"]
@@ -395,11 +396,11 @@ def request_scope(entities: DataFrame, indicators: DataFrame) -> DataFrame:
     """Tracked entities x listed indicators: the pairs a full refresh requests.
 
     The result is by definition a product.  Its indicator side is the
-    hand-kept indicator list, a fixed handful of rows, and it is broadcast so
-    the entity side is never shuffled.
+    hand-kept indicator list, a fixed handful of rows; it is broadcast after
+    a size check, so the entity side is never shuffled.
     """
     codes = indicators.select("indicator_code").distinct()
-    return tracked_entity_codes(entities).crossJoin(F.broadcast(codes))
+    return tracked_entity_codes(entities).crossJoin(checked_broadcast(codes, "indicator list"))
 
 
 def scope_not_delivered(plan: FeedPlan, entities: DataFrame, indicators: DataFrame) -> DataFrame:

@@ -1,0 +1,27 @@
+"""Size-checked broadcasts for sides that are small by definition."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Hand-kept lists (indicators, runs) hold tens of rows; this bound leaves
+# ample room while keeping a broadcast well under executor memory.
+MAX_BROADCAST_ROWS = 100_000
+
+
+class SideTooLarge(ValueError):
+    """Raised when a side expected to be a small list is not."""
+
+
+def checked_broadcast(df: DataFrame, what: str, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` after proving it has at most ``max_rows`` rows.
+
+    The count runs on the small side only.  Beyond the bound the caller's
+    plan would be a product with a large side, so the job stops with a clear
+    message instead of broadcasting it.
+    """
+    n = df.limit(max_rows + 1).count()
+    if n > max_rows:
+        raise SideTooLarge(f"{what} has more than {max_rows} rows; refusing to broadcast it")
+    return F.broadcast(df)
