@@ -246,19 +246,26 @@ class FeedPlan:
             self._walk = page_walk(self.requests, self.index).checkpoint(eager=True)
         return self._walk
 
-    def read_pages(self) -> DataFrame:
-        """Saved pages read by successful attempts, with run and request indicator."""
+    def _read_records(self) -> DataFrame:
+        """Every record of pages read by successful attempts, with run and request indicator.
+
+        Records are flattened from every page first (a narrow step on the
+        scan) and only the compact typed rows are joined to the successful
+        attempts, so raw JSON bodies never cross the network even when the
+        attempt table is too large to broadcast.
+        """
         ok = self.walk.where(F.col("ok")).select(
             "request_id", "run_id", F.col("indicator_code").alias("request_indicator"),
             "pages_read",
         )
-        return self.pages.select("fetch_id", "request_id", "page", "body").join(
-            ok, "request_id"
-        ).where((F.col("page") >= 1) & (F.col("page") <= F.col("pages_read")))
+        flat = explode_records(self.pages.select("fetch_id", "request_id", "page", "body"))
+        return flat.join(ok, "request_id").where(
+            (F.col("page") >= 1) & (F.col("page") <= F.col("pages_read"))
+        ).drop("pages_read")
 
     def raw_records(self, dedup: bool = True) -> DataFrame:
         """Every record of pages read by successful attempts, before any drop."""
-        rows = explode_records(self.read_pages()).drop("pages_read")
+        rows = self._read_records()
         return rows.distinct() if dedup else rows
 
     def records(self, dedup: bool = True, keep_null_values: bool = False) -> DataFrame:
@@ -268,8 +275,7 @@ class FeedPlan:
         harmless for last-record-wins merges, which are idempotent under
         exact copies, and saves a shuffle there.
         """
-        rows = explode_records(self.read_pages()).drop("pages_read")
-        rows = rows.where(complete(value_required=not keep_null_values))
+        rows = self._read_records().where(complete(value_required=not keep_null_values))
         out = normalize(rows)
         return out.distinct() if dedup else out
 

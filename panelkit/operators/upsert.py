@@ -101,18 +101,20 @@ def upsert_changes(landing: DataFrame, batches: DataFrame) -> DataFrame:
     before that run: the previous run's last record for the key (a window over
     the key's runs, bounded by the number of runs) or else the stored row.
     """
-    per_run = batches.groupBy("run_id", *KEY).agg(
-        F.max_by(F.struct(*PAYLOAD), F.struct("request_id", "page", "pos")).alias("_p")
-    )
+    arrival = F.struct("request_id", "page", "pos")
+    per_ind = batches.groupBy("run_id", "request_indicator", *KEY).agg(
+        F.max_by(F.struct(F.struct(*PAYLOAD).alias("p"), arrival.alias("at")), arrival).alias("_n")
+    ).select("run_id", "request_indicator", *KEY, F.col("_n.p").alias("_new"),
+             F.col("_n.at").alias("_at"))
+    # The key's last record of each run, taken from the per-indicator rows
+    # so the batch is read and shuffled once.
+    per_run = per_ind.groupBy("run_id", *KEY).agg(F.max_by("_new", "_at").alias("_p"))
     w = Window.partitionBy(*KEY).orderBy("run_id")
     with_prev = per_run.select("run_id", *KEY, "_p", F.lag("_p").over(w).alias("_prev"))
     stored = landing.select(*KEY, F.struct(*PAYLOAD).alias("_stored"))
     state = with_prev.join(stored, KEY, "left").select(
         "run_id", *KEY, F.coalesce(F.col("_prev"), F.col("_stored")).alias("_before")
     )
-    per_ind = batches.groupBy("run_id", "request_indicator", *KEY).agg(
-        F.max_by(F.struct(*PAYLOAD), F.struct("request_id", "page", "pos")).alias("_new")
-    )
     cmp = per_ind.join(state, ["run_id", *KEY])
     same = F.lit(True)
     for c in PAYLOAD:

@@ -18,9 +18,12 @@ def feed_plan(spark: SparkSession, base_dir: str) -> feed.FeedPlan:
 
 def envelope_validate(spark: SparkSession, base_dir: str) -> DataFrame:
     """Validate every saved page; invalid pages are written to a quarantine table."""
-    checked = feed.envelope_validate(PanelInputs(spark, base_dir).pages)
-    out = os.path.join(new_workspace(spark, "page_quarantine"), "invalid_pages")
-    checked.where("NOT valid").select("fetch_id", "request_id", "page", "reason").write.parquet(out)
+    workspace = new_workspace(spark, "page_validation")
+    checked_path = os.path.join(workspace, "validated_pages")
+    feed.envelope_validate(PanelInputs(spark, base_dir).pages).write.parquet(checked_path)
+    checked = spark.read.parquet(checked_path)
+    checked.where("NOT valid").select("fetch_id", "request_id", "page", "reason").write.parquet(
+        os.path.join(workspace, "invalid_pages"))
     return checked
 
 
