@@ -27,9 +27,15 @@ def parse_as_of(as_of: str | dt.datetime) -> dt.datetime:
 
 
 def as_of_literal(as_of: str | dt.datetime) -> Column:
-    """The clock as a TIMESTAMP literal (instant in UTC)."""
+    """The clock as a TIMESTAMP literal, built from epoch microseconds.
+
+    Going through epoch time keeps the instant exact whatever the session
+    time zone is.
+    """
     stamp = parse_as_of(as_of)
-    return F.lit(stamp.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp")
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+    micros = (stamp - epoch) // dt.timedelta(microseconds=1)
+    return F.timestamp_micros(F.lit(micros))
 
 
 def age_since(as_of: str | dt.datetime, column: Column) -> Column:

@@ -89,3 +89,14 @@ def test_gap_trend_skips_years_without_gap(spark, panel):
     rows = marts.gap_trend(spark, panel).collect()
     assert {(r.indicator_code, r.year) for r in rows} == {("I1", 2020), ("I2", 2020)}
     assert all(r.prev_year is None for r in rows)
+
+
+def test_clock_ignores_session_time_zone(spark, panel):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+        tokyo = marts.panel_health(spark, panel).collect()[0].time_since_refresh
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    utc = marts.panel_health(spark, panel).collect()[0].time_since_refresh
+    assert tokyo == utc
