@@ -52,10 +52,6 @@ class Layers:
         return (self.raw, self.staging, self.marts)
 
 
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-
-
 def read_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A hand-kept list as a typed DataFrame: CSV with a header (strict) or Parquet."""
     if path.lower().endswith(".csv"):
@@ -75,7 +71,7 @@ def register_landing(spark: SparkSession, location: str, layers: Layers = Layers
                      partitioned: bool = False) -> None:
     """Expose the landing data at ``location`` as ``raw.observations`` (no copy)."""
     catalog.register_external(
-        spark, f"{layers.raw}.observations", location, _ddl(schemas.LANDING),
+        spark, f"{layers.raw}.observations", location, catalog.schema_ddl(schemas.LANDING),
         partitioned_by="indicator_code" if partitioned else None,
     )
 

@@ -8,6 +8,7 @@ schema of its layer, created when missing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 LAYERS = ("raw", "staging", "marts")
 
@@ -49,7 +50,26 @@ def materialize_view(spark: SparkSession, name: str, select_sql: str) -> DataFra
     return spark.table(name)
 
 
+def schema_ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+
+
+def table_location(spark: SparkSession, name: str) -> str:
+    """Where table ``schema.table`` keeps its files: under its schema's location."""
+    schema, table = name.split(".")
+    root = spark.catalog.getDatabase(schema).locationUri
+    return f"{root.rstrip('/')}/{table}"
+
+
 def materialize_table(df: DataFrame, name: str) -> DataFrame:
-    """Rebuild table ``name`` in full from ``df``, replacing previous contents."""
-    df.write.mode("overwrite").format("parquet").saveAsTable(name)
-    return df.sparkSession.table(name)
+    """Rebuild table ``name`` in full from ``df``, replacing previous contents.
+
+    The files are overwritten at the table's location and the catalog entry
+    is (re)pointed at them, so a rebuild works the same in a new session over
+    an existing warehouse as in the session that first created the table.
+    """
+    spark = df.sparkSession
+    path = table_location(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    register_external(spark, name, path, schema_ddl(df.schema))
+    return spark.table(name)
