@@ -111,6 +111,39 @@ def cohort_gap(fact: DataFrame) -> DataFrame:
     )
 
 
+def cohort_gap_by_region(staged: DataFrame, dim_ent: DataFrame, dim_ind: DataFrame) -> DataFrame:
+    """The cohort comparison within each entity region, per indicator and year.
+
+    Same rules as ``cohort_gap`` (one pass, NULL rather than zero counts,
+    gap = benchmark - focus) with the entity's region as an extra key; a
+    NULL region is its own group.  Fact rows are joined with the region of
+    their entity-list row, so a code listed twice counts once per listing.
+    """
+    obs = staged.select("entity_code", "indicator_code", "year", "value")
+    ent = dim_ent.select("entity_code", "entity_group", "region")
+    ind = dim_ind.select("indicator_code")
+    rows = obs.join(ent, "entity_code").join(ind, "indicator_code")
+    in_focus = F.col("entity_group") == FOCUS
+    in_bench = F.col("entity_group") == BENCHMARK
+    grouped = (
+        rows.where(F.col("entity_group").isin(FOCUS, BENCHMARK))
+        .groupBy("indicator_code", "year", "region")
+        .agg(
+            F.avg(F.when(in_focus, F.col("value"))).alias("focus_avg_value"),
+            F.count_if(in_focus).alias("n_focus"),
+            F.avg(F.when(in_bench, F.col("value"))).alias("benchmark_avg_value"),
+            F.count_if(in_bench).alias("n_bench"),
+        )
+    )
+    return grouped.select(
+        "indicator_code", "year", "region", "focus_avg_value",
+        F.nullif(F.col("n_focus"), F.lit(0)).cast("bigint").alias("focus_entity_count"),
+        "benchmark_avg_value",
+        F.nullif(F.col("n_bench"), F.lit(0)).cast("bigint").alias("benchmark_entity_count"),
+        (F.col("benchmark_avg_value") - F.col("focus_avg_value")).alias("gap_benchmark_minus_focus"),
+    )
+
+
 def series_window() -> Window:
     return Window.partitionBy("entity_code", "indicator_code")
 

@@ -57,6 +57,12 @@ def cohort_gap(spark: SparkSession, base_dir: str) -> DataFrame:
     return PanelModels.from_dir(spark, base_dir).gap
 
 
+def cohort_gap_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Focus and Benchmark averages and their gap per indicator, year and entity region."""
+    m = PanelModels.from_dir(spark, base_dir)
+    return marts.cohort_gap_by_region(m.staged, m.dim_entities, m.dim_indicators)
+
+
 def recency_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fact rows numbered from each series' newest year."""
     return marts.recency_rank(PanelModels.from_dir(spark, base_dir).fact)
