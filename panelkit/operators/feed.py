@@ -22,13 +22,15 @@ Plan notes
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit import schemas
 from panelkit.functions import envelope as env
 from panelkit.operators.sizing import checked_broadcast
-from panelkit.session import ensure_checkpoint_dir
+from panelkit.session import new_workspace
 
 RECORD_FIELDS = ["entity_code", "date", "value", "indicator_id", "unit", "obs_status", "decimal"]
 ORDER = ["run_id", "request_id", "page", "pos"]
@@ -234,16 +236,20 @@ class FeedPlan:
 
     @property
     def walk(self) -> DataFrame:
-        """Per-attempt walk outcome, computed once and checkpointed.
+        """Per-attempt walk outcome, computed once and stored.
 
         Every consumer (records, applied flags, reports) reads the walk, and
         it needs a full parse of the pages; one row per request is small, so
-        it is written once to the cluster's checkpoint folder instead of
-        being recomputed by each branch of a plan.
+        it is written once as a Parquet table in the shared job folder
+        instead of being recomputed by each branch of a plan.  Read back from
+        files, it carries its real size, so joins against it are broadcast
+        only when it is actually small.
         """
         if self._walk is None:
-            ensure_checkpoint_dir(self.requests.sparkSession)
-            self._walk = page_walk(self.requests, self.index).checkpoint(eager=True)
+            spark = self.requests.sparkSession
+            path = os.path.join(new_workspace(spark, "page_walk"), "walk")
+            page_walk(self.requests, self.index).write.parquet(path)
+            self._walk = spark.read.parquet(path)
         return self._walk
 
     def _read_records(self) -> DataFrame:
