@@ -1,4 +1,7 @@
-"""Paging, validation and normalisation of saved feed pages."""
+"""Paging, validation and normalisation of saved feed pages.
+
+All page bodies, records and error texts below are made up for the test.
+"""
 
 from __future__ import annotations
 
