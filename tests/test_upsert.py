@@ -130,3 +130,17 @@ def test_value_revisions_and_withdrawn_values(spark):
     changes = [(r.indicator_code, r.inserted, r.updated, r.restamped)
                for r in ingest.upsert_changes(spark, folder).collect()]
     assert changes == [("I1", 0, 1, 0)]
+
+
+def test_refresh_rebuilds_marts_only_when_the_run_applies(spark):
+    import pytest
+    folder = small_panel(spark)
+    # run 1 applies every requested indicator and finished: marts are rebuilt
+    report = ingest.refresh_run(spark, folder, R1, fail_on_error=False).collect()[0]
+    assert (report.rows_processed, report.indicators_processed, report.succeeded) == (3, 1, True)
+    assert spark.table("marts.check_results").count() == 25
+    # run 2 has a failed indicator: the landing write happens, then the job fails
+    with pytest.raises(ingest.RefreshFailed):
+        ingest.refresh_run(spark, folder, R2)
+    report = ingest.refresh_run_report(spark, folder, R2).collect()[0]
+    assert (report.rows_processed, report.indicators_processed, report.succeeded) == (1, 2, False)
