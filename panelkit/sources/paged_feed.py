@@ -16,8 +16,8 @@ service, or ``dir:<folder>`` for saved responses laid out as
 
     spark.dataSource.register(PagedFeedSource)
     pages = (spark.read.format("panel_feed")
-             .option("indicators", "IT.NET.USER.ZS,IT.CEL.SETS.P2")
-             .option("entities", "CMR,GAB,TCD")
+             .option("indicators", "DG.NET.USR.PC,DG.MOB.SUB.H1")
+             .option("entities", "QA0000008,QB0000015,QK0000001")
              .option("transport", "http")
              .option("base_url", "https://feed.example.org/v2")
              .load())

@@ -15,13 +15,13 @@ from panelkit.sources.tables import PanelInputs
 from tests.panel_builder import (body, landing_row, page_row, record, request_row, run_row, ts,
                                  write_panel)
 
-R1, R2 = 202507070600, 202507140600
+FIRST_RUN, SECOND_RUN = 202507070600, 202507140600
 
 
 def small_panel(spark):
-    runs = [run_row(R1, ts(0)), run_row(R2, ts(168))]
-    requests = [request_row(1, R1, "I1", ["K", "N"]), request_row(2, R2, "I1", ["K"]),
-                request_row(3, R2, "I2", ["K"])]
+    runs = [run_row(FIRST_RUN, ts(0)), run_row(SECOND_RUN, ts(168))]
+    requests = [request_row(1, FIRST_RUN, "I1", ["K", "N"]), request_row(2, SECOND_RUN, "I1", ["K"]),
+                request_row(3, SECOND_RUN, "I2", ["K"])]
     pages = [
         # run 1: K twice in one batch (the later row wins), N new
         page_row(10, 1, "I1", 1, body([record("K", "2020", 1, unit="u"),
@@ -44,7 +44,7 @@ def as_dict(df):
 
 def test_ingest_one_run(spark):
     folder = small_panel(spark)
-    rows = as_dict(ingest.ingest_run(spark, folder, R1))
+    rows = as_dict(ingest.ingest_run(spark, folder, FIRST_RUN))
     start = ts(0).replace(tzinfo=None)
     assert rows[("K", "I1", 2020)][:2] == (1.5, "u2")
     assert rows[("N", "I1", 2020)][:2] == (5.0, None)
@@ -88,9 +88,9 @@ def test_ingesting_a_run_twice_changes_nothing(spark):
     store = LandingStore(spark, os.path.join(tempfile.mkdtemp(prefix="twice-"), "landing"))
     store.init(seed=inputs.landing)
     plan = feed_ops.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
-    ingest.ingest(store, plan, R2)
+    ingest.ingest(store, plan, SECOND_RUN)
     once = as_dict(store.read())
-    ingest.ingest(store, plan, R2)
+    ingest.ingest(store, plan, SECOND_RUN)
     assert as_dict(store.read()) == once
 
 
@@ -116,17 +116,17 @@ def test_rejected_batch_leaves_the_store_intact(spark):
 
 
 def test_value_revisions_and_withdrawn_values(spark):
-    runs = [run_row(R1, ts(0))]
-    requests = [request_row(1, R1, "I1", ["K", "W"])]
+    runs = [run_row(FIRST_RUN, ts(0))]
+    requests = [request_row(1, FIRST_RUN, "I1", ["K", "W"])]
     pages = [page_row(10, 1, "I1", 1, body([record("K", "2020", 3), record("W", "2020", None)]))]
     landing = [landing_row("K", "I1", 2020, 1), landing_row("W", "I1", 2020, 4)]
     folder = write_panel(spark, runs=runs, requests=requests, pages=pages, landing=landing)
     rev = [(r.entity_code, float(r.old_value), float(r.new_value), r.revised_by_run)
            for r in ingest.value_revisions(spark, folder).collect()]
-    assert rev == [("K", 1.0, 3.0, R1)]
+    assert rev == [("K", 1.0, 3.0, FIRST_RUN)]
     gone = [(r.entity_code, float(r.stored_value), r.withdrawn_in_run)
             for r in ingest.withdrawn_values(spark, folder).collect()]
-    assert gone == [("W", 4.0, R1)]
+    assert gone == [("W", 4.0, FIRST_RUN)]
     changes = [(r.indicator_code, r.inserted, r.updated, r.restamped)
                for r in ingest.upsert_changes(spark, folder).collect()]
     assert changes == [("I1", 0, 1, 0)]
@@ -136,11 +136,11 @@ def test_refresh_rebuilds_marts_only_when_the_run_applies(spark):
     import pytest
     folder = small_panel(spark)
     # run 1 applies every requested indicator and finished: marts are rebuilt
-    report = ingest.refresh_run(spark, folder, R1, fail_on_error=False).collect()[0]
+    report = ingest.refresh_run(spark, folder, FIRST_RUN, fail_on_error=False).collect()[0]
     assert (report.rows_processed, report.indicators_processed, report.succeeded) == (3, 1, True)
     assert spark.table("marts.check_results").count() == 25
     # run 2 has a failed indicator: the landing write happens, then the job fails
     with pytest.raises(ingest.RefreshFailed):
-        ingest.refresh_run(spark, folder, R2)
-    report = ingest.refresh_run_report(spark, folder, R2).collect()[0]
+        ingest.refresh_run(spark, folder, SECOND_RUN)
+    report = ingest.refresh_run_report(spark, folder, SECOND_RUN).collect()[0]
     assert (report.rows_processed, report.indicators_processed, report.succeeded) == (1, 2, False)
