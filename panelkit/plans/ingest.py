@@ -27,10 +27,14 @@ from panelkit.sources.tables import PanelInputs
 log = logging.getLogger(__name__)
 
 
-def seeded_store(spark: SparkSession, base_dir: str, label: str) -> LandingStore:
-    """A new landing store in a fresh workspace, created from the stored landing table."""
-    path = os.path.join(new_workspace(spark, label), "raw", "observations")
-    return LandingStore(spark, path).init(seed=PanelInputs(spark, base_dir).landing)
+def fresh_store(spark: SparkSession, label: str) -> LandingStore:
+    """A landing store in a fresh workspace, not created yet.
+
+    The first landing into it is written as the merge of the stored landing
+    table with the batch, which gives the same table as copying the stored
+    rows first and upserting after, with one write instead of two.
+    """
+    return LandingStore(spark, os.path.join(new_workspace(spark, label), "raw", "observations"))
 
 
 def default_run_id(inputs: PanelInputs) -> int:
@@ -38,8 +42,17 @@ def default_run_id(inputs: PanelInputs) -> int:
     return inputs.runs.agg(F.min("run_id")).first()[0]
 
 
-def apply_batch(store: LandingStore, batch: DataFrame, runs: DataFrame) -> None:
-    """Merge ``batch`` (stamped feed records) into the store's touched partitions."""
+def apply_batch(store: LandingStore, batch: DataFrame, runs: DataFrame,
+                seed: DataFrame | None = None) -> None:
+    """Merge ``batch`` (feed records with arrival columns) into the store.
+
+    An existing store rewrites only the partitions the batch touches.  A
+    store that does not exist yet is created from ``seed`` (the stored
+    landing rows) merged with the batch.
+    """
+    if not store.exists() and seed is not None:
+        store.replace_partitions(up.upsert(seed, batch, runs), unique_by_construction=True)
+        return
     store.upsert(lambda current: up.upsert(current, batch, runs),
                  touched=batch.select("indicator_code"))
 
@@ -55,7 +68,7 @@ def landing_init(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def ingest(store: LandingStore, plan: feed.FeedPlan, run_id: int,
-           applied_only: bool = True) -> DataFrame:
+           applied_only: bool = True, seed: DataFrame | None = None) -> DataFrame:
     """Land one run into ``store``; returns that run's per-indicator summary.
 
     With ``applied_only`` (the refresh rule) an indicator lands only when
@@ -74,7 +87,7 @@ def ingest(store: LandingStore, plan: feed.FeedPlan, run_id: int,
             batch = records.join(ok, "request_indicator", "left_semi")
         else:
             batch = records
-        apply_batch(store, batch, plan.runs)
+        apply_batch(store, batch, plan.runs, seed)
         counts = records.groupBy(F.col("request_indicator").alias("indicator_code")).agg(
             F.count(F.lit(1)).cast("bigint").alias("_n"))
         summary = applied.join(counts, "indicator_code", "left").select(
@@ -93,9 +106,9 @@ def upsert_observations(spark: SparkSession, base_dir: str, run_id: int | None =
     """Merge all successful-attempt records of one run into the landing table."""
     inputs = PanelInputs(spark, base_dir)
     run_id = default_run_id(inputs) if run_id is None else run_id
-    store = seeded_store(spark, base_dir, "upsert")
+    store = fresh_store(spark, "upsert")
     plan = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
-    ingest(store, plan, run_id, applied_only=False)
+    ingest(store, plan, run_id, applied_only=False, seed=inputs.landing)
     return store.read()
 
 
@@ -103,9 +116,9 @@ def ingest_run(spark: SparkSession, base_dir: str, run_id: int | None = None) ->
     """Ingest one run end to end; failed indicators land nothing.  Returns the landing table."""
     inputs = PanelInputs(spark, base_dir)
     run_id = default_run_id(inputs) if run_id is None else run_id
-    store = seeded_store(spark, base_dir, "ingest")
+    store = fresh_store(spark, "ingest")
     plan = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
-    summary = ingest(store, plan, run_id)
+    summary = ingest(store, plan, run_id, seed=inputs.landing)
     summary_path = os.path.join(os.path.dirname(store.path), "run_summary")
     summary.write.mode("overwrite").parquet(summary_path)
     log.info("run %s ingested; summary at %s", run_id, summary_path)
@@ -127,9 +140,9 @@ def replay_feed_history(spark: SparkSession, base_dir: str) -> DataFrame:
     applying the runs one by one would give.
     """
     inputs = PanelInputs(spark, base_dir)
-    store = seeded_store(spark, base_dir, "replay")
+    store = fresh_store(spark, "replay")
     plan = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
-    apply_batch(store, plan.batches(dedup=False), inputs.runs)
+    apply_batch(store, plan.batches(dedup=False), inputs.runs, seed=inputs.landing)
     return store.read()
 
 
@@ -174,9 +187,9 @@ def refresh_run(spark: SparkSession, base_dir: str, run_id: int | None = None,
     """
     inputs = PanelInputs(spark, base_dir)
     run_id = default_run_id(inputs) if run_id is None else run_id
-    store = seeded_store(spark, base_dir, "refresh")
+    store = fresh_store(spark, "refresh")
     plan = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
-    summary = ingest(store, plan, run_id)
+    summary = ingest(store, plan, run_id, seed=inputs.landing)
     # feed_runs holds one row per run: reading one flag for control flow.
     finished_row = inputs.runs.where(F.col("run_id") == F.lit(run_id)).select(
         F.col("finished_at").isNotNull().alias("finished")
