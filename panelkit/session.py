@@ -5,7 +5,8 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 # Settings the library relies on: UTC clock, adaptive execution (runtime
 # broadcast decisions from measured sizes, partition coalescing and skew-join
@@ -46,20 +47,21 @@ def apply_defaults(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder for checkpoints and job workspaces.
+    """The cluster-wide folder for checkpoints and job workspaces, as a URI or path.
 
-    Read from ``spark.checkpoint.dir`` when the cluster names one; otherwise
-    fall back to the session's warehouse directory, which is shared storage on
-    a cluster and a local folder in tests.
+    Read from ``spark.checkpoint.dir``.  On one machine the session's warehouse
+    folder serves when that is unset; on a cluster the setting is required,
+    because a machine-local folder would hide files from the other machines.
     """
-    location = spark.conf.get("spark.checkpoint.dir", None)
-    if not location:
-        location = spark.sparkContext.getCheckpointDir()
-    if not location:
-        location = spark.conf.get("spark.sql.warehouse.dir")
-    if location.startswith("file:"):
-        location = location[len("file:"):]
-    return location
+    location = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if location:
+        return location
+    master = spark.sparkContext.master
+    if not master.startswith("local") or master.startswith("local-cluster"):
+        raise ValueError(
+            f"set spark.checkpoint.dir to a folder that every machine of {master} can reach"
+        )
+    return spark.conf.get("spark.sql.warehouse.dir")
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
@@ -67,9 +69,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
-    location = spark.conf.get("spark.checkpoint.dir", None) or os.path.join(
-        shared_dir(spark), "_checkpoints"
-    )
+    location = os.path.join(shared_dir(spark), "_checkpoints")
     spark.sparkContext.setCheckpointDir(location)
     return location
 
@@ -77,3 +77,36 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_workspace(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the shared directory for one job run."""
     return os.path.join(shared_dir(spark), "panelkit_jobs", f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+class JobTables:
+    """Parquet tables that one job writes for itself in the shared folder.
+
+    Writing a result and reading it back cuts its lineage, survives lost
+    executors and gives the planner its real size.  The folder is new for each
+    job; a table goes when ``drop`` is called, the rest when the session's JVM ends.
+    """
+
+    def __init__(self, spark: SparkSession, label: str):
+        self.spark = spark
+        self.root = new_workspace(spark, label)
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
+        self._fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        self._fs.mkdirs(path)
+        self._fs.deleteOnExit(path)
+
+    def path(self, name: str) -> str:
+        return os.path.join(self.root, name)
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Store ``df`` as table ``name`` of this job and return the stored rows."""
+        df.write.parquet(self.path(name))
+        return self.read(name, df.schema)
+
+    def read(self, name: str, schema: T.StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.path(name))
+
+    def drop(self, *names: str) -> None:
+        """Remove tables of this job that nothing reads any more."""
+        for name in names:
+            self._fs.delete(self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.path(name)), True)
