@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelkit.llm import exact_dedup, packing, token_counts, warc
+from panelkit.llm import decontamination, exact_dedup, packing, token_counts, toxicity, warc
 from panelkit.session import JobTables
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -44,3 +45,29 @@ def archived_pages(spark: SparkSession, base_dir: str) -> DataFrame:
     archives = warc.write_archives(table(spark, base_dir, "pages"), JobTables(spark, "warc").path("archives"))
     return warc.read_archives(archives, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+TOXIC_FROM = 0.7
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document's label is kept back for measuring accuracy."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, base_dir: str, docs: DataFrame) -> toxicity.ToxicityModel:
+    labels = table(spark, base_dir, "labels").select("doc_id", "toxic").where(~held_out(F.col("doc_id")))
+    return toxicity.fit(docs.select("doc_id", "text"), labels)
+
+
+def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from the labels that are not held out."""
+    docs = table(spark, base_dir, "documents")
+    score = toxicity.toxicity_score(toxicity_model(spark, base_dir, docs), F.col("text"), spark)
+    return docs.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score")).withColumn(
+        "predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The benchmark items that each document contains."""
+    return decontamination.contaminated(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
