@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import decontamination, exact_dedup, packing, token_counts, toxicity, warc
+from panelkit.llm import decontamination, exact_dedup, near_dedup, packing, token_counts, toxicity, warc
 from panelkit.session import JobTables
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -71,3 +71,8 @@ def document_toxicity(spark: SparkSession, base_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """The benchmark items that each document contains."""
     return decontamination.contaminated(table(spark, base_dir, "documents"), table(spark, base_dir, "benchmark"))
+
+
+def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to."""
+    return near_dedup.near_duplicates(table(spark, base_dir, "documents"))
