@@ -17,13 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_64_intdigest, xxh3_128_hexdigest
 
 from panelkit.llm.components import connected_components
 from panelkit.llm.skew import attach_groups
 from panelkit.session import JobTables
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
+OTHER_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 # Only A to Z change; letters of other alphabets keep their case.
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 SHINGLE = 5
@@ -47,9 +48,15 @@ class WordHashes(dict):
         return value
 
 
-def shingles(text: str, hashes: WordHashes) -> np.ndarray:
-    """Sorted distinct 64-bit hashes of a text's five-word shingles; a shorter text is one shingle."""
-    words = np.fromiter(map(hashes.__getitem__, WORDS.findall(text.translate(LOWER))), np.uint64)
+def word_hashes(text: str, hashes: WordHashes) -> np.ndarray:
+    # split() is quicker and right unless the text holds other white space than blanks, tabs and line ends.
+    text = text.translate(LOWER) if not text.isascii() else text.lower()
+    words = WORDS.findall(text) if OTHER_SPACE.search(text) else text.split()
+    return np.fromiter(map(hashes.__getitem__, words), np.uint64)
+
+
+def shingles(words: np.ndarray) -> np.ndarray:
+    """Sorted distinct 64-bit hashes of five-word shingles, from a text's word hashes; a shorter text is one shingle."""
     if not len(words):
         return words
     n = max(len(words) - SHINGLE + 1, 1)
@@ -131,21 +138,24 @@ def tiles(rows: DataFrame, key: str, sizes: DataFrame, spread: str) -> DataFrame
             .repartition(key, "_i", "_j").sortWithinPartitions(key, "_i", "_j"))
 
 
-def sketches(spark: SparkSession, texts: DataFrame) -> DataFrame:
-    """``id, n_shingles, sketch`` of ``texts(id, text)``; the sketch is packed 64-bit numbers, ascending."""
+def sketches(texts: DataFrame) -> DataFrame:
+    """``id, key, n_shingles, sketch`` of ``texts(id, text)``: equal keys mean equal words (a 128-bit hash), and
+    the sketch is packed 64-bit numbers in ascending order."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            sizes, packed = [], []
+            keys, sizes, packed = [], [], []
             for text in batch["text"]:
-                found = shingles(text.as_py(), hashes)
+                words = word_hashes(text.as_py(), hashes)
+                found = shingles(words)
+                keys.append(xxh3_128_hexdigest(words.tobytes()))
                 sizes.append(len(found))
                 packed.append(found[:SKETCH].tobytes())
-            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())],
-                                             names=["id", "n_shingles", "sketch"])
+            yield pa.RecordBatch.from_arrays([batch["id"], pa.array(keys), pa.array(sizes, pa.int64()), pa.array(packed, pa.binary())],
+                                             names=["id", "key", "n_shingles", "sketch"])
 
-    return texts.select("id", "text").mapInArrow(read, "id long, n_shingles long, sketch binary")
+    return texts.mapInArrow(read, "id long, key string, n_shingles long, sketch binary")
 
 
 def slots(values: np.ndarray) -> np.ndarray:
@@ -232,7 +242,14 @@ def verified(tiled: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         forest, hashes = Forest(), WordHashes()
         for rows in grouped(batches):
-            ids, sets = [r[0] for r in rows], [shingles(r[1], hashes) for r in rows]
+            ids, sets = [], []
+            for id_, key, text in rows:
+                words = word_hashes(text, hashes)
+                if xxh3_128_hexdigest(words.tobytes()) == key:  # else another text under a repeated id
+                    ids.append(id_)
+                    sets.append(shingles(words))
+            if not ids:
+                continue
             sizes = np.array([len(s) for s in sets])
             # All sets as one sorted list of (shingle, member) to count overlaps with many members at once.
             everything = np.concatenate(sets)
@@ -266,34 +283,30 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     spark = docs.sparkSession
     tables = JobTables(spark, "near_dedup")
-    text = F.coalesce(F.col(text_col), F.lit(""))
-    # One spelling per sequence of words; texts without words get a key of their own each.
-    lowered = F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    words = F.regexp_replace(F.regexp_replace(lowered, r"[\x20\x09-\x0D]+", " "), "^ | $", "")
-    rows = docs.select(F.col(id_col).cast("long").alias("id"), F.sha2(words, 256).alias("key"), (words == "").alias("blank"), text.alias("text"))
-    classes = rows.where("NOT blank").groupBy("key").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("copies"))
+    texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    sketched = tables.write(sketches(texts), "sketches")
+    # Copies have equal sketches, so the smallest row of a class is its first document's.
+    classes = (sketched.where("n_shingles > 0").groupBy("key")
+               .agg(F.min(F.struct("id", "n_shingles", "sketch")).alias("first"), F.count(F.lit(1)).alias("copies"))
+               .select("key", "copies", "first.*"))
     classes = tables.write(classes, "classes")
-    thin = tables.write(attach_groups(rows.select("id", "key"), classes, "key", "copies", "id"), "members")
-
-    firsts = thin.where("id = first_id").select("id", "key").distinct()
-    texts = rows.where("NOT blank").join(firsts, ["id", "key"], "left_semi").dropDuplicates(["id", "key"])
-    sketched = tables.write(sketches(spark, texts), "sketches")
-    lists = tables.write(inverted_lists(spark, sketched), "lists")
-    sizes = lists.groupBy("value").agg(F.count(F.lit(1)).alias("n"))
-    meeting = lists.join(sizes.where("n > 1").select("value"), "value", "left_semi").join(sketched.select("id", "sketch"), "id")
+    firsts = classes.where("id IS NOT NULL")
+    lists = tables.write(inverted_lists(spark, firsts), "lists")
+    sizes = lists.groupBy("value").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    sizes = tables.write(sizes, "sizes")
+    meeting = lists.join(sizes.select("value"), "value", "left_semi").join(firsts.select("id", "sketch"), "id")
     maybe = tables.write(candidates(tiles(meeting, "value", sizes, "id")), "candidates")
+    tables.drop("lists", "sizes")
     clusters = connected_components(maybe, tables, "clusters")
     clusters = tables.write(clusters.union(clusters.select("root", "root").distinct()).toDF("id", "cluster"), "clustered")
     sizes = clusters.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"))
-    full = clusters.join(texts.select("id", "text"), "id").select("cluster", "id", "text")
+    full = clusters.join(firsts.select("id", "key"), "id").join(texts, "id").select("cluster", "id", "key", "text")
     links = tables.write(verified(tiles(full, "cluster", sizes, "id")), "links")
-    groups = tables.write(connected_components(links, tables, "groups"), "grouped")
+    groups = connected_components(links, tables, "groups")
 
-    found = (sketched.select(F.col("id").alias("first_id"), "n_shingles")
-             .join(groups.withColumnRenamed("id", "first_id"), "first_id", "left")
-             .select("first_id", "n_shingles", F.coalesce("root", "first_id").alias("component_id")))
-    counted = classes.join(found, "first_id", "left").select("key", "copies", "n_shingles", "component_id")
-    result = attach_groups(thin.select("id", "key"), tables.write(counted, "found"), "key", "copies", "id")
+    found = (classes.select("key", "copies", "id").join(groups, "id", "left")
+             .select("key", "copies", F.coalesce("root", "id").alias("component_id")))
+    result = attach_groups(sketched.select("id", "key", "n_shingles"), tables.write(found, "found"), "key", "copies", "id")
     component = F.coalesce("component_id", "id")
-    return result.select(F.col("id").alias(id_col), F.coalesce("n_shingles", F.lit(0).cast("long")).alias("n_shingles"),
-                         component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept"))
+    return result.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
+                         F.col("id").eqNullSafe(component).alias("kept"))

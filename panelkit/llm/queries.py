@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import decontamination, exact_dedup, near_dedup, packing, token_counts, toxicity, warc
+from panelkit.llm import decontamination, exact_dedup, line_dedup, near_dedup, packing, token_counts, toxicity, warc
 from panelkit.session import JobTables
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -76,3 +76,8 @@ def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to."""
     return near_dedup.near_duplicates(table(spark, base_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The lines of each document that repeat or nearly repeat an earlier line."""
+    return line_dedup.repeated_lines(table(spark, base_dir, "documents"))
