@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import decontamination, exact_dedup, line_dedup, near_dedup, packing, token_counts, toxicity, warc
+from panelkit.llm import decontamination, exact_dedup, line_dedup, near_dedup, packing, pii, token_counts, toxicity, warc
 from panelkit.session import JobTables
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -81,3 +81,11 @@ def near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """The lines of each document that repeat or nearly repeat an earlier line."""
     return line_dedup.repeated_lines(table(spark, base_dir, "documents"))
+
+
+def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where each document holds personal data, and how much of each kind."""
+    found = pii.personal_data(table(spark, base_dir, "documents"))
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, pii.STRICT), F.sha2(pii.written(F.col("base")), 256).alias("base_sha256"),
+                        pii.written(F.concat("base", "added")).alias("spans"))
