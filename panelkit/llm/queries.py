@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import decontamination, exact_dedup, line_dedup, near_dedup, packing, pii, token_counts, toxicity, warc
+from panelkit.llm import decontamination, exact_dedup, line_dedup, near_dedup, packing, pii, suffix_dedup, token_counts, toxicity, warc
 from panelkit.session import JobTables
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -89,3 +89,8 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     return found.select("doc_id", *map(count, pii.STRICT), F.sha2(pii.written(F.col("base")), 256).alias("base_sha256"),
                         pii.written(F.concat("base", "added")).alias("spans"))
+
+
+def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each document loses when strings that repeat across documents go."""
+    return suffix_dedup.repeated_strings(table(spark, base_dir, "documents"), with_text=False)
