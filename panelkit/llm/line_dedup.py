@@ -50,6 +50,16 @@ def coded(words: DataFrame, classes: Column) -> DataFrame:
                        F.xxhash64("codes").alias("k1"), F.xxhash64(F.lit(1), F.col("codes")).alias("k2"))
 
 
+def sets_at(docs: DataFrame, places: DataFrame, classes: Column, id_col: str, text_col: str) -> DataFrame:
+    """``k1, k2, codes`` of the sets in ``places(k1, k2, first)``, read from the lines where they first occur."""
+    wanted = places.groupBy(F.col("first.id").alias("_id")).agg(F.collect_set("first.line").alias("_lines"))
+    near = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(wanted, "_id")
+    # Lines that are not asked for become empty, which keeps the numbers of the others.
+    text = F.array_join(F.transform(F.split("_text", "\n"), lambda t, i: F.when(F.array_contains("_lines", i), t).otherwise("")), "\n")
+    found = coded(word_arrays(near.select("_id", text.alias("_text")), "_id", "_text").where(F.size("words") > 0), classes)
+    return found.join(places.select("k1", "k2").distinct(), ["k1", "k2"], "left_semi").select("k1", "k2", "codes").dropDuplicates(["k1", "k2"])
+
+
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, least_words: int = LEAST_WORDS,
                    id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find the lines of every document that match an earlier line, in order of id and line number.
@@ -61,7 +71,8 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, least_words:
     """
     tables = JobTables(docs.sparkSession, "line_dedup")
     words = word_arrays(docs, id_col, text_col)
-    lines = coded(words, frequency_classes(words))
+    classes = frequency_classes(words)
+    lines = coded(words, classes)
     # Equal lines form one set; the first place it occurs at decides for all.
     prefix = F.slice("codes", 1, F.greatest(F.col("n") - F.ceil(F.col("n") * similarity) + 1, F.lit(1)).cast("int"))
     sets = (lines.where(F.col("n") >= least_words).select("id", "line", "n", "k1", "k2", prefix.alias("prefix"))
@@ -70,34 +81,40 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, least_words:
 
     # Different sets of n and n + 1 words reach the threshold only if n / (n + 1) does.
     entries = (sets.where(F.col("n") + 1 >= F.lit(1 / (1 - similarity) - 1e-9))
-               .select("k1", "k2", "n", F.posexplode("prefix").alias("at", "code")))
-    a, b = entries.alias("a"), entries.alias("b")
-    needed = F.ceil((F.col("a.n") + F.col("b.n")) * (similarity / (1 + similarity)) - 1e-9)
-    pairs = a.join(b, (F.col("a.code") == F.col("b.code"))
-                   & ((F.col("a.k1") < F.col("b.k1")) | ((F.col("a.k1") == F.col("b.k1")) & (F.col("a.k2") < F.col("b.k2"))))
-                   & (F.least("a.n", "b.n") >= F.greatest("a.n", "b.n") * similarity - 1e-9)
-                   & (F.least(F.col("a.n") - F.col("a.at"), F.col("b.n") - F.col("b.at")) >= needed))
-    pairs = tables.write(pairs.select(*(F.col(f"{s}.{k}").alias(f"{s}{k}") for s in "ab" for k in ("k1", "k2"))).distinct(), "pairs")
-
-    # Only the sets that met are compared word by word.
-    met = pairs.select(F.col("ak1").alias("k1"), F.col("ak2").alias("k2")).union(pairs.select("bk1", "bk2")).distinct()
-    places = tables.write(sets.join(met, ["k1", "k2"]).select("k1", "k2", "first"), "met")
-    full = (lines.join(places, ["k1", "k2"]).where((F.col("id") == F.col("first.id")) & (F.col("line") == F.col("first.line")))
-            .select("k1", "k2", "first", "codes").dropDuplicates(["k1", "k2"]))
-    full = tables.write(full, "compared")
-    side = lambda s: full.select(*(F.col(c).alias(s + c) for c in full.columns))
-    compared = pairs.join(side("a"), ["ak1", "ak2"]).join(side("b"), ["bk1", "bk2"])
-    shared = F.size(F.array_intersect("acodes", "bcodes"))
-    matches = compared.where(shared >= (F.size("acodes") + F.size("bcodes") - shared) * similarity - 1e-9)
-    earlier = (matches.select(F.explode(F.array(
-        F.struct(F.col("ak1").alias("k1"), F.col("ak2").alias("k2"), F.col("bfirst").alias("other")),
-        F.struct(F.col("bk1").alias("k1"), F.col("bk2").alias("k2"), F.col("afirst").alias("other")))).alias("m"))
-        .select("m.*").groupBy("k1", "k2").agg(F.min("other").alias("other")))
-    decided = sets.join(earlier, ["k1", "k2"], "left").select("k1", "k2", F.least("first", "other").alias("first"))
-
-    # Sets of one line need no look-up: only repeated or matched ones can lose a line.
+               .select("k1", "k2", "n", "first", F.posexplode("prefix").alias("at", "code")))
+    heads = entries.groupBy("code").agg(F.min(F.struct("first", "k1", "k2", "n", "at")).alias("b"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
+    heads = tables.write(heads.select("code", "b"), "heads")
+    places = entries.join(heads.select("code"), "code", "left_semi").select("k1", "k2", "first").distinct()
+    full = tables.write(sets_at(docs, places, classes, id_col, text_col), "compared")
+
+    def matching(pairs: DataFrame) -> DataFrame:
+        """The sets ``k1, k2`` of ``pairs(k1, k2, o1, o2)`` that match the other one, compared word by word."""
+        other = full.select(F.col("k1").alias("o1"), F.col("k2").alias("o2"), F.col("codes").alias("others"))
+        compared = pairs.distinct().join(full, ["k1", "k2"]).join(other, ["o1", "o2"])
+        shared = F.size(F.array_intersect("codes", "others"))
+        return compared.where(shared >= (F.size("codes") + F.size("others") - shared) * similarity - 1e-9).select("k1", "k2").distinct()
+
+    def possible(a: str, b: str) -> Column:
+        """Whether lengths and positions let a later set ``a`` match an earlier set ``b``."""
+        c = lambda side, name: F.col(f"{side}.{name}")
+        needed = F.ceil((c(a, "n") + c(b, "n")) * (similarity / (1 + similarity)) - 1e-9)
+        return ((c(b, "first") < c(a, "first")) & (F.least(c(a, "n"), c(b, "n")) >= F.greatest(c(a, "n"), c(b, "n")) * similarity - 1e-9)
+                & (F.least(c(a, "n") - c(a, "at"), c(b, "n") - c(b, "at")) >= needed))
+
+    # One earlier match is enough for a line to go.  Most variants of a line match the first set that shares a rare word, so
+    # only the sets that do not are compared with all the others.
+    pair = [F.col("a.k1").alias("k1"), F.col("a.k2").alias("k2"), F.col("b.k1").alias("o1"), F.col("b.k2").alias("o2")]
+    quick = entries.alias("a").join(heads.alias("h"), F.col("a.code") == F.col("h.code")).select("a.*", "h.b").alias("a")
+    quick = quick.select(F.struct("k1", "k2", "n", "first", "at").alias("a"), "b").where(possible("a", "b")).select(*pair)
+    gone = tables.write(matching(quick), "matched_first")
+    rest = entries.join(gone, ["k1", "k2"], "left_anti").alias("a").join(
+        entries.alias("b"), (F.col("a.code") == F.col("b.code")) & possible("a", "b")).select(*pair)
+    gone = gone.union(tables.write(matching(rest), "matched_later")).withColumn("gone", F.lit(True))
+    decided = sets.join(gone, ["k1", "k2"], "left").select("k1", "k2", "first", F.coalesce("gone", F.lit(False)).alias("gone"))
+
     judged = lines.select("id", "line", "k1", "k2").join(decided, ["k1", "k2"], "left")
-    later = F.struct("id", "line") > F.col("first")
+    # A set without an earlier match keeps the line where it occurs first.
+    later = F.col("gone") | (F.struct("id", "line") > F.col("first"))
     return (judged.groupBy("id").agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(later).alias("n_removed"),
                                      F.sort_array(F.collect_list(F.when(later, F.col("line")))).alias("removed_lines"))
             .withColumnRenamed("id", id_col))
