@@ -17,8 +17,14 @@ _DIGITS = r"^[0-9]+$"
 
 
 def parsed(body: str = "body") -> Column:
-    """The body as VARIANT, NULL when it is NULL or not valid JSON."""
-    return F.try_parse_json(F.col(body))
+    """The body as VARIANT, NULL when it is NULL or not valid JSON.
+
+    The parser stops at the end of the first value, so the body is parsed as the only element
+    of an array: any text after the value then makes it invalid.
+    """
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
+    return F.when(F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1,
+                  F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_pair(v: Column) -> Column:
@@ -82,6 +88,15 @@ def record_field(r: Column, path: str, type_: str = "string") -> Column:
     return F.try_variant_get(r, path, type_)
 
 
+def record_value(r: Column, where: Column) -> Column:
+    """A record's value as the landing type; one that is given but does not fit raises an error naming ``where``."""
+    value = record_field(r, "$.value", "decimal(38,18)")
+    given = record_field(r, "$.value", "variant")
+    misfit = value.isNull() & given.isNotNull() & ~F.is_variant_null(given)
+    message = F.concat(F.lit("value does not fit decimal(38,18) on page with "), where)
+    return F.when(misfit, F.raise_error(message).cast("decimal(38,18)")).otherwise(value)
+
+
 def is_int_text(c: Column) -> Column:
     """True for an optionally signed run of decimal digits that fits an INT."""
     return c.rlike(_INT_TEXT) & c.try_cast("int").isNotNull()

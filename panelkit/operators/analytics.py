@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from panelkit import schemas
 from panelkit.functions.cohorts import BENCHMARK, FOCUS, OTHER
 from panelkit.operators.ranking import group_positions
-from panelkit.operators.sizing import checked_broadcast
 
 SERIES = schemas.SERIES
 COHORT_KEY = ["indicator_code", "year", "entity_group"]
@@ -123,7 +122,9 @@ def year_over_year_change(staged: DataFrame) -> DataFrame:
     )
     return prev.select(
         *SERIES, "year", "value", "prev_year", "prev_value",
-        (F.col("value") - F.col("prev_value")).cast(schemas.VALUE_TYPE).alias("change"),
+        # Subtracting at full precision would round the 18th decimal away.
+        (F.col("value").cast("decimal(37,18)") - F.col("prev_value").cast("decimal(37,18)"))
+        .cast(schemas.VALUE_TYPE).alias("change"),
         (F.col("year") - F.col("prev_year")).alias("years_between"),
     )
 
@@ -154,14 +155,13 @@ def focus_missing_latest(fact: DataFrame) -> DataFrame:
     """Focus entities without a value for an indicator's newest reported year.
 
     Every Focus entity is paired with every indicator that has fact rows
-    (one row per indicator: bounded by the indicator list, broadcast after a
-    size check), and pairs the entity reports at the newest year are removed
+    (one row per indicator), and pairs the entity reports at the newest year are removed
     with an anti join.
     """
     newest = fact.groupBy("indicator_code").agg(F.max("year").alias("indicator_latest_year"))
     focus = fact.where(F.col("entity_group") == FOCUS).select("entity_code").distinct()
     series = fact.groupBy(*SERIES).agg(F.max("year").alias("entity_latest_year"))
-    grid = focus.crossJoin(checked_broadcast(newest, "indicator list"))
+    grid = focus.crossJoin(newest)
     current = fact.select("entity_code", "indicator_code", F.col("year").alias("indicator_latest_year")).distinct()
     missing = grid.join(current, ["entity_code", "indicator_code", "indicator_latest_year"], "left_anti")
     return missing.join(series, SERIES, "left").select(

@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from panelkit import schemas
 from panelkit.functions import envelope as env
-from panelkit.operators.sizing import checked_broadcast
 from panelkit.session import new_workspace
 
 RECORD_FIELDS = ["entity_code", "date", "value", "indicator_id", "unit", "obs_status", "decimal"]
@@ -38,19 +37,17 @@ ORDER = ["run_id", "request_id", "page", "pos"]
 
 # ---------------------------------------------------------------- page level
 
+PARSE_PARTITIONS = "spark.panelkit.parsePartitions"
+
+
 def spread(pages: DataFrame) -> DataFrame:
-    """Spread a narrow scan of saved pages over the cluster before parsing.
+    """Saved pages as scanned, or dealt to as many partitions as ``spark.panelkit.parsePartitions`` says.
 
-    Page bodies compress very well, so a pages file that is small on disk can
-    hold a large amount of JSON in a handful of row groups and be scanned as
-    one split.  When the scan has fewer partitions than the cluster has cores,
-    the rows are redistributed so parsing runs on every core; wide scans (the
-    normal case for a large table) are left untouched.
+    The setting is off by default, so page bodies are not shuffled.  It helps when a small file of well
+    compressed pages is read as one split and a single core would parse them all.
     """
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    if pages.rdd.getNumPartitions() < cores:
-        return pages.repartition(cores)
-    return pages
+    wanted = pages.sparkSession.conf.get(PARSE_PARTITIONS, None)
+    return pages.repartition(int(wanted)) if wanted else pages
 
 
 def page_index(pages: DataFrame) -> DataFrame:
@@ -148,7 +145,12 @@ def page_walk(requests: DataFrame, index: DataFrame) -> DataFrame:
 # -------------------------------------------------------------- record level
 
 def explode_records(pages: DataFrame) -> DataFrame:
-    """Flatten page records into typed rows; pos is the 0-based place in the page."""
+    """Flatten page records into typed rows; pos is the 0-based place in the page.
+
+    A value that does not fit the landing type stops the job and names its page.
+    """
+    where = F.concat_ws(", ", *(F.concat(F.lit(f"{c} "), F.col(c).cast("string"))
+                                for c in ("fetch_id", "request_id", "page") if c in pages.columns))
     parsed = pages.select(
         *[c for c in pages.columns if c != "body"],
         F.posexplode(env.records(env.parsed("body"))).alias("pos", "_r"),
@@ -159,7 +161,7 @@ def explode_records(pages: DataFrame) -> DataFrame:
         F.col("pos").cast("int").alias("pos"),
         env.record_field(r, "$.countryiso3code").alias("entity_code"),
         env.record_field(r, "$.date").alias("date"),
-        env.record_field(r, "$.value", "decimal(38,18)").alias("value"),
+        env.record_value(r, where).alias("value"),
         env.record_field(r, "$.indicator.id").alias("indicator_id"),
         env.record_field(r, "$.unit").alias("unit"),
         env.record_field(r, "$.obs_status").alias("obs_status"),
@@ -408,11 +410,10 @@ def request_scope(entities: DataFrame, indicators: DataFrame) -> DataFrame:
     """Tracked entities x listed indicators: the pairs a full refresh requests.
 
     The result is by definition a product.  Its indicator side is the
-    hand-kept indicator list, a fixed handful of rows; it is broadcast after
-    a size check, so the entity side is never shuffled.
+    hand-kept indicator list; the planner chooses how to join from its size.
     """
     codes = indicators.select("indicator_code").distinct()
-    return tracked_entity_codes(entities).crossJoin(checked_broadcast(codes, "indicator list"))
+    return tracked_entity_codes(entities).crossJoin(codes)
 
 
 def scope_not_delivered(plan: FeedPlan, entities: DataFrame, indicators: DataFrame) -> DataFrame:

@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.ansi.enabled": "true",
+    # JSON objects that repeat a member are valid; the last one counts.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 
