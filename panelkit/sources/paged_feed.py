@@ -97,6 +97,32 @@ def advertised_pages(metadata, current: int) -> int | None:
     return None
 
 
+def envelope(status: int, body: str | None) -> tuple:
+    """Metadata and records of a successful answer; two times None when it is anything else."""
+    try:
+        parts = json.loads(body) if status == 200 and body else None
+    except ValueError:
+        parts = None
+    return tuple(parts) if isinstance(parts, list) and len(parts) == 2 else (None, None)
+
+
+class PageWalk:
+    """Which page of a request to ask for next: ``page``, or None when the walk has ended.
+
+    A page follows while the advertised count, which every answer may revise, lies beyond the current
+    page and the answer held records.
+    """
+
+    def __init__(self):
+        self.page: int | None = 1
+        self.count: int | None = 1
+
+    def answered(self, status: int, body: str | None) -> None:
+        metadata, records = envelope(status, body)
+        self.count = advertised_pages(metadata, self.count) if records else None
+        self.page = self.page + 1 if self.count and self.page < self.count else None
+
+
 class FeedPartition(InputPartition):
     def __init__(self, indicator: str, entity_codes: list[str]):
         super().__init__((indicator, entity_codes))
@@ -121,23 +147,12 @@ class PagedFeedReader(DataSourceReader):
             return
         transport = make_transport(self.options)
         key = request_key(partition.entity_codes)
-        page, pages = 1, 1
-        while page <= pages:
-            status, text = transport.get(partition.indicator, key, page, self.per_page)
-            yield (partition.indicator, partition.entity_codes, key, page, status, text)
-            if status != 200 or text is None:
-                return
-            try:
-                payload = json.loads(text)
-            except ValueError:
-                return
-            if not isinstance(payload, list) or len(payload) != 2:
-                return
-            metadata, records = payload
-            pages = advertised_pages(metadata, pages)
-            if pages is None or not records:
-                return
-            page += 1
+        walk = PageWalk()
+        while walk.page:
+            asked = walk.page
+            answer = transport.get(partition.indicator, key, asked, self.per_page)
+            walk.answered(*answer)
+            yield (partition.indicator, partition.entity_codes, key, asked, *answer)
 
 
 class PagedFeedSource(DataSource):
