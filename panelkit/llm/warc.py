@@ -193,5 +193,6 @@ def read_archives(archives: DataFrame, with_payload: bool = True) -> DataFrame:
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    spread = archives.select("path").repartition(F.col("path"))
+    # A given number of partitions is not merged, however small the list of paths is: each archive gets a task.
+    spread = archives.select("path").repartition(max(archives.count(), 1))
     return spread.mapInArrow(read, T.StructType(RECORDS.fields[:len(names)]))
