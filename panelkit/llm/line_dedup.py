@@ -2,7 +2,8 @@
 
 A line is the set of its words.  Two lines match when their sets have a Jaccard similarity of at least the
 threshold.  With each line's words ordered from rare to frequent, matching lines must share one of their first few
-words, so only lines that do are compared, and the positions and lengths rule most of those out.
+words, so only lines that do are compared.  Positions, lengths and a 64-bit summary of each set rule out nearly all that do not
+match, and the words of the few that remain are compared.
 """
 
 from __future__ import annotations
@@ -19,6 +20,8 @@ LEAST_WORDS = 5
 # Word frequencies are counted in a table of this size, which is small enough to be part of the plan.
 SLOTS = 1 << 14
 CODE_BITS = 57
+# Sets that share a rare word are compared with each other directly up to this many.
+LONG_LIST = 100
 
 
 def word_arrays(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -50,14 +53,32 @@ def coded(words: DataFrame, classes: Column) -> DataFrame:
                        F.xxhash64("codes").alias("k1"), F.xxhash64(F.lit(1), F.col("codes")).alias("k2"))
 
 
+def parity(codes: str) -> Column:
+    """64 bits, each telling whether an odd number of the words fall on it.
+
+    Every word that only one of two sets has flips one bit, so the sets differ in at least as many words as bits.
+    """
+    bit = lambda c: F.call_function("shiftleft", F.lit(1).cast("long"), c.bitwiseAND(F.lit(63)).cast("int"))
+    return F.aggregate(codes, F.lit(0).cast("long"), lambda bits, c: bits.bitwiseXOR(bit(c)))
+
+
 def sets_at(docs: DataFrame, places: DataFrame, classes: Column, id_col: str, text_col: str) -> DataFrame:
-    """``k1, k2, codes`` of the sets in ``places(k1, k2, first)``, read from the lines where they first occur."""
-    wanted = places.groupBy(F.col("first.id").alias("_id")).agg(F.collect_set("first.line").alias("_lines"))
-    near = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(wanted, "_id")
+    """``k1, k2, codes`` of the sets in ``places(k1, first)``, read from the lines where they first occur."""
+    wanted = places.groupBy(F.col("first.id").alias("_at")).agg(F.collect_set("first.line").alias("_lines"))
+    near = docs.select(F.col(id_col).alias("_id"), F.col(text_col).alias("_text")).join(wanted, F.col("_id").eqNullSafe(F.col("_at")))
     # Lines that are not asked for become empty, which keeps the numbers of the others.
     text = F.array_join(F.transform(F.split("_text", "\n"), lambda t, i: F.when(F.array_contains("_lines", i), t).otherwise("")), "\n")
     found = coded(word_arrays(near.select("_id", text.alias("_text")), "_id", "_text").where(F.size("words") > 0), classes)
-    return found.join(places.select("k1", "k2").distinct(), ["k1", "k2"], "left_semi").select("k1", "k2", "codes").dropDuplicates(["k1", "k2"])
+    return found.join(places.select("k1"), "k1", "left_semi").select("k1", "k2", "codes").dropDuplicates(["k1", "k2"])
+
+
+def possible(a: str, b: str, similarity: float) -> Column:
+    """Whether lengths, positions and parity bits let a later set ``a`` match an earlier set ``b``."""
+    c = lambda side, name: F.col(f"{side}.{name}")
+    needed = F.ceil((c(a, "n") + c(b, "n")) * (similarity / (1 + similarity)) - 1e-9)
+    return ((c(b, "first") < c(a, "first")) & (F.least(c(a, "n"), c(b, "n")) >= F.greatest(c(a, "n"), c(b, "n")) * similarity - 1e-9)
+            & (F.least(c(a, "n") - c(a, "at"), c(b, "n") - c(b, "at")) >= needed)
+            & (F.bit_count(c(a, "bits").bitwiseXOR(c(b, "bits"))) <= c(a, "n") + c(b, "n") - needed * 2))
 
 
 def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, least_words: int = LEAST_WORDS,
@@ -67,54 +88,55 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, least_words:
     Returns ``id, n_lines, n_removed, removed_lines`` (numbers from 0), one row per distinct id.  Lines are judged
     on the input, so a line goes even if the earlier one goes too.  Lines of fewer than ``least_words``
     distinct words stay.  NULL and empty texts have one empty line.  Rows that repeat an id count as
-    one document, and lines at the same place in them do not remove each other.  Other columns are ignored.
+    one document, and lines at the same place in them do not remove each other; rows without an id are
+    one document before all others.  Other columns are ignored.
     """
     tables = JobTables(docs.sparkSession, "line_dedup")
     words = word_arrays(docs, id_col, text_col)
     classes = frequency_classes(words)
-    lines = coded(words, classes)
+    prefix = F.slice("codes", 1, F.greatest(F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1, F.lit(1)).cast("int"))
+    # Different sets of n and n + 1 words reach the threshold only if n / (n + 1) does.
+    compared = F.col("n") + 1 >= F.lit(max(1 / (1 - similarity) - 1e-6, least_words + 1))
+    lines = coded(words, classes).select("id", "line", "n", "k1", "k2", F.when(compared, parity("codes")).alias("bits"),
+                                         F.when(compared, prefix).alias("prefix"))
+    lines = tables.write(lines, "lines")
     # Equal lines form one set; the first place it occurs at decides for all.
-    prefix = F.slice("codes", 1, F.greatest(F.col("n") - F.ceil(F.col("n") * similarity) + 1, F.lit(1)).cast("int"))
-    sets = (lines.where(F.col("n") >= least_words).select("id", "line", "n", "k1", "k2", prefix.alias("prefix"))
-            .groupBy("k1", "k2", "n", "prefix").agg(F.min(F.struct("id", "line")).alias("first")))
+    sets = (lines.where(F.col("n") >= least_words).groupBy("k1", "k2", "n", "bits", "prefix")
+            .agg(F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("copies")))
     sets = tables.write(sets, "sets")
-
-    # Different sets of n and n + 1 words reach the threshold only if n / (n + 1) does.
-    entries = (sets.where(F.col("n") + 1 >= F.lit(1 / (1 - similarity) - 1e-9))
-               .select("k1", "k2", "n", "first", F.posexplode("prefix").alias("at", "code")))
-    heads = entries.groupBy("code").agg(F.min(F.struct("first", "k1", "k2", "n", "at")).alias("b"), F.count(F.lit(1)).alias("sets")).where("sets > 1")
-    heads = tables.write(heads.select("code", "b"), "heads")
-    places = entries.join(heads.select("code"), "code", "left_semi").select("k1", "k2", "first").distinct()
-    full = tables.write(sets_at(docs, places, classes, id_col, text_col), "compared")
-
-    def matching(pairs: DataFrame) -> DataFrame:
-        """The sets ``k1, k2`` of ``pairs(k1, k2, o1, o2)`` that match the other one, compared word by word."""
-        other = full.select(F.col("k1").alias("o1"), F.col("k2").alias("o2"), F.col("codes").alias("others"))
-        compared = pairs.distinct().join(full, ["k1", "k2"]).join(other, ["o1", "o2"])
+    entries = sets.select("k1", "n", "bits", "first", F.posexplode("prefix").alias("at", "code"))
+
+    def matching(pairs: DataFrame, name: str) -> DataFrame:
+        """The sets ``k1, k2`` of ``pairs(a, b)`` that match the earlier one, compared word by word."""
+        pairs = tables.write(pairs.select(F.struct("a.k1", "a.first").alias("a"), F.struct("b.k1", "b.first").alias("b")).distinct(), f"{name}_pairs")
+        places = pairs.select("a.*").union(pairs.select("b.*")).distinct()
+        full = tables.write(sets_at(docs, places, classes, id_col, text_col), f"{name}_sets")
+        other = full.select(F.col("k1").alias("o1"), F.col("codes").alias("others"))
+        both = pairs.select(F.col("a.k1").alias("k1"), F.col("b.k1").alias("o1")).join(full, "k1").join(other, "o1")
         shared = F.size(F.array_intersect("codes", "others"))
-        return compared.where(shared >= (F.size("codes") + F.size("others") - shared) * similarity - 1e-9).select("k1", "k2").distinct()
-
-    def possible(a: str, b: str) -> Column:
-        """Whether lengths and positions let a later set ``a`` match an earlier set ``b``."""
-        c = lambda side, name: F.col(f"{side}.{name}")
-        needed = F.ceil((c(a, "n") + c(b, "n")) * (similarity / (1 + similarity)) - 1e-9)
-        return ((c(b, "first") < c(a, "first")) & (F.least(c(a, "n"), c(b, "n")) >= F.greatest(c(a, "n"), c(b, "n")) * similarity - 1e-9)
-                & (F.least(c(a, "n") - c(a, "at"), c(b, "n") - c(b, "at")) >= needed))
-
-    # One earlier match is enough for a line to go.  Most variants of a line match the first set that shares a rare word, so
-    # only the sets that do not are compared with all the others.
-    pair = [F.col("a.k1").alias("k1"), F.col("a.k2").alias("k2"), F.col("b.k1").alias("o1"), F.col("b.k2").alias("o2")]
-    quick = entries.alias("a").join(heads.alias("h"), F.col("a.code") == F.col("h.code")).select("a.*", "h.b").alias("a")
-    quick = quick.select(F.struct("k1", "k2", "n", "first", "at").alias("a"), "b").where(possible("a", "b")).select(*pair)
-    gone = tables.write(matching(quick), "matched_first")
-    rest = entries.join(gone, ["k1", "k2"], "left_anti").alias("a").join(
-        entries.alias("b"), (F.col("a.code") == F.col("b.code")) & possible("a", "b")).select(*pair)
-    gone = gone.union(tables.write(matching(rest), "matched_later")).withColumn("gone", F.lit(True))
-    decided = sets.join(gone, ["k1", "k2"], "left").select("k1", "k2", "first", F.coalesce("gone", F.lit(False)).alias("gone"))
+        alike = shared >= (F.size("codes") + F.size("others") - shared) * (similarity - 1e-9)
+        return tables.write(both.where(alike).select("k1", "k2").distinct(), name)
+
+    # One earlier match is enough for a line to go.  In long lists, where many variants of one line may meet, all sets
+    # are compared with the first one before those that are left are compared with the others.
+    long = tables.write(entries.groupBy("code").count().where(F.col("count") > LONG_LIST).select("code"), "long_lists")
+    crowded = entries.join(long, "code", "left_semi")
+    heads = crowded.groupBy("code").agg(F.min(F.struct("first", "k1", "n", "at", "bits")).alias("b"))
+    met = crowded.select("code", F.struct("first", "k1", "n", "at", "bits").alias("a")).join(heads, "code")
+    gone = matching(met.where(possible("a", "b", similarity)), "matched_first")
+
+    def meeting(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        joined = later.alias("a").join(earlier.alias("b"), (F.col("a.code") == F.col("b.code")) & possible("a", "b", similarity))
+        return joined.select(F.struct("a.k1", "a.first").alias("a"), F.struct("b.k1", "b.first").alias("b"))
+
+    few = entries.join(long, "code", "left_anti")
+    rest = meeting(few, few).union(meeting(crowded.join(gone, "k1", "left_anti"), crowded))
+    gone = gone.union(matching(rest, "matched_later")).distinct().withColumn("gone", F.lit(True))
 
-    judged = lines.select("id", "line", "k1", "k2").join(decided, ["k1", "k2"], "left")
     # A set without an earlier match keeps the line where it occurs first.
-    later = F.col("gone") | (F.struct("id", "line") > F.col("first"))
+    decided = sets.join(gone, ["k1", "k2"], "left").where("gone OR copies > 1").select("k1", "k2", "first", F.coalesce("gone", F.lit(False)).alias("gone"))
+    judged = lines.select("id", "line", "k1", "k2").join(decided, ["k1", "k2"], "left")
+    later = F.coalesce(F.col("gone") | (F.struct("id", "line") > F.col("first")), F.lit(False))
     return (judged.groupBy("id").agg(F.count(F.lit(1)).alias("n_lines"), F.count_if(later).alias("n_removed"),
                                      F.sort_array(F.collect_list(F.when(later, F.col("line")))).alias("removed_lines"))
             .withColumnRenamed("id", id_col))
