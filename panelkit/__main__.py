@@ -3,7 +3,7 @@
     python -m panelkit list
     python -m panelkit run cohort_gap --data /path/to/panel [--out /path/result] [--show 20]
     python -m panelkit build-marts --data /path/to/panel
-    python -m panelkit refresh --data /path/to/panel --run-id 202507070600
+    python -m panelkit refresh --data /path/to/panel --run-id 202507070600 --landing /shared/landing
     python -m panelkit stream --data /path/to/panel --workspace /shared/refresh
 
 ``build-marts`` and ``refresh`` exit non-zero when a check fails or a run
@@ -18,6 +18,7 @@ import sys
 
 from panelkit.plans import analytics, checks, feed, ingest, marts, publish
 from panelkit.session import build_session
+from panelkit.sinks.landing import LandingStore
 from panelkit.streaming import feed_stream
 
 MODULES = (marts, analytics, checks, feed, ingest, publish)
@@ -58,6 +59,7 @@ def main(argv=None) -> int:
     rf = sub.add_parser("refresh")
     rf.add_argument("--data", required=True)
     rf.add_argument("--run-id", type=int)
+    rf.add_argument("--landing", required=True, help="folder of the landing table that refreshes add to")
     st = sub.add_parser("stream")
     st.add_argument("--data", required=True)
     st.add_argument("--workspace", required=True)
@@ -81,7 +83,8 @@ def main(argv=None) -> int:
         publish.build_marts(spark, args.data).show(25, truncate=False)
         return 0
     if args.cmd == "refresh":
-        ingest.refresh_run(spark, args.data, args.run_id).show(truncate=False)
+        store = LandingStore(spark, args.landing)
+        ingest.refresh_run(spark, args.data, args.run_id, store=store).show(truncate=False)
         return 0
     if args.cmd == "stream":
         feed_stream.refresh_stream_run(spark, args.data, args.workspace)

@@ -178,16 +178,21 @@ class RefreshFailed(RuntimeError):
 
 
 def refresh_run(spark: SparkSession, base_dir: str, run_id: int | None = None,
-                as_of=DEFAULT_AS_OF, fail_on_error: bool = True) -> DataFrame:
+                as_of=DEFAULT_AS_OF, fail_on_error: bool = True,
+                store: LandingStore | None = None) -> DataFrame:
     """One refresh: ingest the run, then rebuild and check the marts only if it fully applied.
 
+    ``store`` is the landing table that successive refreshes add to; it is created from the
+    stored landing rows when it does not exist yet.  Without one, the refresh starts from those
+    rows in a workspace of its own.
+
     Returns one row (run_id, rows_processed, indicators_processed, succeeded).
     With ``fail_on_error`` the job raises after the landing write when the run
     did not fully apply, and after reporting when a mart check fails.
     """
     inputs = PanelInputs(spark, base_dir)
     run_id = default_run_id(inputs) if run_id is None else run_id
-    store = fresh_store(spark, "refresh")
+    store = store or fresh_store(spark, "refresh")
     plan = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
     summary = ingest(store, plan, run_id, seed=inputs.landing)
     # feed_runs holds one row per run: reading one flag for control flow.
@@ -205,7 +210,7 @@ def refresh_run(spark: SparkSession, base_dir: str, run_id: int | None = None,
         "indicators_processed",
         (F.col("all_applied") & F.lit(finished)).alias("succeeded"),
     )
-    out = os.path.join(os.path.dirname(store.path), "refresh_report")
+    out = os.path.join(new_workspace(spark, "refresh_report"), str(run_id))
     report.write.parquet(out)
     report = spark.read.parquet(out)
     succeeded = report.first()["succeeded"]

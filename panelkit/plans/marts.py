@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from panelkit.functions.clock import DEFAULT_AS_OF
 from panelkit.functions.cohorts import BENCHMARK, FOCUS
 from panelkit.operators import marts
+from panelkit.plans import publish
 from panelkit.plans.models import PanelModels
+from panelkit.sinks import catalog
 
 
 def stage_observations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,13 +76,21 @@ def latest_flag(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def wide_mart(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every fact row beside its cohort averages and gap, with recency."""
-    return PanelModels.from_dir(spark, base_dir).wide
+    """Rebuild the wide mart table: every fact row beside its cohort averages and gap, with recency."""
+    m = PanelModels.from_dir(spark, base_dir)
+    layer = publish.Layers().marts
+    catalog.publish_layers(spark, [layer])
+    # Stored first, the small gap table has a known size when the join is planned.
+    gap = catalog.materialize_table(m.gap, f"{layer}.cohort_gap")
+    return catalog.materialize_table(marts.wide_mart(m.fact, gap), f"{layer}.wide_mart")
 
 
 def panel_health(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One-row health summary of the staged landing table."""
-    return marts.panel_health(PanelModels.from_dir(spark, base_dir).staged, as_of)
+    """Rebuild the health table: a one-row summary of the staged landing table."""
+    layer = publish.Layers().marts
+    catalog.publish_layers(spark, [layer])
+    health = marts.panel_health(PanelModels.from_dir(spark, base_dir).staged, as_of)
+    return catalog.materialize_table(health, f"{layer}.panel_health")
 
 
 def panel_health_approx(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

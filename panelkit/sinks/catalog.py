@@ -7,6 +7,8 @@ schema of its layer, created when missing.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -64,12 +66,12 @@ def table_location(spark: SparkSession, name: str) -> str:
 def materialize_table(df: DataFrame, name: str) -> DataFrame:
     """Rebuild table ``name`` in full from ``df``, replacing previous contents.
 
-    The files are overwritten at the table's location and the catalog entry
-    is (re)pointed at them, so a rebuild works the same in a new session over
-    an existing warehouse as in the session that first created the table.
+    Each rebuild is written to a new folder under the table's location, and the
+    catalog entry is pointed at it when it is complete: a failed rebuild leaves
+    the previous table readable.  Earlier builds stay until someone removes them.
     """
     spark = df.sparkSession
-    path = table_location(spark, name)
-    df.write.mode("overwrite").parquet(path)
+    path = f"{table_location(spark, name)}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
     register_external(spark, name, path, schema_ddl(df.schema))
     return spark.table(name)

@@ -7,7 +7,7 @@ key on the staged rows, and only then (4) copies them over the store with
 dynamic partition overwrite, which replaces the touched indicator partitions
 and leaves every other partition untouched.  A failed check leaves the store
 as it was; a crash during the copy is repaired by repeating step 4 from the
-staged folder.  One writer at a time is assumed.
+staged folder, which goes once the copy is complete.  One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
 from panelkit import schemas
 from panelkit.operators.quality import CheckFailed, check_primary_key
 
@@ -40,9 +42,14 @@ class LandingStore:
         return path_exists(self.spark, self.path)
 
     def init(self, seed: DataFrame | None = None) -> "LandingStore":
-        """Create the table if absent, from ``seed`` rows or empty; never touches existing rows."""
+        """Create the table if absent, from ``seed`` rows or empty; never touches existing rows.
+
+        Seed rows that break the landing key raise ``CheckFailed`` and write nothing.
+        """
         if not self.exists():
             rows = seed if seed is not None else self.spark.createDataFrame([], schemas.LANDING)
+            if check_primary_key(rows).limit(1).count():
+                raise CheckFailed(f"landing key check failed on the rows for {self.path}")
             self._write(rows.select(*schemas.LANDING_COLUMNS), self.path, mode="errorifexists")
         return self
 
@@ -58,12 +65,14 @@ class LandingStore:
          .option("partitionOverwriteMode", "dynamic")
          .partitionBy(PARTITION).parquet(path))
 
-    def replace_partitions(self, merged: DataFrame, unique_by_construction: bool = False) -> str:
+    def replace_partitions(self, merged: DataFrame, unique_by_construction: bool = False,
+                           expected: DataFrame | None = None) -> None:
         """Stage, key-check and copy ``merged`` over the partitions it contains.
 
         With ``unique_by_construction`` (rows produced by a group-by on the
         key) only the NULL checks run on the staged rows; otherwise the full
-        key check, including repeated keys, must pass before the copy.
+        key check, including repeated keys, must pass before the copy.  Indicators
+        in ``expected`` that ``merged`` has no rows for lose the rows they had.
         """
         staging = f"{self.path.rstrip('/')}_staging{os.sep}{uuid.uuid4().hex}"
         self._write(merged.select(*schemas.LANDING_COLUMNS), staging, mode="errorifexists")
@@ -77,7 +86,19 @@ class LandingStore:
         if bad.limit(1).count():
             raise CheckFailed(f"landing key check failed on staged rows at {staging}")
         self._write(staged, self.path, mode="overwrite")
-        return staging
+        if expected is not None:
+            self._clear(expected.select(PARTITION).distinct().join(staged, PARTITION, "left_anti"))
+        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
+        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+    def _clear(self, indicators: DataFrame) -> None:
+        """Replace the partitions of ``indicators`` (at most the indicators of one batch) by empty ones."""
+        escape = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
+        nothing = self.read().where(F.lit(False)).drop(PARTITION)
+        for row in indicators.where(F.col(PARTITION).isNotNull()).toLocalIterator():
+            folder = os.path.join(self.path, f"{PARTITION}={escape(row[PARTITION])}")
+            if path_exists(self.spark, folder):
+                self.spark.createDataFrame([], nothing.schema).write.mode("overwrite").parquet(folder)
 
     def upsert(self, merge_fn, touched: DataFrame) -> None:
         """Store ``merge_fn(current rows of the touched partitions)``.

@@ -5,11 +5,13 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from panelkit import schemas
 from panelkit.operators import feed as feed_ops
 from panelkit.plans import ingest
+from panelkit.operators.quality import CheckFailed
 from panelkit.sinks.landing import LandingStore
 from panelkit.sources.tables import PanelInputs
 from tests.panel_builder import (body, landing_row, page_row, record, request_row, run_row, ts,
@@ -133,7 +135,6 @@ def test_value_revisions_and_withdrawn_values(spark):
 
 
 def test_refresh_rebuilds_marts_only_when_the_run_applies(spark):
-    import pytest
     folder = small_panel(spark)
     # run 1 applies every requested indicator and finished: marts are rebuilt
     report = ingest.refresh_run(spark, folder, FIRST_RUN, fail_on_error=False).collect()[0]
@@ -144,3 +145,18 @@ def test_refresh_rebuilds_marts_only_when_the_run_applies(spark):
         ingest.refresh_run(spark, folder, SECOND_RUN)
     report = ingest.refresh_run_report(spark, folder, SECOND_RUN).collect()[0]
     assert (report.rows_processed, report.indicators_processed, report.succeeded) == (1, 2, False)
+
+
+def test_refreshes_add_to_one_landing_table(spark):
+    folder = small_panel(spark)
+    store = LandingStore(spark, os.path.join(tempfile.mkdtemp(prefix="kept-"), "landing"))
+    for run in (FIRST_RUN, SECOND_RUN):
+        ingest.refresh_run(spark, folder, run, fail_on_error=False, store=store)
+    assert as_dict(store.read()) == as_dict(ingest.replay_feed_history(spark, folder))
+
+
+def test_seed_rows_with_a_repeated_key_are_not_landed(spark):
+    store = LandingStore(spark, os.path.join(tempfile.mkdtemp(prefix="seed-"), "landing"))
+    with pytest.raises(CheckFailed):
+        store.init(seed=spark.createDataFrame([landing_row("A", "I1", 2020, 1), landing_row("A", "I1", 2020, 2)], schemas.LANDING))
+    assert not store.exists()
