@@ -66,6 +66,32 @@ def test_exact_duplicates(docs):
         assert r["kept"] == (r["doc_id"] == r["keep_id"])
 
 
+@pytest.mark.parametrize("long_list", [3, 100])
+def test_repeated_lines_equal_brute_force(spark, monkeypatch, long_list):
+    monkeypatch.setattr(line_dedup, "LONG_LIST", long_list)
+    rng = random.Random(2)
+    bases = [[f"b{k}w{i}" for i in range(n)] for k, n in enumerate((9, 20, 45, 90))]
+    rows = []
+    for i in range(40):
+        lines = []
+        for base in bases:
+            words = list(base)
+            for _ in range(rng.randint(0, len(words) // 12)):
+                words[rng.randrange(len(words))] = f"v{rng.randrange(30)}"
+            lines.append(" ".join(words))
+        rows.append((i, "\n".join(lines)))
+    earlier, want = [], {}
+    for i, text in rows:
+        want[i] = []
+        for at, line in enumerate(text.split("\n")):
+            words = set(line.split())
+            if any(10 * len(words & e) >= 9 * len(words | e) for e in earlier):
+                want[i].append(at)
+            earlier.append(words)
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["removed_lines"] for r in found} == want
+
+
 def test_near_duplicates(docs):
     found = {r["doc_id"]: r for r in near_dedup.near_duplicates(docs).collect()}
     assert {i for i, r in found.items() if r["component_id"] == 3} == {3, 5, 9}
