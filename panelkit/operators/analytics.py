@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelkit import schemas
 from panelkit.functions.cohorts import BENCHMARK, FOCUS, OTHER
-from panelkit.operators.ranking import group_positions
+from panelkit.operators.ranking import value_positions
 
 SERIES = schemas.SERIES
 COHORT_KEY = ["indicator_code", "year", "entity_group"]
@@ -39,10 +39,18 @@ def coverage_by_indicator_year(fact: DataFrame) -> DataFrame:
     )
 
 
-def latest_year_lag(staged: DataFrame) -> DataFrame:
-    """How many years each series' newest value trails its indicator's newest year."""
+def newest_years(staged: DataFrame) -> DataFrame:
+    """Each indicator's newest reported year."""
+    return staged.groupBy("indicator_code").agg(F.max("year").alias("indicator_latest_year"))
+
+
+def latest_year_lag(staged: DataFrame, newest: DataFrame) -> DataFrame:
+    """How many years each series' newest value trails its indicator's newest year.
+
+    Pass ``newest_years`` as a stored table: the planner then knows how small it is and leaves the
+    series where they are.
+    """
     series = staged.groupBy(*SERIES).agg(F.max("year").alias("latest_year"))
-    newest = staged.groupBy("indicator_code").agg(F.max("year").alias("indicator_latest_year"))
     return series.join(newest, "indicator_code").select(
         "entity_code", "indicator_code", "latest_year", "indicator_latest_year",
         (F.col("indicator_latest_year") - F.col("latest_year")).alias("lag"),
@@ -66,16 +74,14 @@ def cohort_dispersion(fact: DataFrame) -> DataFrame:
 def cohort_median(fact: DataFrame, num_partitions: int | None = None) -> DataFrame:
     """Exact median per indicator, year and cohort, mean of the two middle values when n is even.
 
-    Built on distributed positions (``group_positions``), so a huge cohort is
-    ranked across many tasks and only the one or two middle rows are kept.
+    Built on distributed positions (``value_positions``), so a huge cohort is
+    ordered across many tasks and only the one or two middle values are kept.
     """
-    rows = _cohort_rows(fact).select(*COHORT_KEY, "value")
-    sizes = rows.groupBy(*COHORT_KEY).agg(F.count(F.lit(1)).cast("bigint").alias("n"))
-    placed = group_positions(rows, COHORT_KEY, F.col("value"), num_partitions)
-    lo = F.floor((F.col("n") + 1) / 2)
-    hi = F.floor(F.col("n") / 2) + 1
-    middle = placed.join(sizes, COHORT_KEY).where((F.col("_pos") == lo) | (F.col("_pos") == hi))
-    return middle.groupBy(*COHORT_KEY, "n").agg(
+    placed = value_positions(_cohort_rows(fact), COHORT_KEY, "value", num_partitions)
+    lo = F.floor((F.col("_total") + 1) / 2)
+    hi = F.floor(F.col("_total") / 2) + 1
+    middle = placed.where((F.col("_before") < hi) & (F.col("_before") + F.col("_n") >= lo))
+    return middle.groupBy(*COHORT_KEY, F.col("_total").alias("n")).agg(
         F.avg(F.col("value").cast("double")).alias("median_value")
     )
 
@@ -189,16 +195,48 @@ def entity_rank_in_year(staged: DataFrame, entities: DataFrame, indicators: Data
     rows = ranked_rows(staged, entities, indicators).select(*SERIES, "year", "value").join(
         indicator_polarity(indicators), "indicator_code"
     )
-    better_first = F.when(F.col("lower_is_better"), F.col("value")).otherwise(-F.col("value"))
     key = ["indicator_code", "year"]
-    placed = group_positions(rows, key, better_first, num_partitions)
-    sizes = rows.groupBy(*key).agg(F.count(F.lit(1)).cast("bigint").alias("n_ranked"))
-    return placed.join(sizes, key).select(
+    placed = value_positions(rows, key, "value", num_partitions)
+    larger = F.col("_total") - F.col("_before") - F.col("_n")
+    ahead = F.when(F.col("lower_is_better"), F.col("_before")).otherwise(larger)
+    return rows.join(placed, [*key, "value"]).select(
         "entity_code", "indicator_code", "year", "value",
-        F.col("_rank").alias("rank"), "n_ranked",
+        (ahead + 1).alias("rank"), F.col("_total").alias("n_ranked"),
     )
 
 
+def entity_score(ranked: DataFrame) -> DataFrame:
+    """Each entity's average standing per year over the indicators it reports.
+
+    A standing is the share of ranked entities that are not ahead, so the best has 1.
+    """
+    standing = 1 - (F.col("rank") - 1) / F.col("n_ranked")
+    return ranked.groupBy("entity_code", "year").agg(
+        F.count(F.lit(1)).alias("n_indicators"), F.avg(standing).alias("score"))
+
+
+def gap_change_same_entities(staged: DataFrame, dim_ent: DataFrame, dim_ind: DataFrame) -> DataFrame:
+    """Each cohort's average change since the year before, over entities with a value in both years.
+
+    An entity counts once per cohort, however often the list repeats it.  A cohort without such entities
+    has NULL in both its columns; ``gap_change`` is benchmark minus focus.
+    """
+    year_before = Window.partitionBy(*SERIES).orderBy("year").rangeBetween(-1, -1)
+    exact = lambda c: c.cast("decimal(37,18)")
+    changes = staged.select(
+        *SERIES, "year",
+        (exact(F.col("value")) - exact(F.max("value").over(year_before))).cast(schemas.VALUE_TYPE).alias("change"),
+    ).where(F.col("change").isNotNull())
+    cohorts = dim_ent.where(F.col("entity_group").isin(FOCUS, BENCHMARK)).select("entity_code", "entity_group").distinct()
+    rows = changes.join(dim_ind.select("indicator_code"), "indicator_code", "left_semi").join(cohorts, "entity_code")
+    of = lambda group: F.when(F.col("entity_group") == group, F.col("change"))
+    counted = lambda group: F.nullif(F.count(of(group)), F.lit(0))
+    return rows.groupBy("indicator_code", "year").agg(
+        counted(FOCUS).alias("focus_entity_count"), F.avg(of(FOCUS)).alias("focus_change"),
+        counted(BENCHMARK).alias("benchmark_entity_count"), F.avg(of(BENCHMARK)).alias("benchmark_change"),
+    ).withColumn("gap_change", F.col("benchmark_change") - F.col("focus_change"))
+
+
 def latest_vs_benchmark(staged: DataFrame, entities: DataFrame, indicators: DataFrame,
                         gap: DataFrame) -> DataFrame:
     """Whether each series' latest value beats that year's benchmark average, by polarity."""

@@ -232,10 +232,17 @@ class FeedPlan:
     def __init__(self, runs: DataFrame, requests: DataFrame, pages: DataFrame):
         self.runs = runs
         self.requests = requests
+        self._saved = pages
         self.pages = spread(pages)
         self.index = page_index(self.pages)
         self._walk: DataFrame | None = None
 
+    def of_run(self, run_id: int) -> FeedPlan:
+        """The plan of one run; other runs' pages are left out before their bodies are parsed."""
+        requests = self.requests.where(F.col("run_id") == F.lit(run_id))
+        pages = self._saved.join(requests.select("request_id"), "request_id", "left_semi")
+        return FeedPlan(self.runs, requests, pages.select(*self._saved.columns))
+
     @property
     def walk(self) -> DataFrame:
         """Per-attempt walk outcome, computed once and stored.

@@ -2,52 +2,49 @@
 
 A window ``partitionBy(group).orderBy(v)`` sorts each whole group in a single
 task; a cohort of millions of entities, or a key holding a third of the data,
-would then become one straggler.  Instead the rows are range-partitioned on
-``(group, v)`` so a big group is spread over many tasks; each task ranks its
-slice, and a small table of per-slice counts turns local ranks into global
-ones.  Equal ``(group, v)`` keys always fall into the same range partition, so
-ties never straddle a boundary and ``rank`` stays exact.
+would then become one straggler.  Instead the rows are first counted per
+``(group, v)``, with map-side partial sums, so a value that most rows share is
+one row from then on.  The distinct values are range-partitioned, each task
+adds up the counts of its slice, and a small table of per-slice sums turns
+local positions into global ones.
 
-The sliced rows are checkpointed (to the cluster's checkpoint folder) before
+The sliced values are checkpointed (to the cluster's checkpoint folder) before
 the two branches read them: range bounds come from sampling, so recomputing
 the exchange per branch could number the slices differently.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit.session import ensure_checkpoint_dir
 
 
-def group_positions(df: DataFrame, group_cols: list[str], order: Column,
+def value_positions(df: DataFrame, group_cols: list[str], value: str,
                     num_partitions: int | None = None) -> DataFrame:
-    """Add ``_pos`` (1..n in ascending ``order``) and ``_rank`` (1 + rows strictly before).
+    """One row per group and distinct value, with its place in the group's ascending order.
 
-    ``order`` is any orderable expression; NULLs sort first.  Rows with equal
-    keys get consecutive ``_pos`` values in arbitrary order and share ``_rank``.
+    Adds ``_n`` (rows with the value), ``_before`` (rows with a smaller one) and
+    ``_total`` (rows in the group).  NULLs come first.
     """
-    keyed = df.withColumn("_okey", order)
-    sort_cols = [*group_cols, "_okey"]
+    counted = df.groupBy(*group_cols, value).agg(F.count(F.lit(1)).alias("_n"))
+    sort_cols = [*group_cols, value]
     if num_partitions is None:
-        spread = keyed.repartitionByRange(*sort_cols)
+        spread = counted.repartitionByRange(*sort_cols)
     else:
-        spread = keyed.repartitionByRange(num_partitions, *sort_cols)
+        spread = counted.repartitionByRange(num_partitions, *sort_cols)
     ensure_checkpoint_dir(df.sparkSession)
     sliced = spread.withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
-    local = Window.partitionBy("_slice", *group_cols).orderBy("_okey")
-    ranked = sliced.withColumn("_lpos", F.row_number().over(local)).withColumn(
-        "_lrank", F.rank().over(local)
-    )
+    smaller = (Window.partitionBy("_slice", *group_cols).orderBy(value)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    placed = sliced.withColumn("_local", F.coalesce(F.sum("_n").over(smaller), F.lit(0)))
     # One row per (slice, group): bounded by slices + groups, tiny next to the data.
-    counts = sliced.groupBy("_slice", *group_cols).agg(F.count(F.lit(1)).alias("_cnt"))
-    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    offsets = counts.withColumn("_offset", F.coalesce(F.sum("_cnt").over(before), F.lit(0)))
-    joined = ranked.join(offsets.select("_slice", *group_cols, "_offset"),
-                         ["_slice", *group_cols], "inner")
-    return joined.withColumn("_pos", (F.col("_offset") + F.col("_lpos")).cast("bigint")).withColumn(
-        "_rank", (F.col("_offset") + F.col("_lrank")).cast("bigint")
-    ).drop("_slice", "_lpos", "_lrank", "_offset", "_okey")
+    sums = sliced.groupBy("_slice", *group_cols).agg(F.sum("_n").alias("_sum"))
+    group = Window.partitionBy(*group_cols)
+    earlier = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_slice", *group_cols,
+                          F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"),
+                          F.sum("_sum").over(group).alias("_total"))
+    return placed.join(offsets, ["_slice", *group_cols]).select(
+        *group_cols, value, "_n", (F.col("_offset") + F.col("_local")).alias("_before"), "_total")

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelkit.operators import analytics
 from panelkit.plans.models import PanelModels
+from panelkit.session import JobTables
 
 
 def _m(spark, base_dir) -> PanelModels:
@@ -24,7 +25,9 @@ def coverage_by_indicator_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def latest_year_lag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Years each series' newest value trails its indicator's newest year."""
-    return analytics.latest_year_lag(_m(spark, base_dir).staged)
+    staged = _m(spark, base_dir).staged
+    newest = JobTables(spark, "latest_year_lag").write(analytics.newest_years(staged), "newest")
+    return analytics.latest_year_lag(staged, newest)
 
 
 def cohort_dispersion(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,4 +80,17 @@ def entity_rank_in_year(spark: SparkSession, base_dir: str) -> DataFrame:
 def latest_vs_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
     """Whether each series' latest value beats that year's benchmark average."""
     m = _m(spark, base_dir)
-    return analytics.latest_vs_benchmark(m.staged, m.entities, m.indicators, m.gap)
+    # Stored first, the small gap table has a known size when the join is planned.
+    gap = JobTables(spark, "latest_vs_benchmark").write(m.gap, "gap")
+    return analytics.latest_vs_benchmark(m.staged, m.entities, m.indicators, gap)
+
+
+def entity_score(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each entity's average standing per year over all indicators it reports."""
+    return analytics.entity_score(entity_rank_in_year(spark, base_dir))
+
+
+def gap_change_same_entities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each indicator's gap moved within a year among entities that report both years."""
+    m = _m(spark, base_dir)
+    return analytics.gap_change_same_entities(m.staged, m.dim_entities, m.dim_indicators)

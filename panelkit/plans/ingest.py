@@ -8,24 +8,30 @@ keeps one ``LandingStore`` and calls the same functions on it.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark import StorageLevel
 
 from panelkit import schemas
-from panelkit.functions.clock import DEFAULT_AS_OF
-from panelkit.operators import feed, upsert as up
+from panelkit.functions.clock import DEFAULT_AS_OF, as_of_literal, parse_as_of
+from panelkit.operators import feed, fetch, revisions, upsert as up
 from panelkit.plans.models import PanelModels
-from panelkit.plans.publish import build_marts_on
-from panelkit.session import new_workspace
+from panelkit.plans.publish import Layers, build_marts_on
+from panelkit.session import JobTables, new_workspace
+from panelkit.sinks import catalog
 from panelkit.sinks.landing import LandingStore, path_exists
-from panelkit.sources.tables import PanelInputs
+from panelkit.sources.tables import PanelInputs, table_path
 
 log = logging.getLogger(__name__)
 
+# When the planned requests are due: the Monday after the newest saved run.
+NEXT_REFRESH = "2025-08-11T06:00:00Z"
+
 
 def fresh_store(spark: SparkSession, label: str) -> LandingStore:
     """A landing store in a fresh workspace, not created yet.
@@ -75,12 +81,12 @@ def ingest(store: LandingStore, plan: feed.FeedPlan, run_id: int,
     every entity list requested for it succeeded; otherwise all records of
     successful attempts land.
     """
-    run = F.col("run_id") == F.lit(run_id)
+    plan = plan.of_run(run_id)
     # The run's records feed three consumers (touched partitions, the merge and
     # the summary counts); keep them instead of parsing the pages three times.
-    records = plan.records().where(run).persist(StorageLevel.MEMORY_AND_DISK)
+    records = plan.records().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        applied = plan.applied().where(run)
+        applied = plan.applied()
         if applied_only:
             ok = applied.where(F.col("applied")).select(
                 F.col("indicator_code").alias("request_indicator"))
@@ -173,6 +179,24 @@ def upsert_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     return up.upsert_changes(inputs.landing, plan.batches(dedup=False))
 
 
+def value_states(inputs: PanelInputs) -> DataFrame:
+    plan = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
+    return revisions.value_states(inputs.landing, plan.batches(dedup=False), inputs.runs)
+
+
+def observation_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rebuild the history table: each value every observation has had, and when it was current."""
+    layer = Layers().raw
+    catalog.publish_layers(spark, [layer])
+    history = revisions.observation_history(value_states(PanelInputs(spark, base_dir)))
+    return catalog.materialize_table(history, f"{layer}.observation_history")
+
+
+def indicator_revision_rate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each indicator's stored values that each run revises."""
+    return revisions.indicator_revision_rate(value_states(PanelInputs(spark, base_dir)))
+
+
 class RefreshFailed(RuntimeError):
     """Raised after the landing write when a requested indicator was not applied."""
 
@@ -200,6 +224,13 @@ def refresh_run(spark: SparkSession, base_dir: str, run_id: int | None = None,
         F.col("finished_at").isNotNull().alias("finished")
     ).first()
     finished = bool(finished_row and finished_row["finished"])
+    return finish_refresh(store, inputs, summary, run_id, finished, as_of, fail_on_error)
+
+
+def finish_refresh(store: LandingStore, inputs: PanelInputs, summary: DataFrame, run_id: int,
+                   finished: bool, as_of, fail_on_error: bool) -> DataFrame:
+    """Store the outcome row of an ingested run, and rebuild the marts if every indicator applied."""
+    spark = store.spark
     report = summary.agg(
         F.sum("rows_processed").cast("bigint").alias("rows_processed"),
         F.count_distinct("indicator_code").cast("bigint").alias("indicators_processed"),
@@ -217,8 +248,10 @@ def refresh_run(spark: SparkSession, base_dir: str, run_id: int | None = None,
     if succeeded:
         build_marts_on(spark, store.path, inputs, as_of=as_of, fail_on_error=fail_on_error,
                        partitioned=True)
-    elif fail_on_error:
-        raise RefreshFailed(f"run {run_id} did not apply every requested indicator")
+    else:
+        log.error("run %s failed: not every requested indicator was applied", run_id)
+        if fail_on_error:
+            raise RefreshFailed(f"run {run_id} did not apply every requested indicator")
     return report
 
 
@@ -226,3 +259,59 @@ def refresh_run_report(spark: SparkSession, base_dir: str, run_id: int | None =
                        as_of=DEFAULT_AS_OF) -> DataFrame:
     """``refresh_run`` that reports the outcome row instead of raising."""
     return refresh_run(spark, base_dir, run_id, as_of, fail_on_error=False)
+
+
+def gap_after_each_refresh(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Refresh with every saved run in turn; the cohort gap as each complete run left it.
+
+    All refreshes add to one landing table.  A run that did not fully apply leaves the marts as they
+    were and has no rows; what it landed shows from the next complete run on.
+    """
+    inputs = PanelInputs(spark, base_dir)
+    store, kept = fresh_store(spark, "refreshes"), JobTables(spark, "gap_history")
+    of_run = lambda gap, run_id: gap.select(F.lit(run_id).cast("bigint").alias("run_id"), "*")
+    gaps = [of_run(PanelModels.from_dir(spark, base_dir).gap.where(F.lit(False)), None)]
+    for run in inputs.runs.select("run_id").distinct().orderBy("run_id").collect():
+        report = refresh_run(spark, base_dir, run["run_id"], as_of, fail_on_error=False, store=store)
+        if report.first()["succeeded"]:
+            gap = spark.table(f"{Layers().marts}.cohort_gap")
+            gaps.append(kept.write(of_run(gap, run["run_id"]), str(run["run_id"])))
+    return reduce(DataFrame.unionByName, gaps)
+
+
+def fetch_feed_pages(spark: SparkSession, base_dir: str, fetched_at=NEXT_REFRESH) -> DataFrame:
+    """Make the planned requests to the paged service and save every answer as a ``feed_pages`` row."""
+    inputs = PanelInputs(spark, base_dir)
+    answers = fetch.fetched_pages(inputs.table("planned_requests"), inputs.table("service_pages"))
+    folder = new_workspace(spark, "fetch")
+    # The ids are unique in what is written, whichever attempt of a task wrote it.
+    answers.select(
+        F.monotonically_increasing_id().alias("fetch_id"), "request_id", "indicator_code", "page",
+        as_of_literal(fetched_at).alias("fetched_at"), "http_status", "body",
+    ).write.parquet(table_path(folder, "feed_pages"))
+    return PanelInputs(spark, folder).pages
+
+
+def refresh_from_service(spark: SparkSession, base_dir: str, started_at=NEXT_REFRESH,
+                         as_of=DEFAULT_AS_OF, fail_on_error: bool = False,
+                         store: LandingStore | None = None) -> DataFrame:
+    """Fetch the planned requests and land them as one run after all saved runs; returns the landing table.
+
+    ``store`` is the landing table that earlier refreshes left; without one, the saved runs are replayed
+    first.  The marts are rebuilt only when every indicator applied; otherwise the run is logged as failed,
+    or raises with ``fail_on_error``.
+    """
+    inputs = PanelInputs(spark, base_dir)
+    store = store or fresh_store(spark, "service_refresh")
+    if not store.exists():
+        saved = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
+        apply_batch(store, saved.batches(dedup=False), inputs.runs, seed=inputs.landing)
+    start: dt.datetime = parse_as_of(started_at)
+    run_id = int(start.strftime("%Y%m%d%H%M"))
+    runs = spark.range(1).select(F.lit(run_id).cast("bigint").alias("run_id"), as_of_literal(start).alias("started_at"))
+    # A request without entities succeeds without asking for anything.
+    requests = inputs.table("planned_requests").where(F.size("entity_codes") > 0).withColumn("run_id", F.lit(run_id).cast("bigint"))
+    plan = feed.FeedPlan(runs, requests, fetch_feed_pages(spark, base_dir, started_at))
+    summary = ingest(store, plan, run_id)
+    finish_refresh(store, inputs, summary, run_id, True, as_of, fail_on_error)
+    return store.read()

@@ -9,6 +9,7 @@ from panelkit.functions.cohorts import BENCHMARK, FOCUS
 from panelkit.operators import marts
 from panelkit.plans import publish
 from panelkit.plans.models import PanelModels
+from panelkit.session import JobTables
 from panelkit.sinks import catalog
 
 
@@ -103,7 +104,8 @@ def panel_health_approx(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF)
 def latest_standing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each series' newest observation beside the cohort averages of that year."""
     m = PanelModels.from_dir(spark, base_dir)
-    return marts.latest_standing(m.fact, m.gap)
+    gap = JobTables(spark, "latest_standing").write(m.gap, "gap")
+    return marts.latest_standing(m.fact, gap)
 
 
 def gap_trend(spark: SparkSession, base_dir: str) -> DataFrame:

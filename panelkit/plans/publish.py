@@ -53,17 +53,28 @@ class Layers:
 
 
 def read_seed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A hand-kept list as a typed DataFrame: CSV with a header (strict) or Parquet."""
+    """A hand-kept list as a typed DataFrame: CSV with a header or Parquet.
+
+    CSV text keeps blanks, quotes (doubled inside quoted fields) and line breaks; an empty field is
+    NULL.  A line or header that does not fit the schema fails the job.
+    """
     if path.lower().endswith(".csv"):
-        return spark.read.csv(path, schema=schema, header=True, mode="FAILFAST", encoding="UTF-8")
+        rows = spark.read.csv(path, schema=schema, header=True, mode="FAILFAST", encoding="UTF-8",
+                              multiLine=True, escape='"', enforceSchema=False)
+        return rows.select([F.nullif(F.col(f.name), F.lit("")).alias(f.name)
+                            if f.dataType == T.StringType() else F.col(f.name) for f in schema.fields])
     return spark.read.schema(schema).parquet(path)
 
 
-def load_seeds(spark: SparkSession, inputs: PanelInputs, layers: Layers = Layers()) -> None:
-    """Write both metadata lists as typed tables in the staging layer."""
+def load_seeds(spark: SparkSession, inputs: PanelInputs, layers: Layers = Layers(),
+               lists: dict[str, str] | None = None) -> None:
+    """Write both metadata lists as typed tables in the staging layer.
+
+    ``lists`` gives the path of a list by table name, CSV or Parquet; by default they lie in the panel folder.
+    """
     for name, schema in (("entity_metadata", schemas.ENTITY_METADATA),
                          ("indicator_metadata", schemas.INDICATOR_METADATA)):
-        seed = read_seed(spark, table_path(inputs.base_dir, name), schema)
+        seed = read_seed(spark, (lists or {}).get(name, table_path(inputs.base_dir, name)), schema)
         catalog.materialize_table(seed, f"{layers.staging}.{name}")
 
 
@@ -109,11 +120,11 @@ def publish_marts(spark: SparkSession, views: dict[str, DataFrame], as_of=DEFAUL
 
 def build_marts_on(spark: SparkSession, landing_location: str, inputs: PanelInputs,
                    as_of=DEFAULT_AS_OF, fail_on_error: bool = True, partitioned: bool = False,
-                   layers: Layers = Layers()) -> DataFrame:
+                   layers: Layers = Layers(), lists: dict[str, str] | None = None) -> DataFrame:
     """Full build over the landing data at ``landing_location``; returns the check report."""
     catalog.publish_layers(spark, layers.all())
     register_landing(spark, landing_location, layers, partitioned)
-    load_seeds(spark, inputs, layers)
+    load_seeds(spark, inputs, layers, lists)
     views = publish_views(spark, layers)
     tables = publish_marts(spark, views, as_of, layers)
     report = quality.check_suite(quality.Relations({**views, **tables}))
@@ -122,11 +133,20 @@ def build_marts_on(spark: SparkSession, landing_location: str, inputs: PanelInpu
 
 
 def build_marts(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF,
-                fail_on_error: bool = True) -> DataFrame:
-    """Rebuild staging views and marts from the stored landing table and run the checks."""
+                fail_on_error: bool = True, lists: dict[str, str] | None = None) -> DataFrame:
+    """Rebuild staging views and marts from the stored landing table and run the checks.
+
+    ``lists`` names metadata lists kept elsewhere, such as CSV files (see ``load_seeds``).
+    """
     inputs = PanelInputs(spark, base_dir)
     return build_marts_on(spark, table_path(base_dir, "landing_observations"), inputs, as_of,
-                          fail_on_error)
+                          fail_on_error, lists=lists)
+
+
+def published_standing(spark: SparkSession, layers: Layers = Layers()) -> DataFrame:
+    """Each series' newest observation beside that year's cohort averages, from the published marts."""
+    return marts.latest_standing(spark.table(f"{layers.marts}.fact_observations"),
+                                 spark.table(f"{layers.marts}.cohort_gap"))
 
 
 def build_marts_report(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:

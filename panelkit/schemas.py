@@ -70,6 +70,20 @@ INDICATOR_METADATA = T.StructType([
     T.StructField("is_higher_better", T.BooleanType()),
 ])
 
+PLANNED_REQUESTS = T.StructType([
+    T.StructField("request_id", T.LongType()),
+    T.StructField("indicator_code", T.StringType()),
+    T.StructField("entity_codes", T.ArrayType(T.StringType())),
+])
+
+SERVICE_PAGES = T.StructType([
+    T.StructField("entity_key", T.StringType()),
+    T.StructField("indicator_code", T.StringType()),
+    T.StructField("page", T.IntegerType()),
+    T.StructField("http_status", T.IntegerType()),
+    T.StructField("body", T.StringType()),
+])
+
 TABLES = {
     "feed_runs": FEED_RUNS,
     "feed_requests": FEED_REQUESTS,
@@ -77,4 +91,6 @@ TABLES = {
     "landing_observations": LANDING,
     "entity_metadata": ENTITY_METADATA,
     "indicator_metadata": INDICATOR_METADATA,
+    "planned_requests": PLANNED_REQUESTS,
+    "service_pages": SERVICE_PAGES,
 }

@@ -36,12 +36,13 @@ def record(entity, date, value, indicator="I1", unit="", status="", decimal_=1):
     return rec
 
 
-def write_panel(spark, runs=(), requests=(), pages=(), landing=(), entities=(), indicators=()):
-    """Write the six tables into a fresh folder and return its path."""
+def write_panel(spark, runs=(), requests=(), pages=(), landing=(), entities=(), indicators=(), planned=(), service=()):
+    """Write all tables into a fresh folder and return its path."""
     folder = tempfile.mkdtemp(prefix="panel-")
     for name, rows in (("feed_runs", runs), ("feed_requests", requests), ("feed_pages", pages),
                        ("landing_observations", landing), ("entity_metadata", entities),
-                       ("indicator_metadata", indicators)):
+                       ("indicator_metadata", indicators), ("planned_requests", planned),
+                       ("service_pages", service)):
         df = spark.createDataFrame(list(rows), schemas.TABLES[name])
         df.coalesce(1).write.parquet(os.path.join(folder, f"{name}.parquet"))
     return folder

@@ -6,34 +6,42 @@ import math
 import random
 
 import numpy as np
-import pandas as pd
-from pyspark.sql import functions as F
 
 from panelkit.operators import analytics
-from panelkit.operators.ranking import group_positions
+from panelkit.operators.ranking import value_positions
+from panelkit.plans import analytics as analytics_jobs
 from panelkit.plans import marts as mart_jobs
 from panelkit.plans.models import PanelModels
+from tests.panel_builder import landing_row, write_panel
 
 
-def test_group_positions_match_brute_force(spark):
+def test_value_positions_match_brute_force(spark):
     rng = random.Random(7)
     rows = []
-    # one hot group holding most rows, many small ones, ties and NULLs
+    # One group holds most rows and one value most of that group; many small groups, ties and NULLs.
     for i in range(3000):
         g = "hot" if i % 3 else f"g{rng.randint(0, 40)}"
-        v = rng.choice([None, rng.randint(0, 50)]) if i % 97 == 0 else rng.randint(0, 50)
+        v = None if i % 97 == 0 else 0 if i % 2 else rng.randint(-25, 25)
         rows.append((i, g, v))
     df = spark.createDataFrame(rows, "id long, g string, v long")
-    got = group_positions(df, ["g"], F.col("v"), num_partitions=7).toPandas()
-    pdf = pd.DataFrame(rows, columns=["id", "g", "v"])
-    key = pdf["v"].fillna(-1)
-    pdf["rank"] = key.groupby(pdf["g"]).rank(method="min").astype(int)
-    merged = got.merge(pdf[["id", "rank"]], on="id")
-    assert (merged["_rank"] == merged["rank"]).all()
-    for _, grp in merged.groupby("g"):
-        assert sorted(grp["_pos"]) == list(range(1, len(grp) + 1))
-        ordered = grp.sort_values("_pos")["v"].fillna(-1).tolist()
-        assert ordered == sorted(ordered)
+    placed = value_positions(df, ["g"], "v", num_partitions=7).collect()
+    assert len(placed) == len({(g, v) for _, g, v in rows})
+    order = lambda v: -math.inf if v is None else v
+    for r in placed:
+        group = [order(v) for _, g, v in rows if g == r.g]
+        assert r._n == group.count(order(r.v))
+        assert r._before == sum(v < order(r.v) for v in group)
+        assert r._total == len(group)
+
+
+def test_rank_with_one_value_on_most_rows(spark):
+    entities = [f"E{i:03}" for i in range(200)]
+    landing = [landing_row(e, "I1", 2020, 0 if i >= 3 else i + 1) for i, e in enumerate(entities)]
+    folder = write_panel(spark, landing=landing, entities=[(e, e, False, False, None, None) for e in entities],
+                         indicators=[("I1", "one", "digital", "u", True)])
+    rank = {r.entity_code: (r["rank"], r.n_ranked) for r in analytics_jobs.entity_rank_in_year(spark, folder).collect()}
+    assert [rank[e][0] for e in entities[:3]] == [3, 2, 1]
+    assert all(rank[e] == (4, 200) for e in entities[3:])
 
 
 def test_cohort_median_matches_numpy(spark, sf_small):
