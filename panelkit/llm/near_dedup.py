@@ -285,9 +285,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     tables = JobTables(spark, "near_dedup")
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     sketched = tables.write(sketches(texts), "sketches")
-    # Copies have equal sketches, so the smallest row of a class is its first document's.
+    # Copies have equal sketches, so the smallest row of a class is its first document's; rows without an id cannot be it.
+    first = F.min(F.when(F.col("id").isNotNull(), F.struct("id", "n_shingles", "sketch")))
     classes = (sketched.where("n_shingles > 0").groupBy("key")
-               .agg(F.min(F.struct("id", "n_shingles", "sketch")).alias("first"), F.count(F.lit(1)).alias("copies"))
+               .agg(first.alias("first"), F.count(F.lit(1)).alias("copies"))
                .select("key", "copies", "first.*"))
     classes = tables.write(classes, "classes")
     firsts = classes.where("id IS NOT NULL")

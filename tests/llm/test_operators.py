@@ -100,6 +100,15 @@ def test_near_duplicates(docs):
     assert found[1]["n_shingles"] == 76
 
 
+def test_a_copy_without_id_leaves_its_group_together(spark):
+    words = [f"w{i}" for i in range(60)]
+    text, near = " ".join(words), " ".join(words[:-1] + ["other"])
+    rows = [(None, text), (4, text), (2, text), (7, near), (None, "stands all alone here"), (None, "stands all alone here")]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((str(r["doc_id"]), str(r["component_id"]), r["kept"]) for r in found) == [
+        ("2", "2", True), ("4", "2", False), ("7", "2", False), ("None", "2", False), ("None", "None", True), ("None", "None", True)]
+
+
 def test_near_duplicates_in_a_large_group_of_variants(spark):
     rng = random.Random(1)
     base = [f"w{i}" for i in range(100)]
