@@ -1,9 +1,9 @@
 """Toxicity scores that see through disguised spelling.
 
 Disguised words ("1d10t", "l o s e r", "st*pid", "morooon") are taken for a noisy channel's output:
-each observed character stands for a few letters or none, and the most likely path through that lattice
-under a character language model of the corpus restores the word.  The restored words are then
-scored by the evidence that their spellings and stems gave on labelled documents.
+each observed character stands for a few letters or none, and the most likely path
+through that lattice under a character language model of the corpus restores the words.
+They are then scored by the evidence that their spellings and stems gave on labelled documents.
 """
 
 from __future__ import annotations
@@ -29,7 +29,10 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 # Channel costs in nats.
 SIGN_COST, DROPPED_SIGN_COST, DROPPED_DIGIT_COST, DROPPED_REPEAT_COST = 1.0, 0.5, 8.0, 0.2
 SPACED = re.compile(r"(?<!\S)[^\W\d_](?:\s[^\W\d_]){2,}(?!\S)")
-REPEATED = re.compile(r"(.)\1\1")
+REPEATED = re.compile(r"(.)\1")
+PUNCTUATION = "\"'.,:;?#%&)[]{}<>-_/~^`“”«»…"  # stands for no letter
+SIGNS = "".join(STANDS_FOR)
+TELLING = re.compile("[^\\W_]|[" + re.escape(SIGNS.replace("*", "")) + "]")
 STEMS = (4, 5, 6, 7)
 CACHED_WORDS = 400_000
 CHUNK = 1 << 20
@@ -42,19 +45,24 @@ def letter_classes() -> np.ndarray:
 
 
 def letter_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
-    """Log-probabilities of a letter after two others, from the counts over all texts (27 x 27 x 27)."""
+    """Log-probabilities of a letter or word end (0) after up to three letters of its word, from the counts over all texts.
+
+    The array is 27 x 27 x 27 x 27; zeros before the first letter stand for the start of the word.
+    """
     size = len(LETTERS) + 1
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        classes, total = letter_classes(), np.zeros(size ** 3, np.int64)
+        classes, total = letter_classes(), np.zeros(size ** 4, np.int64)
 
         def add(texts: list[str]) -> None:
             points = np.frombuffer(" ".join(["", *texts, ""]).encode("utf-32-le", "replace"), np.uint32)
             seen = np.where(points < len(classes), classes[np.minimum(points, len(classes) - 1)], 0)
             # A blank after a blank says nothing about words.
             seen = seen[np.concatenate(([True], (seen[1:] > 0) | (seen[:-1] > 0)))]
-            before = np.concatenate(([0], seen[:-2])) if len(seen) > 1 else seen[:0]
-            total[:] += np.bincount((before * size + seen[:-1]) * size + seen[1:], minlength=size ** 3)
+            one = seen[:-1]
+            two = np.concatenate(([0], one))[:-1] * (one > 0)
+            three = np.concatenate(([0], two))[:-1] * (two > 0)
+            total[:] += np.bincount(((three * size + two) * size + one) * size + seen[1:], minlength=size ** 4)
 
         held, length = [], 0
         for batch in batches:
@@ -70,46 +78,82 @@ def letter_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 
     found = (docs.select(F.coalesce(F.col(text_col), F.lit(""))).mapInArrow(count, "at long, n long")
              .groupBy("at").agg(F.sum("n").alias("n")).collect())
-    counts = np.full(size ** 3, 0.1)
+    counts = np.full(size ** 4, 0.1)
     for row in found:
         counts[row["at"]] += row["n"]
-    counts = counts.reshape(size, size, size)
-    return np.log(counts / counts.sum(axis=2, keepdims=True))
+    counts = counts.reshape(size, size, size, size)
+    return np.log(counts / counts.sum(axis=3, keepdims=True))
 
 
 def options(word: str) -> list[list[tuple[str, float]]]:
     """The lattice of an observed word: per character, the letters it may stand for and their costs."""
-    lattice = []
-    for i, c in enumerate(word):
+    lattice, before = [], ""
+    for c in word:
         plain = unicodedata.normalize("NFD", c)[0]
+        if c.isspace():
+            lattice.append([("", 0.0)])
+            continue
         if plain in LETTERS:
             choices = [(c, 0.0)]
-            if i and word[i - 1] == c:
+            if before == c:
                 choices.append(("", DROPPED_REPEAT_COST))
         else:
             cost = DROPPED_DIGIT_COST if c.isalnum() else DROPPED_SIGN_COST
             choices = [(letter, SIGN_COST) for letter in STANDS_FOR.get(c, "")] + [("", cost)]
         lattice.append(choices)
+        before = c
     return lattice
 
 
-def restore(word: str, model: np.ndarray) -> str:
-    """The likeliest spelling behind ``word`` (Viterbi over the last two letters)."""
+class Endings(list):
+    """For each number of asterisks at a word's end: the least cost to finish it after its last three letters, and the
+    letter that the first asterisk stands for then (0 if none).  Trying all their letters for every word would be slow."""
+
+    def __init__(self, model: np.ndarray):
+        super().__init__([(-model[..., 0], None)])
+        self.model = model
+
+    def after(self, n: int) -> tuple[np.ndarray, np.ndarray | None]:
+        while len(self) <= n:
+            rest = self[-1][0]
+            costs = SIGN_COST - self.model + rest[None]
+            costs[..., 0] = DROPPED_SIGN_COST + rest
+            self.append((costs.min(axis=3), costs.argmin(axis=3)))
+        return self[n]
+
+
+def restore(word: str, model: np.ndarray, endings: Endings) -> str:
+    """The likeliest spelling behind ``word`` (Viterbi over the last three letters).
+
+    Blanks between spaced-out letters are left out.
+    """
+    stars = len(word) - len(word.rstrip("*"))
+    word = word[:len(word) - stars]
     number = lambda c: LETTERS.find(unicodedata.normalize("NFD", c)[0]) + 1
-    best = {(0, 0): (0.0, None)}  # cost and a linked list of the letters so far
+    start = (0, 0, 0)
+    best = {start: (0.0, None)}  # cost and a linked list of the letters so far
     for choices in options(word):
         after: dict = {}
-        for (a, b), (cost, path) in best.items():
-            for letter, extra in choices:
-                if letter:
-                    k = number(letter)
-                    state, total, longer = (b, k), cost + extra - model[a, b, k], (path, letter)
+        steps = [(letter, number(letter) if letter else 0, extra) for letter, extra in choices]
+        for state, (cost, path) in best.items():
+            costs = model[state]
+            for letter, k, extra in steps:
+                if not letter:
+                    reached, total, longer = state, cost + extra, path
+                elif state == start and not k:
+                    continue  # no word to end
                 else:
-                    state, total, longer = (a, b), cost + extra, path
-                if state not in after or total < after[state][0]:
-                    after[state] = (total, longer)
+                    reached = (state[1], state[2], k) if k else start
+                    total, longer = cost + extra - costs[k], (path, letter)
+                if reached not in after or total < after[reached][0]:
+                    after[reached] = (total, longer)
         best = after
-    _, path = min(((cost - model[a, b, 0], path) for (a, b), (cost, path) in best.items()), key=lambda x: x[0])
+    finish = endings.after(stars)[0]
+    state = min(best, key=lambda s: best[s][0] + finish[s])
+    path = best[state][1]
+    for n in range(stars, 0, -1):
+        if k := int(endings[n][1][state]):
+            state, path = (state[1], state[2], k), (path, LETTERS[k - 1])
     letters = []
     while path:
         path, letter = path
@@ -118,29 +162,30 @@ def restore(word: str, model: np.ndarray) -> str:
 
 
 class Words(dict):
-    """The restored word of each white-space-delimited string, remembered."""
+    """The words that each white-space-delimited string or run of single characters may stand for, remembered."""
 
     def __init__(self, model: np.ndarray):
         super().__init__()
-        self.model = model
+        self.model, self.endings = model, Endings(model)
 
-    def __missing__(self, token: str) -> str:
+    def __missing__(self, token: str) -> tuple[str, ...]:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        core = token.lower().strip("\"'.,;:!?#%&*$()[]{}<>-_/|~^`“”«»…")
-        if not core.isalpha() or REPEATED.search(core):
-            core = token.lower().strip("\"'.,;:?") if any(map(str.isalpha, core)) else ""
-            core = restore(core, self.model) if core else ""
-        self[token] = core
-        return core
+        observed = token.lower().strip(PUNCTUATION)
+        # Signs at the edge may be letters or punctuation, and a doubled letter may be right: both readings count.
+        plain = observed.strip(PUNCTUATION + SIGNS)
+        found = {plain} if plain.isalpha() else set()
+        if (not observed.isalpha() or REPEATED.search(observed)) and TELLING.search(observed):
+            found.update(restore(observed, self.model, self.endings).split())
+        self[token] = found = tuple(found)
+        return found
 
     def of_text(self, text: str) -> set[str]:
         """The distinct restored words of a text, spaced-out words included."""
         tokens = set(text.split())
-        found = set(map(self.__getitem__, tokens))
-        if sum(len(t) == 1 for t in tokens) >= 2:
-            found.update(restore("".join(m.group().lower().split()), self.model) for m in SPACED.finditer(text))
-        found.discard("")
+        found = {word for token in tokens for word in self[token]}
+        for run in SPACED.finditer(text):
+            found.update(self[run.group()])
         return found
 
 
