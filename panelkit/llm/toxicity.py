@@ -1,8 +1,8 @@
 """Toxicity scores that see through disguised spelling.
 
 Disguised words ("1d10t", "l o s e r", "st*pid", "morooon") are taken for a noisy channel's output:
-each observed character stands for a few letters or none, and the most likely path
-through that lattice under a character language model of the corpus restores the words.
+each observed character stands for a few letters or none, a gap between single characters may end a word or not,
+and the most likely path through that lattice under a character language model of the corpus restores the words.
 They are then scored by the evidence that their spellings and stems gave on labelled documents.
 """
 
@@ -28,7 +28,8 @@ STANDS_FOR = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
               "@": "a", "$": "s", "!": "i", "|": "il", "+": "t", "(": "c", "*": LETTERS}
 # Channel costs in nats.
 SIGN_COST, DROPPED_SIGN_COST, DROPPED_DIGIT_COST, DROPPED_REPEAT_COST = 1.0, 0.5, 8.0, 0.2
-SPACED = re.compile(r"(?<!\S)[^\W\d_](?:\s[^\W\d_]){2,}(?!\S)")
+# Single characters in a row, with punctuation around them.
+SPACED = re.compile(r"(?<!\S)[^\w\s]*\S(?:\s+\S)+[^\w\s]*(?!\S)")
 REPEATED = re.compile(r"(.)\1")
 PUNCTUATION = "\"'.,:;?#%&)[]{}<>-_/~^`“”«»…"  # stands for no letter
 SIGNS = "".join(STANDS_FOR)
@@ -91,7 +92,7 @@ def options(word: str) -> list[list[tuple[str, float]]]:
     for c in word:
         plain = unicodedata.normalize("NFD", c)[0]
         if c.isspace():
-            lattice.append([("", 0.0)])
+            lattice.append([("", 0.0), (" ", 0.0)])
             continue
         if plain in LETTERS:
             choices = [(c, 0.0)]
@@ -125,7 +126,7 @@ class Endings(list):
 def restore(word: str, model: np.ndarray, endings: Endings) -> str:
     """The likeliest spelling behind ``word`` (Viterbi over the last three letters).
 
-    Blanks between spaced-out letters are left out.
+    At a blank the word may go on or end; the result has blanks where it ends.
     """
     stars = len(word) - len(word.rstrip("*"))
     word = word[:len(word) - stars]

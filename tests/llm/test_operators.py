@@ -229,11 +229,12 @@ def test_disguised_toxic_words(spark, sf_mid):
     assert min(found[1], found[2], found[3]) > 0.7 > 0.3 > max(found[4], found[5])
 
 
-def test_signs_and_doubled_letters_are_decoded(spark):
+def test_signs_doubled_letters_and_gaps_are_decoded(spark):
     plain = "you are a clown and a loser or a stupid idiot they said to me as i was on the road"
     docs = spark.createDataFrame([(i, plain) for i in range(50)], "doc_id long, text string")
     words = toxicity.Words(toxicity.letter_model(docs))
     # Disguised spellings made up for the test.
     for text, meant in {"$tupid": {"stupid"}, "!diot": {"idiot"}, "(lown": {"clown"}, "stuupid": {"stupid"}, "(stupid)!": {"stupid"},
-                        "idiot***": {"idiot"}}.items():
+                        "you are a l o s e r": {"loser"}, "s t u p i d i d i o t": {"stupid", "idiot"}, "l 0 s e r": {"loser"},
+                        "i d 1 o t.": {"idiot"}, "idiot***": {"idiot"}}.items():
         assert meant <= words.of_text(text), text
