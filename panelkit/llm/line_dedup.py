@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelkit.session import JobTables
 
-SIMILARITY = 0.9
+SIMILARITY = 0.75
 LEAST_WORDS = 5
 # Word frequencies are counted in a table of this size, which is small enough to be part of the plan.
 SLOTS = 1 << 14
@@ -87,7 +87,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, least_words:
 
     Returns ``id, n_lines, n_removed, removed_lines`` (numbers from 0), one row per distinct id.  Lines are judged
     on the input, so a line goes even if the earlier one goes too.  Lines of fewer than ``least_words``
-    distinct words stay.  NULL and empty texts have one empty line.  Rows that repeat an id count as
+    distinct words match only lines of the same words, and empty lines stay.  NULL and empty texts have one empty line.  Rows that repeat an id count as
     one document, and lines at the same place in them do not remove each other; rows without an id are
     one document before all others.  Other columns are ignored.
     """
@@ -101,7 +101,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, least_words:
                                          F.when(compared, prefix).alias("prefix"))
     lines = tables.write(lines, "lines")
     # Equal lines form one set; the first place it occurs at decides for all.
-    sets = (lines.where(F.col("n") >= least_words).groupBy("k1", "k2", "n", "bits", "prefix")
+    sets = (lines.where("n > 0").groupBy("k1", "k2", "n", "bits", "prefix")
             .agg(F.min(F.struct("id", "line")).alias("first"), F.count(F.lit(1)).alias("copies")))
     sets = tables.write(sets, "sets")
     entries = sets.select("k1", "n", "bits", "first", F.posexplode("prefix").alias("at", "code"))

@@ -66,8 +66,8 @@ def test_exact_duplicates(docs):
         assert r["kept"] == (r["doc_id"] == r["keep_id"])
 
 
-@pytest.mark.parametrize("long_list", [3, 100])
-def test_repeated_lines_equal_brute_force(spark, monkeypatch, long_list):
+@pytest.mark.parametrize("long_list, percent", [(3, 75), (100, 75), (3, 90)])
+def test_repeated_lines_equal_brute_force(spark, monkeypatch, long_list, percent):
     monkeypatch.setattr(line_dedup, "LONG_LIST", long_list)
     rng = random.Random(2)
     bases = [[f"b{k}w{i}" for i in range(n)] for k, n in enumerate((9, 20, 45, 90))]
@@ -76,7 +76,7 @@ def test_repeated_lines_equal_brute_force(spark, monkeypatch, long_list):
         lines = []
         for base in bases:
             words = list(base)
-            for _ in range(rng.randint(0, len(words) // 12)):
+            for _ in range(rng.randint(0, len(words) // 5)):
                 words[rng.randrange(len(words))] = f"v{rng.randrange(30)}"
             lines.append(" ".join(words))
         rows.append((i, "\n".join(lines)))
@@ -85,13 +85,20 @@ def test_repeated_lines_equal_brute_force(spark, monkeypatch, long_list):
         want[i] = []
         for at, line in enumerate(text.split("\n")):
             words = set(line.split())
-            if any(10 * len(words & e) >= 9 * len(words | e) for e in earlier):
+            if any(100 * len(words & e) >= percent * len(words | e) for e in earlier):
                 want[i].append(at)
             earlier.append(words)
-    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), percent / 100).collect()
     assert {r["doc_id"]: r["removed_lines"] for r in found} == want
 
 
+def test_short_lines_and_lines_with_one_other_word(spark):
+    line = "one two three four five six seven eight"
+    rows = [(1, f"\nmenu\nhome page\n{line}"), (2, f"\nhome page\nhome\n{line.replace('four', 'other')}\nmenu\n")]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["removed_lines"] for r in found} == {1: [], 2: [1, 3, 4]}
+
+
 def test_near_duplicates(docs):
     found = {r["doc_id"]: r for r in near_dedup.near_duplicates(docs).collect()}
     assert {i for i, r in found.items() if r["component_id"] == 3} == {3, 5, 9}
@@ -133,9 +140,10 @@ def test_repeated_lines(spark):
     line = "one two three four five six seven eight nine ten eleven twelve"
     rows = [(2, "short line\n" + line), (1, line + " more\nother words that stay right here now"), (3, "short line\n" + line.upper()), (4, None)]
     found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
-    assert {r["doc_id"]: r["removed_lines"] for r in found.collect()} == {1: [], 2: [1], 3: [1], 4: []}
+    assert {r["doc_id"]: r["removed_lines"] for r in found.collect()} == {1: [], 2: [1], 3: [0, 1], 4: []}
     kept = line_dedup.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), found)
-    assert {r["doc_id"]: r["text"] for r in kept.collect()}[3] == "short line"
+    texts = {r["doc_id"]: r["text"] for r in kept.collect()}
+    assert texts[2] == "short line" and texts[3] == ""
 
 
 def test_repeated_strings(docs):
