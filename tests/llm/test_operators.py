@@ -219,6 +219,21 @@ def test_personal_data(spark):
         ("email", "a.b@x.co"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"), ("phone", "+1 (555) 010-9999")]
 
 
+def test_numbers_that_fail_as_cards_are_judged(spark, monkeypatch):
+    seen = []
+
+    def accept(candidates, tables):
+        seen.extend(candidates.select("value", "label").collect())
+        return candidates.where("label IS NULL")
+
+    monkeypatch.setattr(pii, "judged", accept)
+    # Numbers made up for the test.
+    text = "call 555-123-4567 or (555) 123-9999, not 4111 1111 1111 1112, or +1 (555) 010-9999"
+    row = pii.personal_data(spark.createDataFrame([(1, text)], "doc_id long, text string")).first()
+    assert {"555-123-4567", "(555) 123-9999"} <= {s["value"] for s in row["added"]}
+    assert [r["value"] for r in seen if r["label"] == 0] == ["4111 1111 1111 1112"]
+
+
 def test_benchmark_items_are_found(spark, docs):
     question, answer = "which of these rivers runs through the old town of lorem", "the quiet ipsum river in the north"
     texts = [(1, f"aaa bbb {question.upper()}? ccc {answer}!"), (2, question), (3, None), (4, "unrelated words only")]
