@@ -203,21 +203,15 @@ def match_items(text: Column, items: list[tuple[str | None, str | None]], spark)
     return F.pandas_udf(match, MATCHES).asNondeterministic()(F.coalesce(text, F.lit("")))
 
 
-def question_and_answer(text: str | None) -> tuple[str, str]:
-    """An item given as one text: its last sentence is the answer, the rest the question."""
-    sentences = (text or "").strip().replace("\n", " ").split(". ")
-    return (". ".join(sentences[:-1]), sentences[-1]) if len(sentences) > 1 else (sentences[0], "")
-
-
 def indexes(benchmark: DataFrame) -> Iterator[tuple[list, list[tuple[str | None, str | None]]]]:
     """The benchmark in parts small enough for one index each: ids and (question, answer) pairs.
 
-    ``benchmark`` has ``item_id`` and either ``question`` and ``answer`` or one ``text``.  Items without words are left out.
+    ``benchmark`` has ``item_id`` and either ``question`` and ``answer`` or one ``text``, which has no separate answer.  Items without words are left out.
     """
     parts = ["question", "answer"] if {"question", "answer"} <= set(benchmark.columns) else ["text"]
     ids, items = [], []
     for row in benchmark.select("item_id", *parts).toLocalIterator():
-        pair = (row["question"], row["answer"]) if len(parts) == 2 else question_and_answer(row["text"])
+        pair = (row["question"], row["answer"]) if len(parts) == 2 else (row["text"], None)
         if any(map(words_of, pair)):
             ids.append(row["item_id"])
             items.append(pair)
@@ -232,7 +226,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
     """Every benchmark item found in every document: ``id, item_id, score, question_overlap, answer_overlap``.
 
     All passages of all texts are searched.  ``score`` is the best passage's BM25 score as a share of the item's own;
-    the overlaps are the shares of the question's and the answer's five-word sequences found near it.  NULL and empty
+    the overlaps are the shares of the question's and the answer's five-word sequences found near it; an item
+    given as one text is all question, and its answer's share is 1.  NULL and empty
     texts and items match nothing; repeated rows are reported once each; other columns are ignored.
     """
     spark, found = docs.sparkSession, None

@@ -243,6 +243,13 @@ def test_benchmark_items_are_found(spark, docs):
     assert {r["doc_id"] for r in decontamination.without_benchmark(rows, benchmark).collect()} == {2, 3, 4}
 
 
+def test_benchmark_items_of_one_text_are_found_without_their_last_sentence(spark):
+    item = "which of these rivers runs through the old town of lorem and on to the sea. ipsum"
+    rows = spark.createDataFrame([(1, "aaa " + item.replace("ipsum", "dolor")), (2, "which of these rivers is it")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [(r["doc_id"], r["item_id"]) for r in decontamination.contaminated(rows, benchmark).collect()] == [(1, 7)]
+
+
 def test_disguised_toxic_words(spark, sf_mid):
     docs = queries.table(spark, sf_mid, "documents")
     model = queries.toxicity_model(spark, sf_mid, docs)
