@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelkit.llm import decontamination, exact_dedup, line_dedup, near_dedup, packing, pii, suffix_dedup, token_counts, toxicity, warc
+from panelkit.llm import (backoff_model, decontamination, exact_dedup, line_dedup, near_dedup, packing, pii, spelling, suffix_dedup,
+                          token_counts, toxicity, vector_codes, warc)
 from panelkit.session import JobTables
 
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -94,3 +95,20 @@ def personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each document loses when strings that repeat across documents go."""
     return suffix_dedup.repeated_strings(table(spark, base_dir, "documents"), with_text=False)
+
+
+def compressed_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The code of every embedding, and how far the vectors of its label are from what their codes stand for."""
+    return vector_codes.encode(table(spark, base_dir, "embeddings"))
+
+
+def spelling_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The frequent words of the documents, and which of them are probably variants of another one."""
+    return spelling.spelling_variants(table(spark, base_dir, "documents"))
+
+
+def text_probabilities(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How probable each document is under a model of the documents that are not held out."""
+    held_back = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scored = backoff_model.score_texts(table(spark, base_dir, "documents"), ~held_back)
+    return scored.select("doc_id", (~F.col("trains")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
