@@ -19,6 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
+import zstandard
 
 from panelkit.llm.near_dedup import WordHashes, word_hashes
 from panelkit.session import JobTables
@@ -27,7 +28,7 @@ from panelkit.session import JobTables
 END, START = (np.uint64(xxh3_64_intdigest(mark)) for mark in (b"\n", b"\t"))
 # Counts up to this are discounted by Good and Turing's estimate.
 RELIABLE = 5
-BLOCK_TOKENS = 2_000_000
+BLOCK_TOKENS = 1_000_000
 WORDS, PAIRS = 1, 2
 
 
@@ -37,13 +38,23 @@ def mix(history: np.ndarray, word: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(31))
 
 
-def lists(rows: list[np.ndarray], type_: pa.DataType) -> pa.Array:
-    ends = np.cumsum([0, *map(len, rows)])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(rows) if rows else [], type_))
+def packed(numbers: np.ndarray, type_: type) -> bytes:
+    """Numbers as one compressed cell; most counts and places are small."""
+    return zstandard.compress(numbers.astype(type_).tobytes(), 1)
+
+
+def unpacked(cell: bytes, type_: type) -> np.ndarray:
+    return np.frombuffer(zstandard.decompress(cell), type_)
+
+
+def record(schema: pa.Schema, rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), schema.types)], schema=schema)
 
 
 def encoded(docs: DataFrame) -> DataFrame:
     """``docs(id, trains, text)`` in blocks: each block's documents, its different words and its tokens as places among them."""
+    schema = pa.schema({"block": pa.int64(), "ids": pa.list_(pa.int64()), "trains": pa.list_(pa.bool_()),
+                        "lengths": pa.binary(), "words": pa.binary(), "tokens": pa.binary()})
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, number = WordHashes(), TaskContext.get().partitionId() << 33
@@ -51,11 +62,8 @@ def encoded(docs: DataFrame) -> DataFrame:
 
         def block() -> pa.RecordBatch:
             words, places = np.unique(np.concatenate(tokens), return_inverse=True)
-            return pa.RecordBatch.from_arrays(
-                [pa.array([number]), pa.array([ids], pa.list_(pa.int64())), pa.array([trains], pa.list_(pa.bool_())),
-                 lists([np.array([len(t) for t in tokens])], pa.int32()), lists([words.view(np.int64)], pa.int64()),
-                 lists([places.ravel()], pa.int32())],
-                names=["block", "ids", "trains", "lengths", "words", "tokens"])
+            lengths = np.array([len(t) for t in tokens])
+            return record(schema, [(number, ids, trains, packed(lengths, np.int64), packed(words, np.uint64), packed(places.ravel(), np.int32))])
 
         for batch in batches:
             for id_, train, text in zip(*batch.columns):
@@ -71,29 +79,24 @@ def encoded(docs: DataFrame) -> DataFrame:
             yield block()
 
     return docs.select("id", "trains", "text").mapInArrow(
-        encode, "block long, ids array<long>, trains array<boolean>, lengths array<int>, words array<long>, tokens array<int>")
-
-
-def cells(batch: pa.RecordBatch) -> Iterator[list]:
-    """The rows of a batch, with lists of numbers as arrays."""
-    for row in zip(*batch.columns):
-        yield [v.values.to_numpy(zero_copy_only=False) if isinstance(v, pa.ListScalar) and not pa.types.is_struct(v.type.value_type) else v.as_py() for v in row]
+        encode, "block long, ids array<long>, trains array<boolean>, lengths binary, words binary, tokens binary")
 
 
 class Grams:
     """A block's tokens with the word before each, and its different words and pairs."""
 
-    def __init__(self, trains: np.ndarray, lengths: np.ndarray, words: np.ndarray, tokens: np.ndarray):
-        self.words = np.append(words.view(np.uint64), START)
-        self.tokens = tokens.astype(np.int64)
+    def __init__(self, trains: list[bool], lengths: bytes, words: bytes, tokens: bytes):
+        lengths, words = unpacked(lengths, np.int64), unpacked(words, np.uint64)
+        self.lengths, self.words = lengths, np.append(words, START)
+        self.tokens = unpacked(tokens, np.int32).astype(np.int64)
         self.doc = np.repeat(np.arange(len(lengths)), lengths)
         self.before = np.concatenate(([len(words)], self.tokens[:-1]))
         self.before[np.cumsum(lengths)[:-1]] = len(words)
         pairs, place = np.unique(self.before * len(self.words) + self.tokens, return_inverse=True)
         self.pair = place.ravel()
         self.history, self.word = pairs // len(self.words), pairs % len(self.words)
-        training = trains[self.doc]
-        self.keys = {WORDS: words.view(np.uint64), PAIRS: mix(self.words[self.history], self.words[self.word])}
+        training = np.array(trains)[self.doc]
+        self.keys = {WORDS: words, PAIRS: mix(self.words[self.history], self.words[self.word])}
         self.counts = {WORDS: np.bincount(self.tokens[training], minlength=len(words)),
                        PAIRS: np.bincount(self.pair[training], minlength=len(pairs))}
 
@@ -108,27 +111,25 @@ def dealt(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def requests(blocks: DataFrame, parts: int) -> DataFrame:
     """``part, kind, block, keys, counts``: each block's words and pairs with their counts in its training documents."""
+    schema = pa.schema({"part": pa.int32(), "kind": pa.int32(), "block": pa.int64(), "keys": pa.binary(), "counts": pa.binary()})
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for number, *arrays in cells(batch):
-                grams, out = Grams(*arrays), []
-                for kind, keys in grams.keys.items():
-                    out += [(part, kind, keys[at].view(np.int64), grams.counts[kind][at]) for part, at in dealt(keys, parts)]
-                part, kind, keys, counts = zip(*out)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(part, pa.int32()), pa.array(kind, pa.int32()), pa.array([number] * len(out), pa.int64()),
-                     lists(keys, pa.int64()), lists(counts, pa.int32())], names=["part", "kind", "block", "keys", "counts"])
+            for number, *columns in zip(*(c.to_pylist() for c in batch.columns)):
+                grams = Grams(*columns)
+                yield record(schema, [
+                    (part, kind, number, packed(keys[at], np.uint64), packed(grams.counts[kind][at], np.int32))
+                    for kind, keys in grams.keys.items() for part, at in dealt(keys, parts)])
 
     return blocks.select("block", "trains", "lengths", "words", "tokens").mapInArrow(
-        ask, "part int, kind int, block long, keys array<long>, counts array<int>")
+        ask, "part int, kind int, block long, keys binary, counts binary")
 
 
-def grouped(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list[list]]:
+def grouped(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list[tuple]]:
     """The rows of a sorted partition, one list per value of the first ``width`` columns."""
     rows = []
     for batch in batches:
-        for row in cells(batch):
+        for row in zip(*(c.to_pylist() for c in batch.columns)):
             if rows and rows[0][:width] != row[:width]:
                 yield rows
                 rows = []
@@ -144,27 +145,27 @@ def totals(asked: DataFrame) -> DataFrame:
     ``seen[r]`` says how many of those occur r times; those over RELIABLE + 1 share the last place, and place 0 holds their sum.
     """
 
+    schema = pa.schema({"part": pa.int32(), "kind": pa.int32(), "block": pa.int64(), "counts": pa.binary(), "keeps": pa.binary(),
+                        "seen": pa.list_(pa.int64())})
+
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in grouped(batches, 2):
-            lengths = [len(r[3]) for r in rows]
-            _, first, place = np.unique(np.concatenate([r[3] for r in rows]), return_index=True, return_inverse=True)
+            keys = [unpacked(r[3], np.uint64) for r in rows]
+            _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
             place = place.ravel()
-            counts = np.bincount(place, np.concatenate([r[4] for r in rows])).astype(np.int64)[place]
+            counts = np.bincount(place, np.concatenate([unpacked(r[4], np.int32) for r in rows])).astype(np.int64)[place]
             keeps = np.zeros(len(place), bool)
             keeps[first] = True
             keeps &= counts > 0
-            ends = np.cumsum(lengths)[:-1]
-            out = list(zip(np.split(counts, ends), np.split(keeps, ends)))
-            seen = [np.bincount(np.minimum(c[k], RELIABLE + 2), minlength=RELIABLE + 3) for c, k in out]
-            for s, (c, k) in zip(seen, out):
-                s[0] = c[k].sum()
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([r[0] for r in rows], pa.int32()), pa.array([r[1] for r in rows], pa.int32()), pa.array([r[2] for r in rows], pa.int64()),
-                 lists([c for c, _ in out], pa.int64()), lists([k for _, k in out], pa.bool_()), lists(seen, pa.int64())],
-                names=["part", "kind", "block", "counts", "keeps", "seen"])
+            ends, out = np.cumsum([len(k) for k in keys])[:-1], []
+            for (part, kind, block, *_), count, keep in zip(rows, np.split(counts, ends), np.split(keeps, ends)):
+                seen = np.bincount(np.minimum(count[keep], RELIABLE + 2), minlength=RELIABLE + 3)
+                seen[0] = count[keep].sum()
+                out.append((part, kind, block, packed(count, np.int64), packed(keep, bool), seen))
+            yield record(schema, out)
 
     dealt_out = asked.repartition("part", "kind").sortWithinPartitions("part", "kind", "block")
-    return dealt_out.mapInArrow(answer, "part int, kind int, block long, counts array<long>, keeps array<boolean>, seen array<long>")
+    return dealt_out.mapInArrow(answer, "part int, kind int, block long, counts binary, keeps binary, seen array<long>")
 
 
 def discounts(seen: list[int]) -> np.ndarray:
@@ -215,23 +216,22 @@ def judged(blocks: DataFrame, answers: DataFrame, model: Frequencies, parts: int
     """
     answer = F.collect_list(F.struct("kind", "part", "counts", "keeps"))
     joined = blocks.join(answers.groupBy("block").agg(answer.alias("answers")), "block")
-    names = ["block", "part", "ids", "trains", "n_tokens", "n_known", "base", "score", "histories", "left", "taken", "asked", "docs"]
-    types = [pa.int64(), pa.int32()] + [pa.list_(t) for t in (pa.int64(), pa.bool_(), pa.int64(), pa.int64(), *[pa.float64()] * 2,
-                                                              pa.int64(), *[pa.float64()] * 2, pa.int64(), pa.int32())]
+    listed = {"ids": pa.int64(), "trains": pa.bool_(), "n_tokens": pa.int64(), "n_known": pa.int64(), "base": pa.float64(), "score": pa.float64()}
+    schema = pa.schema({"block": pa.int64(), "part": pa.int32()} | {k: pa.list_(t) for k, t in listed.items()}
+                       | dict.fromkeys(("histories", "left", "taken", "asked", "docs"), pa.binary()))
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for i, (number, trains, lengths, words, tokens) in enumerate(cells(batch.select(range(5)))):
-                g = Grams(trains, lengths, words, tokens)
-                ids = np.array(batch["ids"][i].as_py(), object)  # may hold NULL
-                found = {(a["kind"].as_py(), a["part"].as_py()): a for a in batch["answers"][i]}
+            for number, ids, answers, *columns in zip(*(c.to_pylist() for c in batch.columns)):
+                g = Grams(*columns)
+                found = {(a["kind"], a["part"]): a for a in answers}
                 counts = {k: np.zeros(len(keys), np.int64) for k, keys in g.keys.items()}
                 keeps = np.zeros(len(g.history), bool)
                 for kind, keys in g.keys.items():
                     for part, at in dealt(keys, parts):
-                        counts[kind][at] = found[kind, part]["counts"].values.to_numpy()
+                        counts[kind][at] = unpacked(found[kind, part]["counts"], np.int64)
                         if kind == PAIRS:
-                            keeps[at] = found[kind, part]["keeps"].values.to_numpy(zero_copy_only=False)
+                            keeps[at] = unpacked(found[kind, part]["keeps"], bool)
                 end = int(np.searchsorted(g.keys[WORDS], END))
                 # A history counts as often as something follows it; every document has a start and an end.
                 followed = np.append(counts[WORDS], counts[WORDS][end])
@@ -241,9 +241,8 @@ def judged(blocks: DataFrame, answers: DataFrame, model: Frequencies, parts: int
                 with np.errstate(divide="ignore", invalid="ignore"):
                     logs = np.log10(np.where(pairs > 0, (pairs - lost) / followed[g.history], share[g.word]))
                 per_doc = lambda x: np.bincount(g.doc, x[g.tokens], minlength=len(ids))
-                yield row(block=number, part=None, ids=ids, trains=trains, n_tokens=lengths.astype(np.int64),
-                          n_known=per_doc(counts[WORDS] > 0).astype(np.int64), base=per_doc(model.plain_score(counts[WORDS])),
-                          score=np.bincount(g.doc, logs[g.pair], minlength=len(ids)))
+                rows = [(number, None, ids, columns[0], g.lengths, per_doc(counts[WORDS] > 0).astype(np.int64), per_doc(model.plain_score(counts[WORDS])),
+                         np.bincount(g.doc, logs[g.pair], minlength=len(ids)), *[None] * 5)]
                 # Leftovers per history of the pairs kept here, and the histories of pairs that were not seen.
                 history, size = g.history[keeps], len(g.words)
                 left = np.bincount(history, lost[keeps] / followed[history], minlength=size)
@@ -254,17 +253,13 @@ def judged(blocks: DataFrame, answers: DataFrame, model: Frequencies, parts: int
                 given = dict(dealt(g.words[kept], parts))
                 for part in given.keys() | wanted.keys():
                     mine, ask = kept[given.get(part, [])], unseen[wanted.get(part, [])]
-                    yield row(block=number, part=part, histories=g.words[mine].view(np.int64), left=left[mine], taken=taken[mine],
-                              asked=g.words[g.before[ask]].view(np.int64), docs=g.doc[ask])
-
-    def row(**values) -> pa.RecordBatch:
-        return pa.RecordBatch.from_arrays(
-            [pa.array([values.get(n)], t) if not pa.types.is_list(t) or n not in values else lists([values[n]], t.value_type)
-             for n, t in zip(names, types)], names=names)
+                    rows.append((number, part, *[None] * 6, packed(g.words[mine], np.uint64), packed(left[mine], np.float64),
+                                 packed(taken[mine], np.float64), packed(g.words[g.before[ask]], np.uint64), packed(g.doc[ask], np.int32)))
+                yield record(schema, rows)
 
-    schema = ("block long, part int, ids array<long>, trains array<boolean>, n_tokens array<long>, n_known array<long>, base array<double>, "
-              "score array<double>, histories array<long>, left array<double>, taken array<double>, asked array<long>, docs array<int>")
-    return joined.select("block", "trains", "lengths", "words", "tokens", "ids", "answers").mapInArrow(judge, schema)
+    return joined.select("block", "ids", "answers", "trains", "lengths", "words", "tokens").mapInArrow(
+        judge, "block long, part int, ids array<long>, trains array<boolean>, n_tokens array<long>, n_known array<long>, base array<double>, "
+               "score array<double>, histories binary, left binary, taken binary, asked binary, docs binary")
 
 
 def history_weights(rows: DataFrame) -> DataFrame:
@@ -272,14 +267,14 @@ def history_weights(rows: DataFrame) -> DataFrame:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, 1):
-            histories, place = np.unique(np.concatenate([r[2] for r in group]), return_inverse=True)
-            left, taken = (np.bincount(place.ravel(), np.concatenate([r[k] for r in group]), minlength=len(histories)) for k in (3, 4))
-            weights = np.log10(left / (1 - taken))
+            histories, place = np.unique(np.concatenate([unpacked(r[2], np.uint64) for r in group]), return_inverse=True)
+            add_up = lambda k: np.bincount(place.ravel(), np.concatenate([unpacked(r[k], np.float64) for r in group]), minlength=len(histories))
+            weights = np.log10(add_up(3) / (1 - add_up(4)))
             for _, block, _, _, _, asked, docs in group:
-                if len(asked):
-                    found, at = np.unique(docs, return_inverse=True)
-                    sums = np.bincount(at.ravel(), weights[np.searchsorted(histories, asked)])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block)), pa.array(found, pa.int32()), pa.array(sums)],
+                found, at = np.unique(unpacked(docs, np.int32), return_inverse=True)
+                if len(found):
+                    sums = np.bincount(at.ravel(), weights[np.searchsorted(histories, unpacked(asked, np.uint64))])
+                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block)), pa.array(found), pa.array(sums)],
                                                      names=["block", "doc", "weight"])
 
     dealt_out = rows.select("part", "block", "histories", "left", "taken", "asked", "docs").repartition("part").sortWithinPartitions("part", "block")
