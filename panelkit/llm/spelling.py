@@ -28,8 +28,8 @@ DOMINANCE = 5
 # One in this many runs, chosen by checksum, loses a character.
 THINNED = 199
 COUNTED_WORDS = 500_000
-# Words with the same first letters are numbered by one task; shorter beginnings are numbered by their letters.
-TOP = 3
+# Words with the same first letters are numbered by one task.  Shorter beginnings are numbered by their letters, a byte each.
+TOP = 6
 
 
 def read_word(id_: str, run: str) -> str:
@@ -86,8 +86,8 @@ def trie_nodes(words: DataFrame, text: str) -> DataFrame:
                 del path[same + 1:]
                 for depth in range(same + 1, len(text) + 1):
                     if depth < TOP:
-                        # Letters in 21 bits each; numbers below zero can't be those of deeper nodes.
-                        path.append(-sum(ord(c) << (21 * i) for i, c in enumerate(text[:depth])))
+                        # Numbers below zero can't be those of deeper nodes.
+                        path.append(-int.from_bytes(text[:depth].encode("latin-1")))
                     else:
                         made += 1
                         path.append(made)
