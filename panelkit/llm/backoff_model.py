@@ -24,8 +24,12 @@ import zstandard
 from panelkit.llm.near_dedup import WordHashes, word_hashes
 from panelkit.session import JobTables
 
-# White space never occurs in words, so these stand for no word.
-END, START = (np.uint64(xxh3_64_intdigest(mark)) for mark in (b"\n", b"\t"))
+# Words and pairs are known by numbers of this many bits, which 100 billion pairs share with fewer than one in a million others.
+KEY_BITS = 56
+CUT = np.uint64(64 - KEY_BITS)
+# White space never occurs in words, so its number stands for the end of a text; the largest number stands for the start.
+END = np.uint64(xxh3_64_intdigest(b"\n"))
+START = np.uint64((1 << KEY_BITS) - 1)
 # Counts up to this are discounted by Good and Turing's estimate.
 RELIABLE = 5
 BLOCK_TOKENS = 1_000_000
@@ -35,16 +39,31 @@ WORDS, PAIRS = 1, 2
 def mix(history: np.ndarray, word: np.ndarray) -> np.ndarray:
     h = (history * np.uint64(0x9E3779B97F4A7C15)) ^ word
     h *= np.uint64(0xC2B2AE3D27D4EB4F)
-    return h ^ (h >> np.uint64(31))
+    return (h ^ (h >> np.uint64(31))) >> CUT
+
+
+def width(type_: type) -> int:
+    return 1 if type_ is np.float64 else np.dtype(type_).itemsize
 
 
 def packed(numbers: np.ndarray, type_: type) -> bytes:
-    """Numbers as one compressed cell; most counts and places are small."""
-    return zstandard.compress(numbers.astype(type_).tobytes(), 1)
+    """Numbers as one compressed cell.  Of whole numbers all first bytes come first, then all second ones, as most high bytes are alike."""
+    size = width(type_)
+    return zstandard.compress(numbers.astype(type_).view(np.uint8).reshape(-1, size).T.tobytes(), 1)
 
 
 def unpacked(cell: bytes, type_: type) -> np.ndarray:
-    return np.frombuffer(zstandard.decompress(cell), type_)
+    size = width(type_)
+    return np.frombuffer(np.frombuffer(zstandard.decompress(cell), np.uint8).reshape(size, -1).T.tobytes(), type_)
+
+
+def packed_keys(keys: np.ndarray) -> bytes:
+    """Ascending keys as the differences between them."""
+    return packed(np.diff(keys, prepend=np.uint64(0)), np.uint64)
+
+
+def unpacked_keys(cell: bytes) -> np.ndarray:
+    return np.cumsum(unpacked(cell, np.uint64), dtype=np.uint64)
 
 
 def record(schema: pa.Schema, rows: list[tuple]) -> pa.RecordBatch:
@@ -63,13 +82,13 @@ def encoded(docs: DataFrame) -> DataFrame:
         def block() -> pa.RecordBatch:
             words, places = np.unique(np.concatenate(tokens), return_inverse=True)
             lengths = np.array([len(t) for t in tokens])
-            return record(schema, [(number, ids, trains, packed(lengths, np.int64), packed(words, np.uint64), packed(places.ravel(), np.int32))])
+            return record(schema, [(number, ids, trains, packed(lengths, np.int64), packed_keys(words), packed(places.ravel(), np.int32))])
 
         for batch in batches:
             for id_, train, text in zip(*batch.columns):
                 ids.append(id_.as_py())
                 trains.append(train.as_py())
-                tokens.append(np.append(word_hashes(text.as_py(), hashes), END))
+                tokens.append(np.append(word_hashes(text.as_py(), hashes), END) >> CUT)
                 size += len(tokens[-1])
                 if size >= BLOCK_TOKENS:
                     yield block()
@@ -83,30 +102,32 @@ def encoded(docs: DataFrame) -> DataFrame:
 
 
 class Grams:
-    """A block's tokens with the word before each, and its different words and pairs."""
+    """A block's tokens with the word before each, and its different words and pairs in ascending order of their keys."""
 
     def __init__(self, trains: list[bool], lengths: bytes, words: bytes, tokens: bytes):
-        lengths, words = unpacked(lengths, np.int64), unpacked(words, np.uint64)
+        lengths, words = unpacked(lengths, np.int64), unpacked_keys(words)
         self.lengths, self.words = lengths, np.append(words, START)
         self.tokens = unpacked(tokens, np.int32).astype(np.int64)
         self.doc = np.repeat(np.arange(len(lengths)), lengths)
         self.before = np.concatenate(([len(words)], self.tokens[:-1]))
         self.before[np.cumsum(lengths)[:-1]] = len(words)
         pairs, place = np.unique(self.before * len(self.words) + self.tokens, return_inverse=True)
-        self.pair = place.ravel()
-        self.history, self.word = pairs // len(self.words), pairs % len(self.words)
+        history, word = pairs // len(self.words), pairs % len(self.words)
+        keys = mix(self.words[history], self.words[word])
+        order = np.argsort(keys, kind="stable")
+        self.history, self.word = history[order], word[order]
+        self.pair = np.argsort(order)[place.ravel()]
         training = np.array(trains)[self.doc]
-        self.keys = {WORDS: words, PAIRS: mix(self.words[self.history], self.words[self.word])}
+        self.keys = {WORDS: words, PAIRS: keys[order]}
         self.counts = {WORDS: np.bincount(self.tokens[training], minlength=len(words)),
                        PAIRS: np.bincount(self.pair[training], minlength=len(pairs))}
 
 
-def dealt(keys: np.ndarray, parts: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each partition's number and the places of its keys."""
-    part = ((keys >> np.uint64(32)) % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
-    found, starts = np.unique(part[order], return_index=True)
-    return zip(found.tolist(), np.split(order, starts[1:])) if len(found) else iter(())
+def dealt(keys: np.ndarray, parts: int) -> Iterator[tuple[int, slice]]:
+    """Where each partition's keys lie among ascending ``keys``, for partitions that have any."""
+    part = ((keys >> np.uint64(KEY_BITS - 32)) * np.uint64(parts)) >> np.uint64(32)
+    edges = np.searchsorted(part, np.arange(parts + 1))
+    return ((k, slice(edges[k], edges[k + 1])) for k in np.flatnonzero(np.diff(edges)).tolist())
 
 
 def requests(blocks: DataFrame, parts: int) -> DataFrame:
@@ -118,7 +139,7 @@ def requests(blocks: DataFrame, parts: int) -> DataFrame:
             for number, *columns in zip(*(c.to_pylist() for c in batch.columns)):
                 grams = Grams(*columns)
                 yield record(schema, [
-                    (part, kind, number, packed(keys[at], np.uint64), packed(grams.counts[kind][at], np.int32))
+                    (part, kind, number, packed_keys(keys[at]), packed(grams.counts[kind][at], np.int32))
                     for kind, keys in grams.keys.items() for part, at in dealt(keys, parts)])
 
     return blocks.select("block", "trains", "lengths", "words", "tokens").mapInArrow(
@@ -150,7 +171,7 @@ def totals(asked: DataFrame) -> DataFrame:
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in grouped(batches, 2):
-            keys = [unpacked(r[3], np.uint64) for r in rows]
+            keys = [unpacked_keys(r[3]) for r in rows]
             _, first, place = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
             place = place.ravel()
             counts = np.bincount(place, np.concatenate([unpacked(r[4], np.int32) for r in rows])).astype(np.int64)[place]
@@ -232,7 +253,7 @@ def judged(blocks: DataFrame, answers: DataFrame, model: Frequencies, parts: int
                         counts[kind][at] = unpacked(found[kind, part]["counts"], np.int64)
                         if kind == PAIRS:
                             keeps[at] = unpacked(found[kind, part]["keeps"], bool)
-                end = int(np.searchsorted(g.keys[WORDS], END))
+                end = int(np.searchsorted(g.keys[WORDS], END >> CUT))
                 # A history counts as often as something follows it; every document has a start and an end.
                 followed = np.append(counts[WORDS], counts[WORDS][end])
                 followed[end] = 0
@@ -248,13 +269,14 @@ def judged(blocks: DataFrame, answers: DataFrame, model: Frequencies, parts: int
                 left = np.bincount(history, lost[keeps] / followed[history], minlength=size)
                 taken = np.bincount(history, share[g.word[keeps]], minlength=size)
                 unseen = np.flatnonzero((pairs[g.pair] == 0) & (followed[g.before] > 0))
+                unseen = unseen[np.argsort(g.before[unseen], kind="stable")]
                 kept = np.flatnonzero(left)
                 wanted = dict(dealt(g.words[g.before[unseen]], parts))
                 given = dict(dealt(g.words[kept], parts))
                 for part in given.keys() | wanted.keys():
-                    mine, ask = kept[given.get(part, [])], unseen[wanted.get(part, [])]
-                    rows.append((number, part, *[None] * 6, packed(g.words[mine], np.uint64), packed(left[mine], np.float64),
-                                 packed(taken[mine], np.float64), packed(g.words[g.before[ask]], np.uint64), packed(g.doc[ask], np.int32)))
+                    mine, ask = kept[given.get(part, slice(0))], unseen[wanted.get(part, slice(0))]
+                    rows.append((number, part, *[None] * 6, packed_keys(g.words[mine]), packed(left[mine], np.float64),
+                                 packed(taken[mine], np.float64), packed_keys(g.words[g.before[ask]]), packed(g.doc[ask], np.int32)))
                 yield record(schema, rows)
 
     return joined.select("block", "ids", "answers", "trains", "lengths", "words", "tokens").mapInArrow(
@@ -267,13 +289,13 @@ def history_weights(rows: DataFrame) -> DataFrame:
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, 1):
-            histories, place = np.unique(np.concatenate([unpacked(r[2], np.uint64) for r in group]), return_inverse=True)
+            histories, place = np.unique(np.concatenate([unpacked_keys(r[2]) for r in group]), return_inverse=True)
             add_up = lambda k: np.bincount(place.ravel(), np.concatenate([unpacked(r[k], np.float64) for r in group]), minlength=len(histories))
             weights = np.log10(add_up(3) / (1 - add_up(4)))
             for _, block, _, _, _, asked, docs in group:
                 found, at = np.unique(unpacked(docs, np.int32), return_inverse=True)
                 if len(found):
-                    sums = np.bincount(at.ravel(), weights[np.searchsorted(histories, unpacked(asked, np.uint64))])
+                    sums = np.bincount(at.ravel(), weights[np.searchsorted(histories, unpacked_keys(asked))])
                     yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block)), pa.array(found), pa.array(sums)],
                                                      names=["block", "doc", "weight"])
 
