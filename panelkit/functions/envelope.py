@@ -19,12 +19,13 @@ _DIGITS = r"^[0-9]+$"
 def parsed(body: str = "body") -> Column:
     """The body as VARIANT, NULL when it is NULL or not valid JSON.
 
-    The parser stops at the end of the first value, so the body is parsed as the only element
-    of an array: any text after the value then makes it invalid.
+    The parser stops at the end of the first value, so the body is parsed as the first of two
+    elements, with its own hash as the second: any other text after the value keeps the hash from
+    being found there.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]")))
-    return F.when(F.size(F.try_variant_get(wrapped, "$", "array<variant>")) == 1,
-                  F.try_variant_get(wrapped, "$[0]", "variant"))
+    mark = F.xxhash64(body)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit(","), mark.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == mark, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
 def is_pair(v: Column) -> Column:

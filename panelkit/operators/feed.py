@@ -11,10 +11,10 @@ Plan notes
 ----------
 * Bodies are parsed once per pass with ``try_parse_json`` into VARIANT and
   read with typed ``try_variant_get`` calls: no Python, no schema inference.
-* The page walk runs on a thin per-page index (ids, page number, flags and
-  the advertised count), never on bodies.  Exact repeated page rows are
-  removed on that thin index, and on the normalised records, so raw JSON is
-  never shuffled.
+* Every operator here takes saved pages without repeats (``PanelInputs.pages``), so
+  no exploded record has to be compared with others.
+* The page walk runs on a thin per-page index (ids, page number, flags, the
+  advertised count and, where asked for, counts of records), never on bodies.
 * The walk is a window over one request's pages (bounded by the page count
   of one request) followed by an aggregate picking each request's first
   stopping page.
@@ -22,14 +22,12 @@ Plan notes
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelkit import schemas
 from panelkit.functions import envelope as env
-from panelkit.session import new_workspace
+from panelkit.session import JobTables
 
 RECORD_FIELDS = ["entity_code", "date", "value", "indicator_id", "unit", "obs_status", "decimal"]
 ORDER = ["run_id", "request_id", "page", "pos"]
@@ -50,13 +48,35 @@ def spread(pages: DataFrame) -> DataFrame:
     return pages.repartition(int(wanted)) if wanted else pages
 
 
-def page_index(pages: DataFrame) -> DataFrame:
-    """One thin row per distinct saved page (by fetch_id) with its validity facts.
+RECORD_COUNTS = ("records_read", "null_value", "no_date", "no_entity", "n_kept")
+
+
+def record_counts(recs: Column, where: Column) -> Column:
+    """RECORD_COUNTS of a page: all records, those that lack each field, and those that lack none and have a year."""
+    fields = F.transform(recs, lambda r: F.struct(
+        env.record_value(r, where).isNull().alias("null_value"), env.is_blank(env.record_field(r, "$.date")).alias("no_date"),
+        env.is_blank(env.record_field(r, "$.countryiso3code")).alias("no_entity"),
+        env.is_int_text(env.record_field(r, "$.date")).alias("year")))
+    found = [fields] + [F.filter(fields, test) for test in (
+        lambda x: x["null_value"], lambda x: x["no_date"], lambda x: x["no_entity"],
+        lambda x: ~x["null_value"] & ~x["no_entity"] & F.coalesce(x["year"], F.lit(False)))]
+    size = lambda rows: F.when(recs.isNull(), 0).otherwise(F.size(rows)).cast("bigint")
+    return F.struct(*(size(rows).alias(name) for name, rows in zip(RECORD_COUNTS, found)))
+
+
+def page_place(columns: list[str]) -> Column:
+    """Names a page in an error message."""
+    return F.concat_ws(", ", *(F.concat(F.lit(f"{c} "), F.col(c).cast("string"))
+                               for c in ("fetch_id", "request_id", "page") if c in columns))
+
+
+def page_index(pages: DataFrame, counts: bool = False) -> DataFrame:
+    """One thin row per saved page with its validity facts.
 
     Columns: fetch_id, request_id, page, fetched_at, valid, reason (first of
     http, no_body, not_json, not_pair), meta_is_object, pages (advertised
     count of an object metadata, NULL otherwise or when unreadable),
-    bad_pages, n_records, bad_date.
+    bad_pages, n_records, bad_date, and ``counts`` (RECORD_COUNTS) if asked for.
     """
     parsed = pages.select(
         "fetch_id", "request_id", "page", "fetched_at", "http_status", "body",
@@ -77,21 +97,19 @@ def page_index(pages: DataFrame) -> DataFrame:
         meta_obj.alias("meta_is_object"),
         F.when(meta_obj, env.advertised_pages(env.pages_member(F.col("_meta")))).alias("pages"),
     )
-    index = counted.select(
+    return counted.select(
         "fetch_id", "request_id", "page", "fetched_at",
         valid.alias("valid"), "reason", "meta_is_object", "pages",
         (F.col("meta_is_object") & F.col("pages").isNull()).alias("bad_pages"),
         F.when(valid, F.when(F.col("_recs").isNotNull(), F.size("_recs"))
                .when(F.col("_recs_null"), F.lit(0))).alias("n_records"),
         (valid & env.has_bad_date(F.col("_recs"))).alias("bad_date"),
+        *([record_counts(F.when(valid, F.col("_recs")), page_place(pages.columns)).alias("counts")] if counts else []),
     )
-    # Repeated page rows are exact copies, so every derived column agrees too:
-    # a plain distinct (a hash aggregate on thin columns) removes them.
-    return index.distinct()
 
 
 def envelope_validate(pages: DataFrame) -> DataFrame:
-    """Per distinct saved page: valid flag, reason, advertised page count, record count."""
+    """Per saved page: valid flag, reason, advertised page count, record count."""
     return page_index(spread(pages)).select(
         "fetch_id", "request_id", "page", "valid", "reason", "pages", "n_records"
     )
@@ -101,8 +119,10 @@ def page_walk(requests: DataFrame, index: DataFrame) -> DataFrame:
     """Walk every request attempt over its saved pages.
 
     Returns one row per feed_requests row with the request's own columns and
-    ok, pages_read, failed_page, fail_reason and failed_fetch_id.
+    ok, pages_read, failed_page, fail_reason and failed_fetch_id, and RECORD_COUNTS over
+    the pages read if the index has counts.
     """
+    counts = RECORD_COUNTS if "counts" in index.columns else ()
     w = Window.partitionBy("request_id").orderBy("page")
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     walked = index.where(F.col("page") >= 1).select(
@@ -113,6 +133,7 @@ def page_walk(requests: DataFrame, index: DataFrame) -> DataFrame:
                    F.when(F.col("bad_date"), F.lit("bad_date"))).alias("fail"),
         F.coalesce(F.last("pages", ignorenulls=True).over(upto), F.lit(1)).alias("count"),
         F.coalesce(F.col("n_records") == 0, F.lit(False)).alias("empty"),
+        *(F.sum(f"counts.{c}").over(upto).alias(c) for c in counts),
     )
     gap = F.col("page") != F.col("rn")
     ends_ok = F.col("fail").isNull() & (F.col("empty") | (F.col("page") >= F.col("count")))
@@ -121,10 +142,10 @@ def page_walk(requests: DataFrame, index: DataFrame) -> DataFrame:
         F.when(gap, F.col("rn")).when(F.col("fail").isNotNull() | ends_ok, F.col("page"))
         .alias("at"),
         F.when(gap, F.lit("missing_page")).otherwise(F.col("fail")).alias("why"),
-        F.when(gap, F.lit(None).cast("bigint")).otherwise(F.col("fetch_id")).alias("fid"),
+        F.when(gap, F.lit(None).cast("bigint")).otherwise(F.col("fetch_id")).alias("fid"), *counts,
     )
     first = event.groupBy("request_id").agg(
-        F.min_by(F.struct("at", "why", "fid"), F.col("at")).alias("e"),
+        F.min_by(F.struct("at", "why", "fid", *counts), F.col("at")).alias("e"),
         F.max("rn").alias("n_present"),
     )
     joined = requests.join(first, "request_id", "left")
@@ -139,6 +160,7 @@ def page_walk(requests: DataFrame, index: DataFrame) -> DataFrame:
         F.when(why.isNotNull(), at).alias("failed_page"),
         why.alias("fail_reason"),
         F.when(has_event & why.isNotNull(), F.col("e.fid")).alias("failed_fetch_id"),
+        *(F.col(f"e.{c}").alias(c) for c in counts),
     )
 
 
@@ -149,8 +171,6 @@ def explode_records(pages: DataFrame) -> DataFrame:
 
     A value that does not fit the landing type stops the job and names its page.
     """
-    where = F.concat_ws(", ", *(F.concat(F.lit(f"{c} "), F.col(c).cast("string"))
-                                for c in ("fetch_id", "request_id", "page") if c in pages.columns))
     parsed = pages.select(
         *[c for c in pages.columns if c != "body"],
         F.posexplode(env.records(env.parsed("body"))).alias("pos", "_r"),
@@ -161,7 +181,7 @@ def explode_records(pages: DataFrame) -> DataFrame:
         F.col("pos").cast("int").alias("pos"),
         env.record_field(r, "$.countryiso3code").alias("entity_code"),
         env.record_field(r, "$.date").alias("date"),
-        env.record_value(r, where).alias("value"),
+        env.record_value(r, page_place(pages.columns)).alias("value"),
         env.record_field(r, "$.indicator.id").alias("indicator_id"),
         env.record_field(r, "$.unit").alias("unit"),
         env.record_field(r, "$.obs_status").alias("obs_status"),
@@ -170,13 +190,13 @@ def explode_records(pages: DataFrame) -> DataFrame:
 
 
 def envelope_explode(pages: DataFrame) -> DataFrame:
-    """Records of every valid page (status 200, two-element array), exact repeats once."""
+    """Records of every valid page (status 200, two-element array)."""
     valid_pages = spread(pages).where(
         (F.col("http_status") == 200) & env.is_pair(env.parsed("body"))
     ).select("fetch_id", "request_id", "page", "body")
     return explode_records(valid_pages).select(
         "fetch_id", "request_id", "page", "pos", *RECORD_FIELDS
-    ).distinct()
+    )
 
 
 def complete(value_required: bool = True) -> Column:
@@ -221,12 +241,25 @@ def normalize_records(pages: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def applied(walk: DataFrame) -> DataFrame:
+    """(run_id, indicator_code) -> applied: every requested entity list succeeded in some attempt."""
+    lists = walk.groupBy("run_id", "indicator_code", "entity_codes").agg(F.bool_or("ok").alias("ok"))
+    return lists.groupBy("run_id", "indicator_code").agg(F.bool_and("ok").alias("applied"))
+
+
+def read_by(walk: DataFrame, records: DataFrame) -> DataFrame:
+    """``records`` of the pages that successful attempts read, with their run and requested indicator."""
+    ok = walk.where("ok").select("request_id", "run_id", F.col("indicator_code").alias("request_indicator"), "pages_read")
+    return records.join(ok, "request_id").where("page BETWEEN 1 AND pages_read").drop("pages_read")
+
+
 class FeedPlan:
     """The feed tables and the frames derived from them, built once per job.
 
     ``walk`` holds one row per request attempt; ``records`` the normalised
     records of successful attempts with their arrival order and request
     indicator; ``applied`` whether each (run, requested indicator) landed.
+    ``pages`` must hold each saved page once.
     """
 
     def __init__(self, runs: DataFrame, requests: DataFrame, pages: DataFrame):
@@ -234,8 +267,7 @@ class FeedPlan:
         self.requests = requests
         self._saved = pages
         self.pages = spread(pages)
-        self.index = page_index(self.pages)
-        self._walk: DataFrame | None = None
+        self._walks: dict[bool, DataFrame] = {}
 
     def of_run(self, run_id: int) -> FeedPlan:
         """The plan of one run; other runs' pages are left out before their bodies are parsed."""
@@ -243,9 +275,8 @@ class FeedPlan:
         pages = self._saved.join(requests.select("request_id"), "request_id", "left_semi")
         return FeedPlan(self.runs, requests, pages.select(*self._saved.columns))
 
-    @property
-    def walk(self) -> DataFrame:
-        """Per-attempt walk outcome, computed once and stored.
+    def stored_walk(self, counts: bool = False) -> DataFrame:
+        """Per-attempt walk outcome, computed once and stored, with RECORD_COUNTS if asked for.
 
         Every consumer (records, applied flags, reports) reads the walk, and
         it needs a full parse of the pages; one row per request is small, so
@@ -254,67 +285,33 @@ class FeedPlan:
         files, it carries its real size, so joins against it are broadcast
         only when it is actually small.
         """
-        if self._walk is None:
-            spark = self.requests.sparkSession
-            path = os.path.join(new_workspace(spark, "page_walk"), "walk")
-            page_walk(self.requests, self.index).write.parquet(path)
-            self._walk = spark.read.parquet(path)
-        return self._walk
+        if counts not in self._walks:
+            tables = JobTables(self.requests.sparkSession, "page_walk")
+            self._walks[counts] = tables.write(page_walk(self.requests, page_index(self.pages, counts)), "walk")
+        return self._walks[counts]
+
+    @property
+    def walk(self) -> DataFrame:
+        return self._walks.get(True) or self.stored_walk()
 
-    def _read_records(self) -> DataFrame:
-        """Every record of pages read by successful attempts, with run and request indicator.
+    def records(self, keep_null_values: bool = False) -> DataFrame:
+        """Normalised records of successful attempts.
 
         Records are flattened from every page first (a narrow step on the
         scan) and only the compact typed rows are joined to the successful
         attempts, so raw JSON bodies never cross the network even when the
         attempt table is too large to broadcast.
         """
-        ok = self.walk.where(F.col("ok")).select(
-            "request_id", "run_id", F.col("indicator_code").alias("request_indicator"),
-            "pages_read",
-        )
         flat = explode_records(self.pages.select("fetch_id", "request_id", "page", "body"))
-        return flat.join(ok, "request_id").where(
-            (F.col("page") >= 1) & (F.col("page") <= F.col("pages_read"))
-        ).drop("pages_read")
-
-    def raw_records(self, dedup: bool = True) -> DataFrame:
-        """Every record of pages read by successful attempts, before any drop."""
-        rows = self._read_records()
-        return rows.distinct() if dedup else rows
-
-    def records(self, dedup: bool = True, keep_null_values: bool = False) -> DataFrame:
-        """Normalised records of successful attempts (exact repeated pages once).
-
-        With ``dedup=False`` repeated page rows yield repeated records; this is
-        harmless for last-record-wins merges, which are idempotent under
-        exact copies, and saves a shuffle there.
-        """
-        rows = self._read_records().where(complete(value_required=not keep_null_values))
-        out = normalize(rows)
-        return out.distinct() if dedup else out
-
-    def group_status(self) -> DataFrame:
-        """Per request group (run, indicator, entity list): attempts and first success."""
-        return self.walk.groupBy("run_id", "indicator_code", "entity_codes").agg(
-            F.bool_or("ok").alias("group_ok"),
-            F.count(F.lit(1)).cast("bigint").alias("attempts"),
-        )
+        return normalize(read_by(self.walk, flat.where(complete(value_required=not keep_null_values))))
 
     def applied(self) -> DataFrame:
-        """(run_id, indicator_code) -> applied: every requested entity list succeeded."""
-        return self.group_status().groupBy("run_id", "indicator_code").agg(
-            F.bool_and("group_ok").alias("applied")
-        )
+        return applied(self.walk)
 
-    def batches(self, dedup: bool = True, keep_null_values: bool = False) -> DataFrame:
+    def batches(self, keep_null_values: bool = False) -> DataFrame:
         """Records of applied (run, requested indicator) pairs: what each run lands."""
-        applied = self.applied().where(F.col("applied")).select(
-            "run_id", F.col("indicator_code").alias("request_indicator")
-        )
-        return self.records(dedup, keep_null_values).join(
-            applied, ["run_id", "request_indicator"], "left_semi"
-        )
+        landing = self.applied().where("applied").select("run_id", F.col("indicator_code").alias("request_indicator"))
+        return self.records(keep_null_values).join(landing, ["run_id", "request_indicator"], "left_semi")
 
 
 def feed_records(plan: FeedPlan) -> DataFrame:
@@ -325,16 +322,12 @@ def feed_records(plan: FeedPlan) -> DataFrame:
     )
 
 
-def run_summary(plan: FeedPlan) -> DataFrame:
-    """Rows processed per run and requested indicator, 0 when the indicator failed."""
-    counts = plan.records().groupBy("run_id", F.col("request_indicator").alias("indicator_code")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("_n")
-    )
-    return plan.applied().join(counts, ["run_id", "indicator_code"], "left").select(
-        "run_id", "indicator_code", "applied",
-        F.when(F.col("applied"), F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0))
-        .cast("bigint").alias("rows_processed"),
-    )
+def run_summary(walk: DataFrame) -> DataFrame:
+    """Rows processed per run and requested indicator, 0 when the indicator failed; ``walk`` must have counts."""
+    counts = walk.where("ok").groupBy("run_id", "indicator_code").agg(F.sum("n_kept").alias("_n"))
+    rows = F.when(F.col("applied"), F.coalesce("_n", F.lit(0))).otherwise(0)
+    return applied(walk).join(counts, ["run_id", "indicator_code"], "left").select(
+        "run_id", "indicator_code", "applied", rows.cast("bigint").alias("rows_processed"))
 
 
 def quarantine_bad_pages(plan: FeedPlan) -> DataFrame:
@@ -372,16 +365,10 @@ def retry_recovery(plan: FeedPlan) -> DataFrame:
     )
 
 
-def dropped_records_summary(plan: FeedPlan) -> DataFrame:
-    """Per run and requested indicator: records read, why some were dropped, and kept."""
-    raw = plan.raw_records()
-    return raw.groupBy("run_id", F.col("request_indicator").alias("indicator_code")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_records"),
-        F.count_if(F.col("value").isNull()).cast("bigint").alias("null_value"),
-        F.count_if(env.is_blank(F.col("date"))).cast("bigint").alias("no_date"),
-        F.count_if(env.is_blank(F.col("entity_code"))).cast("bigint").alias("no_entity"),
-        F.count_if(complete()).cast("bigint").alias("n_kept"),
-    )
+def dropped_records_summary(walk: DataFrame) -> DataFrame:
+    """Per run and requested indicator: records read, why some were dropped, and kept; ``walk`` must have counts."""
+    totals = walk.where("ok").groupBy("run_id", "indicator_code").agg(*(F.sum(c).alias(c) for c in RECORD_COUNTS))
+    return totals.where("records_read > 0").withColumnRenamed("records_read", "n_records")
 
 
 def late_fetches(runs: DataFrame, requests: DataFrame, pages: DataFrame) -> DataFrame:
@@ -426,7 +413,7 @@ def request_scope(entities: DataFrame, indicators: DataFrame) -> DataFrame:
 def scope_not_delivered(plan: FeedPlan, entities: DataFrame, indicators: DataFrame) -> DataFrame:
     """Requested-scope pairs no successful attempt ever delivered a value for."""
     scope = request_scope(entities, indicators)
-    delivered = plan.records(dedup=False).select("entity_code", "indicator_code").distinct()
+    delivered = plan.records().select("entity_code", "indicator_code").distinct()
     requested = plan.requests.select(
         "indicator_code", F.explode("entity_codes").alias("entity_code")
     ).distinct().withColumn("requested", F.lit(True))

@@ -27,54 +27,38 @@ from panelkit import schemas
 
 KEY = schemas.KEY
 PAYLOAD = schemas.PAYLOAD
-STAMP_FIELDS = ["run_id", "request_id", "page", "pos"]
+STAMP_FIELDS = schemas.STAMP.fieldNames()
 
 
 def stamped_batch(records: DataFrame, runs: DataFrame) -> DataFrame:
     """Records with their arrival stamp and the run's start as ``loaded_at``."""
     starts = runs.select("run_id", F.col("started_at").alias("loaded_at"))
-    return records.join(starts, "run_id").select(
-        *KEY, *PAYLOAD, "loaded_at",
-        F.struct(F.lit(1).alias("tier"), *[F.col(c) for c in STAMP_FIELDS]).alias("_stamp"),
-        F.col("run_id").alias("_run"),
-    )
+    return records.join(starts, "run_id").select(*KEY, *PAYLOAD, "loaded_at", F.struct(*STAMP_FIELDS).alias("_stamp"))
 
 
 def stamped_landing(landing: DataFrame) -> DataFrame:
-    """Stored rows with the lowest stamp: any record of any run replaces them."""
-    low = F.struct(
-        F.lit(0).alias("tier"), F.lit(None).cast("bigint").alias("run_id"),
-        F.lit(None).cast("bigint").alias("request_id"), F.lit(None).cast("int").alias("page"),
-        F.lit(None).cast("int").alias("pos"),
-    )
-    return landing.select(*KEY, *PAYLOAD, "loaded_at", low.alias("_stamp"),
-                          F.lit(None).cast("bigint").alias("_run"))
-
-
-def merge_latest(stamped: DataFrame) -> DataFrame:
-    """Keep the row with the largest stamp per key; exposes ``_run`` of the winner."""
-    winner = stamped.groupBy(*KEY).agg(
-        F.max_by(F.struct(*PAYLOAD, "loaded_at", "_run"), F.col("_stamp")).alias("_w")
-    )
-    return winner.select(*KEY, *[F.col(f"_w.{c}").alias(c) for c in [*PAYLOAD, "loaded_at", "_run"]])
+    """Stored rows with the stamp they have, if any; a row without one is replaced by any record of any run."""
+    stamp = F.struct(*STAMP_FIELDS) if "run_id" in landing.columns else F.lit(None)
+    return landing.select(*KEY, *PAYLOAD, "loaded_at", stamp.cast(schemas.STAMP).alias("_stamp"))
 
 
 def upsert(landing: DataFrame, records: DataFrame, runs: DataFrame) -> DataFrame:
-    """The landing table after merging ``records`` (with run_id and arrival columns)."""
-    merged = merge_latest(stamped_landing(landing).unionByName(stamped_batch(records, runs)))
-    return merged.select(*schemas.LANDING_COLUMNS)
-
+    """The landing table, with stamps, after merging ``records`` (with run_id and arrival columns).
 
-def replay_with_origin(landing: DataFrame, batches: DataFrame, runs: DataFrame) -> DataFrame:
-    """Final landing rows plus ``_run``, the run that last set each key (NULL if untouched)."""
-    return merge_latest(stamped_landing(landing).unionByName(stamped_batch(batches, runs)))
+    The row with the largest stamp stays per key.  Stored rows keep their stamps, so records may come in any order.
+    """
+    rows = stamped_landing(landing).unionByName(stamped_batch(records, runs))
+    # NULLs are smaller than numbers, but max_by ignores rows whose whole order is NULL.
+    order = F.struct(*(F.col(f"_stamp.{c}") for c in STAMP_FIELDS))
+    merged = rows.groupBy(*KEY).agg(F.max_by(F.struct(*PAYLOAD, "loaded_at", "_stamp"), order).alias("_w"))
+    return merged.select(*KEY, *(F.col(f"_w.{c}").alias(c) for c in [*PAYLOAD, "loaded_at"]),
+                         *(F.col(f"_w._stamp.{c}").alias(c) for c in STAMP_FIELDS))
 
 
-def value_revisions(before: DataFrame, after_with_origin: DataFrame) -> DataFrame:
+def value_revisions(before: DataFrame, after: DataFrame) -> DataFrame:
     """Keys whose stored value the replayed feed changed (NULL vs number counts)."""
     old = before.select(*KEY, F.col("value").alias("old_value"))
-    new = after_with_origin.select(*KEY, F.col("value").alias("new_value"),
-                                   F.col("_run").alias("revised_by_run"))
+    new = after.select(*KEY, F.col("value").alias("new_value"), F.col("run_id").alias("revised_by_run"))
     return old.join(new, KEY).where(
         ~F.col("old_value").eqNullSafe(F.col("new_value"))
     ).select(*KEY, "old_value", "new_value", "revised_by_run")

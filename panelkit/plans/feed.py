@@ -55,7 +55,7 @@ def feed_records(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rows processed per run and requested indicator, and whether it was applied."""
-    return feed.run_summary(feed_plan(spark, base_dir))
+    return feed.run_summary(feed_plan(spark, base_dir).stored_walk(counts=True))
 
 
 def quarantine_bad_pages(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -78,7 +78,7 @@ def retry_recovery(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def dropped_records_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records read per run and indicator, and why incomplete ones were dropped."""
-    return feed.dropped_records_summary(feed_plan(spark, base_dir))
+    return feed.dropped_records_summary(feed_plan(spark, base_dir).stored_walk(counts=True))
 
 
 def late_fetches(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from panelkit import schemas
 from panelkit.functions.clock import DEFAULT_AS_OF, as_of_literal, parse_as_of
 from panelkit.operators import feed, fetch, revisions, upsert as up
 from panelkit.plans.models import PanelModels
-from panelkit.plans.publish import Layers, build_marts_on
+from panelkit.plans.publish import Layers, build_marts_on, register_landing
 from panelkit.session import JobTables, new_workspace
 from panelkit.sinks import catalog
 from panelkit.sinks.landing import LandingStore, path_exists
@@ -59,8 +59,7 @@ def apply_batch(store: LandingStore, batch: DataFrame, runs: DataFrame,
     if not store.exists() and seed is not None:
         store.replace_partitions(up.upsert(seed, batch, runs), unique_by_construction=True)
         return
-    store.upsert(lambda current: up.upsert(current, batch, runs),
-                 touched=batch.select("indicator_code"))
+    store.upsert(batch, runs)
 
 
 def landing_init(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -82,30 +81,19 @@ def ingest(store: LandingStore, plan: feed.FeedPlan, run_id: int,
     successful attempts land.
     """
     plan = plan.of_run(run_id)
-    # The run's records feed three consumers (touched partitions, the merge and
-    # the summary counts); keep them instead of parsing the pages three times.
+    walk = plan.stored_walk(counts=True)
+    # The run's records tell which partitions they touch before they are merged into
+    # those; keep them instead of parsing the pages twice.
     records = plan.records().persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        applied = plan.applied()
+        batch = records
         if applied_only:
-            ok = applied.where(F.col("applied")).select(
-                F.col("indicator_code").alias("request_indicator"))
+            ok = plan.applied().where("applied").select(F.col("indicator_code").alias("request_indicator"))
             batch = records.join(ok, "request_indicator", "left_semi")
-        else:
-            batch = records
         apply_batch(store, batch, plan.runs, seed)
-        counts = records.groupBy(F.col("request_indicator").alias("indicator_code")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("_n"))
-        summary = applied.join(counts, "indicator_code", "left").select(
-            "run_id", "indicator_code", "applied",
-            F.when(F.col("applied"), F.coalesce(F.col("_n"), F.lit(0))).otherwise(F.lit(0))
-            .cast("bigint").alias("rows_processed"),
-        )
-        summary = summary.cache()
-        summary.count()  # materialise the small summary before releasing the records
     finally:
         records.unpersist()
-    return summary
+    return feed.run_summary(walk)
 
 
 def upsert_observations(spark: SparkSession, base_dir: str, run_id: int | None = None) -> DataFrame:
@@ -132,10 +120,10 @@ def ingest_run(spark: SparkSession, base_dir: str, run_id: int | None = None) ->
 
 
 def replayed(inputs: PanelInputs, landing: DataFrame | None = None) -> DataFrame:
-    """The landing table after every saved run, with ``_run`` = the run that set each row."""
+    """The landing table after every saved run, each row with the stamp of the record that set it."""
     plan = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
     base = inputs.landing if landing is None else landing
-    return up.replay_with_origin(base, plan.batches(dedup=False), inputs.runs)
+    return up.upsert(base, plan.batches(), inputs.runs)
 
 
 def replay_feed_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -148,7 +136,7 @@ def replay_feed_history(spark: SparkSession, base_dir: str) -> DataFrame:
     inputs = PanelInputs(spark, base_dir)
     store = fresh_store(spark, "replay")
     plan = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
-    apply_batch(store, plan.batches(dedup=False), inputs.runs, seed=inputs.landing)
+    apply_batch(store, plan.batches(), inputs.runs, seed=inputs.landing)
     return store.read()
 
 
@@ -169,19 +157,19 @@ def withdrawn_values(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored values whose latest source record is null (kept by design)."""
     inputs = PanelInputs(spark, base_dir)
     plan = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
-    return up.withdrawn_values(inputs.landing, plan.batches(dedup=False, keep_null_values=True))
+    return up.withdrawn_values(inputs.landing, plan.batches(keep_null_values=True))
 
 
 def upsert_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Keys inserted, updated or only restamped per run and requested indicator."""
     inputs = PanelInputs(spark, base_dir)
     plan = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
-    return up.upsert_changes(inputs.landing, plan.batches(dedup=False))
+    return up.upsert_changes(inputs.landing, plan.batches())
 
 
 def value_states(inputs: PanelInputs) -> DataFrame:
     plan = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
-    return revisions.value_states(inputs.landing, plan.batches(dedup=False), inputs.runs)
+    return revisions.value_states(inputs.landing, plan.batches(), inputs.runs)
 
 
 def observation_history(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -234,7 +222,8 @@ def finish_refresh(store: LandingStore, inputs: PanelInputs, summary: DataFrame,
     report = summary.agg(
         F.sum("rows_processed").cast("bigint").alias("rows_processed"),
         F.count_distinct("indicator_code").cast("bigint").alias("indicators_processed"),
-        F.coalesce(F.bool_and("applied"), F.lit(False)).alias("all_applied"),
+        # A run without any request had nothing that could fail.
+        F.coalesce(F.bool_and("applied"), F.lit(True)).alias("all_applied"),
     ).select(
         F.lit(run_id).cast("bigint").alias("run_id"),
         F.coalesce(F.col("rows_processed"), F.lit(0)).cast("bigint").alias("rows_processed"),
@@ -246,10 +235,12 @@ def finish_refresh(store: LandingStore, inputs: PanelInputs, summary: DataFrame,
     report = spark.read.parquet(out)
     succeeded = report.first()["succeeded"]
     if succeeded:
-        build_marts_on(spark, store.path, inputs, as_of=as_of, fail_on_error=fail_on_error,
-                       partitioned=True)
+        build_marts_on(spark, store, inputs, as_of=as_of, fail_on_error=fail_on_error)
     else:
         log.error("run %s failed: not every requested indicator was applied", run_id)
+        # What did land shows in the staging views; the marts stay as they were.
+        catalog.publish_layers(spark, [Layers().raw])
+        register_landing(spark, store)
         if fail_on_error:
             raise RefreshFailed(f"run {run_id} did not apply every requested indicator")
     return report
@@ -305,7 +296,7 @@ def refresh_from_service(spark: SparkSession, base_dir: str, started_at=NEXT_REF
     store = store or fresh_store(spark, "service_refresh")
     if not store.exists():
         saved = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
-        apply_batch(store, saved.batches(dedup=False), inputs.runs, seed=inputs.landing)
+        apply_batch(store, saved.batches(), inputs.runs, seed=inputs.landing)
     start: dt.datetime = parse_as_of(started_at)
     run_id = int(start.strftime("%Y%m%d%H%M"))
     runs = spark.range(1).select(F.lit(run_id).cast("bigint").alias("run_id"), as_of_literal(start).alias("started_at"))

@@ -22,6 +22,7 @@ from panelkit.functions.clock import DEFAULT_AS_OF
 from panelkit.operators import marts, quality
 from panelkit.plans.checks import raise_for_status
 from panelkit.sinks import catalog
+from panelkit.sinks.landing import LandingStore
 from panelkit.sources.tables import PanelInputs, table_path
 
 # Staging models as SQL views over the raw layer and the seed tables.
@@ -78,13 +79,13 @@ def load_seeds(spark: SparkSession, inputs: PanelInputs, layers: Layers = Layers
         catalog.materialize_table(seed, f"{layers.staging}.{name}")
 
 
-def register_landing(spark: SparkSession, location: str, layers: Layers = Layers(),
-                     partitioned: bool = False) -> None:
-    """Expose the landing data at ``location`` as ``raw.observations`` (no copy)."""
-    catalog.register_external(
-        spark, f"{layers.raw}.observations", location, catalog.schema_ddl(schemas.LANDING),
-        partitioned_by="indicator_code" if partitioned else None,
-    )
+def register_landing(spark: SparkSession, landing: str | LandingStore, layers: Layers = Layers()) -> None:
+    """Expose the landing data, a folder of Parquet files or a store, as ``raw.observations`` (no copy)."""
+    name = f"{layers.raw}.observations"
+    if isinstance(landing, LandingStore):
+        landing.register(name)
+    else:
+        catalog.register_external(spark, name, landing, catalog.schema_ddl(schemas.LANDING))
 
 
 def publish_views(spark: SparkSession, layers: Layers = Layers()) -> dict[str, DataFrame]:
@@ -118,12 +119,12 @@ def publish_marts(spark: SparkSession, views: dict[str, DataFrame], as_of=DEFAUL
             "cohort_gap": gap, "wide_mart": wide, "panel_health": health}
 
 
-def build_marts_on(spark: SparkSession, landing_location: str, inputs: PanelInputs,
-                   as_of=DEFAULT_AS_OF, fail_on_error: bool = True, partitioned: bool = False,
+def build_marts_on(spark: SparkSession, landing: str | LandingStore, inputs: PanelInputs,
+                   as_of=DEFAULT_AS_OF, fail_on_error: bool = True,
                    layers: Layers = Layers(), lists: dict[str, str] | None = None) -> DataFrame:
-    """Full build over the landing data at ``landing_location``; returns the check report."""
+    """Full build over the landing data (see ``register_landing``); returns the check report."""
     catalog.publish_layers(spark, layers.all())
-    register_landing(spark, landing_location, layers, partitioned)
+    register_landing(spark, landing, layers)
     load_seeds(spark, inputs, layers, lists)
     views = publish_views(spark, layers)
     tables = publish_marts(spark, views, as_of, layers)

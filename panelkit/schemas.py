@@ -53,6 +53,15 @@ LANDING = T.StructType([
 LANDING_COLUMNS = [f.name for f in LANDING.fields]
 PAYLOAD = ["value", "unit", "obs_status", "decimal_places"]
 
+# Where a stored row came from: NULL for rows that no run delivered.  Stamps are compared in this order.
+STAMP = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("request_id", T.LongType()),
+    T.StructField("page", T.IntegerType()),
+    T.StructField("pos", T.IntegerType()),
+])
+STORED_LANDING = T.StructType([*LANDING.fields, *STAMP.fields])
+
 ENTITY_METADATA = T.StructType([
     T.StructField("entity_code", T.StringType()),
     T.StructField("entity_name", T.StringType()),

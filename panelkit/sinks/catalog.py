@@ -14,6 +14,10 @@ from pyspark.sql import types as T
 
 LAYERS = ("raw", "staging", "marts")
 
+KEPT_BUILDS = 2
+# Folders of the tables built by this process, oldest first, by the table's location.
+_BUILDS: dict[str, list[str]] = {}
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -26,10 +30,16 @@ def publish_layers(spark: SparkSession, layers=LAYERS) -> list[str]:
     return [layer.strip() for layer in layers]
 
 
+def _text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def register_external(spark: SparkSession, name: str, path: str, schema_ddl: str,
-                      partitioned_by: str | None = None) -> None:
+                      partitioned_by: str | None = None, partitions: dict[str, str] | None = None) -> None:
     """Point catalog table ``name`` at Parquet data in ``path`` without copying it.
 
+    ``partitions`` gives the folder of each value of ``partitioned_by``.
+
     An existing entry for the name is replaced only when it is external (the
     catalog entry goes; the files stay).
     """
@@ -42,8 +52,9 @@ def register_external(spark: SparkSession, name: str, path: str, schema_ddl: str
     spark.sql(
         f"CREATE TABLE {_quote(name)} ({schema_ddl}) USING parquet{part} LOCATION '{path}'"
     )
-    if partitioned_by:
-        spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
+    if partitions:
+        added = (f"PARTITION ({partitioned_by} = {_text(value)}) LOCATION {_text(folder)}" for value, folder in partitions.items())
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD {' '.join(added)}")
 
 
 def materialize_view(spark: SparkSession, name: str, select_sql: str) -> DataFrame:
@@ -68,10 +79,16 @@ def materialize_table(df: DataFrame, name: str) -> DataFrame:
 
     Each rebuild is written to a new folder under the table's location, and the
     catalog entry is pointed at it when it is complete: a failed rebuild leaves
-    the previous table readable.  Earlier builds stay until someone removes them.
+    the previous table readable.  Of the builds that this process made, the current
+    one and the one before it stay, so that readers of the latter can finish.
     """
     spark = df.sparkSession
     path = f"{table_location(spark, name)}/{uuid.uuid4().hex}"
     df.write.parquet(path)
     register_external(spark, name, path, schema_ddl(df.schema))
+    builds = _BUILDS.setdefault(table_location(spark, name), [])
+    builds.append(path)
+    while len(builds) > KEPT_BUILDS:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(builds.pop(0))
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
     return spark.table(name)

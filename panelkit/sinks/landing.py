@@ -1,13 +1,18 @@
-"""The landing table as a Parquet store partitioned by indicator.
-
-Plain Parquet has no MERGE, and overwriting a path that the same plan reads
-fails, so an upsert (1) computes the merged rows of the indicators it
-touches, (2) writes them to a fresh staging folder, (3) checks the landing
-key on the staged rows, and only then (4) copies them over the store with
-dynamic partition overwrite, which replaces the touched indicator partitions
-and leaves every other partition untouched.  A failed check leaves the store
-as it was; a crash during the copy is repaired by repeating step 4 from the
-staged folder, which goes once the copy is complete.  One writer at a time is assumed.
+"""The landing table as a versioned Parquet store partitioned by indicator.
+
+Plain Parquet has no MERGE, and overwriting files that a reader or the same plan reads fails.  An
+upsert therefore writes the merged rows of the indicators it touches to a folder of its own, a new
+version, and checks the landing key there.  Only then does a pointer, a small table that names the
+version of every indicator, come to include it:
+
+    <path>/rows/version=<id>/indicator_code=<code>/   rows, written once
+    <path>/current/<number>/                          the pointer; the highest complete one counts
+
+Readers follow the pointer, so a crash or a failed check at any point leaves the old table, and
+untouched indicators are never rewritten.  One writer at a time is assumed.
+
+Every row keeps the stamp of the record that set it (``schemas.STAMP``), so that a later batch merges
+into the current table without looking at earlier feeds.
 """
 
 from __future__ import annotations
@@ -19,16 +24,28 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit import schemas
+from panelkit.operators import upsert as up
 from panelkit.operators.quality import CheckFailed, check_primary_key
+from panelkit.sinks import catalog
 
 PARTITION = "indicator_code"
+POINTER = "folder string, version string"
+
+
+def _on(spark: SparkSession, path: str):
+    """The file system of ``path`` and the path as it knows it."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    fs, folder = _on(spark, path)
+    return bool(fs.exists(folder))
+
+
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    fs, folder = _on(spark, path)
+    return [entry.getPath().getName() for entry in fs.listStatus(folder)] if fs.exists(folder) else []
 
 
 class LandingStore:
@@ -37,75 +54,103 @@ class LandingStore:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._superseded: list[str] = []
+        self._written: set[str] = set()
+        self._names: set[str] = set()
+
+    def _pointer(self) -> tuple[int, dict[str, str]]:
+        """Number of the current pointer and the version of each partition folder; (0, {}) without a table."""
+        root = os.path.join(self.path, "current")
+        complete = [int(n) for n in folder_names(self.spark, root) if path_exists(self.spark, os.path.join(root, n, "_SUCCESS"))]
+        if not complete:
+            return 0, {}
+        # One row per indicator.
+        rows = self.spark.read.schema(POINTER).parquet(os.path.join(root, str(max(complete)))).collect()
+        return max(complete), {r["folder"]: r["version"] for r in rows}
+
+    def _folder(self, folder: str, version: str) -> str:
+        return os.path.join(self.path, "rows", f"version={version}", folder)
 
     def exists(self) -> bool:
-        return path_exists(self.spark, self.path)
+        return self._pointer()[0] > 0
 
-    def init(self, seed: DataFrame | None = None) -> "LandingStore":
+    def init(self, seed: DataFrame | None = None) -> LandingStore:
         """Create the table if absent, from ``seed`` rows or empty; never touches existing rows.
 
-        Seed rows that break the landing key raise ``CheckFailed`` and write nothing.
+        Seed rows that break the landing key raise ``CheckFailed``, and no table comes to be.
         """
         if not self.exists():
-            rows = seed if seed is not None else self.spark.createDataFrame([], schemas.LANDING)
-            if check_primary_key(rows).limit(1).count():
-                raise CheckFailed(f"landing key check failed on the rows for {self.path}")
-            self._write(rows.select(*schemas.LANDING_COLUMNS), self.path, mode="errorifexists")
+            self.replace_partitions(self.spark.createDataFrame([], schemas.LANDING) if seed is None else seed)
         return self
 
+    def read_stored(self, indicators: DataFrame | None = None) -> DataFrame:
+        """The rows with their stamps; of the given indicators only, whose partitions are then all that is scanned."""
+        folders = [self._folder(*entry) for entry in self._pointer()[1].items()]
+        if not folders:
+            return self.spark.createDataFrame([], schemas.STORED_LANDING)
+        rows = self.spark.read.schema(schemas.STORED_LANDING).option("basePath", os.path.join(self.path, "rows")).parquet(*folders)
+        if indicators is not None:
+            rows = rows.join(indicators.select(PARTITION).distinct(), PARTITION, "left_semi")
+        return rows.select(*schemas.STORED_LANDING.fieldNames())
+
     def read(self) -> DataFrame:
-        return self.spark.read.schema(schemas.LANDING).option("basePath", self.path).parquet(
-            self.path
-        ).select(*schemas.LANDING_COLUMNS)
+        return self.read_stored().select(*schemas.LANDING_COLUMNS)
 
-    def _write(self, df: DataFrame, path: str, mode: str) -> None:
+    def replace_partitions(self, rows: DataFrame, unique_by_construction: bool = False, touched: DataFrame | None = None) -> None:
+        """Make ``rows`` the content of the partitions that they fall into.
+
+        With ``unique_by_construction`` (rows grouped by the key) only the NULL checks run, which Parquet
+        answers from its statistics; otherwise the full key check must pass.  Indicators in ``touched``
+        that have no rows any more leave the table.
+        """
+        version = uuid.uuid4().hex
+        target = self._folder("", version)
+        missing = [F.lit(None).cast(f.dataType).alias(f.name) for f in schemas.STAMP.fields if f.name not in rows.columns]
         # REBALANCE clusters rows by indicator so each partition gets few files,
         # while adaptive execution splits a hot indicator over several tasks.
-        (df.hint("rebalance", PARTITION).write.mode(mode)
-         .option("partitionOverwriteMode", "dynamic")
-         .partitionBy(PARTITION).parquet(path))
-
-    def replace_partitions(self, merged: DataFrame, unique_by_construction: bool = False,
-                           expected: DataFrame | None = None) -> None:
-        """Stage, key-check and copy ``merged`` over the partitions it contains.
-
-        With ``unique_by_construction`` (rows produced by a group-by on the
-        key) only the NULL checks run on the staged rows; otherwise the full
-        key check, including repeated keys, must pass before the copy.  Indicators
-        in ``expected`` that ``merged`` has no rows for lose the rows they had.
-        """
-        staging = f"{self.path.rstrip('/')}_staging{os.sep}{uuid.uuid4().hex}"
-        self._write(merged.select(*schemas.LANDING_COLUMNS), staging, mode="errorifexists")
-        staged = self.spark.read.schema(schemas.LANDING).parquet(staging).select(
-            *schemas.LANDING_COLUMNS
-        )
-        if unique_by_construction:
-            bad = staged.where(" OR ".join(f"{c} IS NULL" for c in (*schemas.KEY, "loaded_at")))
-        else:
-            bad = check_primary_key(staged)
+        (rows.select("*", *missing).select(*schemas.STORED_LANDING.fieldNames()).hint("rebalance", PARTITION)
+         .write.partitionBy(PARTITION).parquet(target))
+        written = self.spark.read.schema(schemas.STORED_LANDING).parquet(target)
+        bad = (written.where(" OR ".join(f"{c} IS NULL" for c in (*schemas.KEY, "loaded_at"))) if unique_by_construction
+               else check_primary_key(written))
         if bad.limit(1).count():
-            raise CheckFailed(f"landing key check failed on staged rows at {staging}")
-        self._write(staged, self.path, mode="overwrite")
-        if expected is not None:
-            self._clear(expected.select(PARTITION).distinct().join(staged, PARTITION, "left_anti"))
-        folder = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(staging)
-        folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
-
-    def _clear(self, indicators: DataFrame) -> None:
-        """Replace the partitions of ``indicators`` (at most the indicators of one batch) by empty ones."""
+            raise CheckFailed(f"landing key check failed on the rows in {target}")
+        folders = {n: version for n in folder_names(self.spark, target) if "=" in n}
+        self._written |= {self._folder(*entry) for entry in folders.items()}
+        number, before = self._pointer()
+        gone = self._emptied(touched, folders) if touched is not None else set()
+        after = {f: v for f, v in before.items() if f not in gone} | folders
+        self.spark.createDataFrame(list(after.items()), POINTER).coalesce(1).write.parquet(
+            os.path.join(self.path, "current", str(number + 1)))
+        for name in self._names:
+            self.register(name)
+        self._clean({self._folder(f, v) for f, v in before.items() if after.get(f) != v})
+
+    def _emptied(self, touched: DataFrame, folders: dict[str, str]) -> set[str]:
+        """Partition folders of touched indicators (at most those of one batch) that have no new version."""
         escape = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.escapePathName
-        nothing = self.read().where(F.lit(False)).drop(PARTITION)
-        for row in indicators.where(F.col(PARTITION).isNotNull()).toLocalIterator():
-            folder = os.path.join(self.path, f"{PARTITION}={escape(row[PARTITION])}")
-            if path_exists(self.spark, folder):
-                self.spark.createDataFrame([], nothing.schema).write.mode("overwrite").parquet(folder)
-
-    def upsert(self, merge_fn, touched: DataFrame) -> None:
-        """Store ``merge_fn(current rows of the touched partitions)``.
-
-        ``touched`` holds the indicator codes a batch writes.  The current rows
-        are restricted to them with a semi join on the partition column, which
-        dynamic partition pruning turns into a scan of those partitions only.
+        named = {f"{PARTITION}={escape(r[PARTITION])}" for r in touched.select(PARTITION).distinct().collect() if r[PARTITION] is not None}
+        return named - folders.keys()
+
+    def _clean(self, superseded: set[str]) -> None:
+        """Remove what this object wrote and both the current and the previous pointer have left behind.
+
+        Readers of the previous table can finish.  What earlier jobs wrote stays.
         """
-        current = self.read().join(touched.select(PARTITION).distinct(), PARTITION, "left_semi")
-        self.replace_partitions(merge_fn(current), unique_by_construction=True)
+        for folder in self._superseded:
+            fs, path = _on(self.spark, folder)
+            fs.delete(path, True)
+        self._superseded = sorted(superseded & self._written)
+        self._written -= superseded
+
+    def upsert(self, batch: DataFrame, runs: DataFrame) -> None:
+        """Merge ``batch`` (feed records with arrival columns) into the rows of the indicators it has records of."""
+        current = self.read_stored(batch)
+        self.replace_partitions(up.upsert(current, batch, runs), unique_by_construction=True)
+
+    def register(self, name: str) -> None:
+        """Point catalog table ``name`` at the current rows without copying them, now and after each of this object's writes."""
+        self._names.add(name)
+        unescape = self.spark.sparkContext._jvm.org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils.unescapePathName
+        partitions = {unescape(f.partition("=")[2]): self._folder(f, v) for f, v in self._pointer()[1].items()}
+        catalog.register_external(self.spark, name, os.path.join(self.path, "rows"), catalog.schema_ddl(schemas.LANDING), PARTITION, partitions)

@@ -11,6 +11,7 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from panelkit import schemas
 
@@ -24,6 +25,20 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(base_dir, name))
 
 
+def unique_pages(pages: DataFrame) -> DataFrame:
+    """Saved pages read from files, with one row of each page that was saved more than once.
+
+    Such rows are exact copies, so any may stay: here the first by file and place in it.  Only ids are
+    compared, and the few places of surplus copies are what the pages are joined with.
+    """
+    placed = pages.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
+    repeated = pages.groupBy("fetch_id").count().where("count > 1").select("fetch_id")
+    copies = placed.select("fetch_id", "_place").join(repeated, "fetch_id")
+    first = copies.groupBy("fetch_id").agg(F.min("_place").alias("_first"))
+    surplus = copies.join(first, "fetch_id").where("_place != _first").select("_place")
+    return placed.join(surplus, "_place", "left_anti").select(*pages.columns)
+
+
 @dataclass(frozen=True)
 class PanelInputs:
     """Lazily read inputs of one panel folder; nothing is scanned until used."""
@@ -56,7 +71,8 @@ class PanelInputs:
 
     @property
     def pages(self) -> DataFrame:
-        return self.table("feed_pages")
+        """Saved pages, each once."""
+        return unique_pages(self.table("feed_pages"))
 
 
 def load_inputs(spark: SparkSession, base_dir: str) -> PanelInputs:

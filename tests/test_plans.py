@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from panelkit.operators import marts as operators
 from panelkit.plans import analytics, checks, feed, marts
+from panelkit.plans.models import PanelModels
 
 
 def plan_text(df) -> str:
@@ -10,7 +12,8 @@ def plan_text(df) -> str:
 
 
 def test_no_python_in_plans(spark, sf_small):
-    for df in (marts.cohort_gap(spark, sf_small), marts.wide_mart(spark, sf_small),
+    models = PanelModels.from_dir(spark, sf_small)
+    for df in (marts.cohort_gap(spark, sf_small), models.wide,
                feed.feed_records(spark, sf_small), checks.check_suite(spark, sf_small),
                analytics.entity_rank_in_year(spark, sf_small)):
         text = plan_text(df)
@@ -23,7 +26,7 @@ def test_staging_filter_reaches_the_scan(spark, sf_small):
 
 
 def test_health_reads_only_needed_columns(spark, sf_small):
-    text = plan_text(marts.panel_health(spark, sf_small))
+    text = plan_text(operators.panel_health(PanelModels.from_dir(spark, sf_small).staged))
     assert "ReadSchema: struct<entity_code:string,indicator_code:string,year:int,value:decimal(38,18),loaded_at:timestamp>" in text
 
 
