@@ -56,14 +56,24 @@ def main(argv=None) -> int:
     run.add_argument("--show", type=int, default=20)
     bm = sub.add_parser("build-marts")
     bm.add_argument("--data", required=True)
+    bm.add_argument("--entities", help="entity list kept elsewhere, CSV or Parquet")
+    bm.add_argument("--indicators", help="indicator list kept elsewhere, CSV or Parquet")
     rf = sub.add_parser("refresh")
     rf.add_argument("--data", required=True)
     rf.add_argument("--run-id", type=int)
     rf.add_argument("--landing", required=True, help="folder of the landing table that refreshes add to")
+    sv = sub.add_parser("refresh-service", help="fetch from the paged service and land the result")
+    sv.add_argument("--data", required=True)
+    sv.add_argument("--landing", required=True, help="folder of the landing table that refreshes add to")
+    sv.add_argument("--service", help="address of the live service; without it, planned requests are answered from service_pages")
+    ud = sub.add_parser("undo-refresh")
+    ud.add_argument("--data", required=True)
+    ud.add_argument("--landing", required=True)
+    ud.add_argument("--run-id", type=int, required=True)
     st = sub.add_parser("stream")
     st.add_argument("--data", required=True)
     st.add_argument("--workspace", required=True)
-    for p in (run, bm, rf, st):
+    for p in (run, bm, rf, sv, ud, st):
         p.add_argument("--master", default=None)
     args = parser.parse_args(argv)
 
@@ -80,12 +90,24 @@ def main(argv=None) -> int:
             df.show(args.show, truncate=False)
         return 0
     if args.cmd == "build-marts":
-        publish.build_marts(spark, args.data).show(25, truncate=False)
+        given = {"entity_metadata": args.entities, "indicator_metadata": args.indicators}
+        lists = {name: path for name, path in given.items() if path}
+        publish.build_marts(spark, args.data, lists=lists).show(25, truncate=False)
         return 0
     if args.cmd == "refresh":
         store = LandingStore(spark, args.landing)
         ingest.refresh_run(spark, args.data, args.run_id, store=store).show(truncate=False)
         return 0
+    if args.cmd == "refresh-service":
+        store = LandingStore(spark, args.landing)
+        if args.service:
+            ingest.refresh_live_service(spark, args.data, {"base_url": args.service}, store)
+        else:
+            ingest.refresh_from_service(spark, args.data, fail_on_error=True, store=store)
+        return 0
+    if args.cmd == "undo-refresh":
+        ingest.undo_refresh(spark, args.data, args.run_id, store=LandingStore(spark, args.landing))
+        return 0
     if args.cmd == "stream":
         feed_stream.refresh_stream_run(spark, args.data, args.workspace)
         return 0

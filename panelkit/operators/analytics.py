@@ -255,6 +255,25 @@ def latest_vs_benchmark(staged: DataFrame, entities: DataFrame, indicators: Data
     )
 
 
+def years_behind_benchmark(staged: DataFrame, dim_ent: DataFrame, indicators: DataFrame, gap: DataFrame) -> DataFrame:
+    """For each Focus series' latest value, the latest year whose benchmark average was not better, by polarity.
+
+    Series whose latest year has no benchmark average are left out.  Both results are NULL if the average was
+    always better, and ``years_behind`` is 0 for an entity that is level or ahead.
+    """
+    focus = dim_ent.where(F.col("entity_group") == FOCUS).select("entity_code")
+    latest = latest_per_series(staged.join(focus, "entity_code", "left_semi"))
+    # One short list of yearly averages per indicator.
+    averages = gap.where("benchmark_avg_value IS NOT NULL").groupBy("indicator_code").agg(
+        F.collect_list(F.struct("year", F.col("benchmark_avg_value").alias("average"))).alias("averages"))
+    rows = latest.join(averages, "indicator_code").join(indicator_polarity(indicators), "indicator_code")
+    reached = F.filter("averages", lambda a: (a["year"] <= F.col("year")) & F.when(
+        F.col("lower_is_better"), a["average"] >= F.col("value")).otherwise(a["average"] <= F.col("value")))
+    matched = F.array_max(F.transform(reached, lambda a: a["year"]))
+    return rows.where(F.exists("averages", lambda a: a["year"] == F.col("year"))).select(
+        "entity_code", "indicator_code", "year", "value", matched.alias("matched_year"), (F.col("year") - matched).alias("years_behind"))
+
+
 def gap_direction_by_category(gap: DataFrame, indicators: DataFrame) -> DataFrame:
     """Per category and year, indicators where Focus trails or leads Benchmark, by polarity."""
     listed = indicators.select("indicator_code", "category", "is_higher_better").distinct()

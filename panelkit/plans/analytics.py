@@ -94,3 +94,10 @@ def gap_change_same_entities(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each indicator's gap moved within a year among entities that report both years."""
     m = _m(spark, base_dir)
     return analytics.gap_change_same_entities(m.staged, m.dim_entities, m.dim_indicators)
+
+
+def years_behind_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many years each Focus entity trails the Benchmark average, per indicator."""
+    m = _m(spark, base_dir)
+    gap = JobTables(spark, "years_behind").write(m.gap, "gap")
+    return analytics.years_behind_benchmark(m.staged, m.dim_entities, m.indicators, gap)

@@ -25,6 +25,7 @@ from panelkit.plans.publish import Layers, build_marts_on, register_landing
 from panelkit.session import JobTables, new_workspace
 from panelkit.sinks import catalog
 from panelkit.sinks.landing import LandingStore, path_exists
+from panelkit.sources.paged_feed import fetch_requests
 from panelkit.sources.tables import PanelInputs, table_path
 
 log = logging.getLogger(__name__)
@@ -270,10 +271,16 @@ def gap_after_each_refresh(spark: SparkSession, base_dir: str, as_of=DEFAULT_AS_
     return reduce(DataFrame.unionByName, gaps)
 
 
-def fetch_feed_pages(spark: SparkSession, base_dir: str, fetched_at=NEXT_REFRESH) -> DataFrame:
-    """Make the planned requests to the paged service and save every answer as a ``feed_pages`` row."""
-    inputs = PanelInputs(spark, base_dir)
-    answers = fetch.fetched_pages(inputs.table("planned_requests"), inputs.table("service_pages"))
+def plan_refresh_requests(spark: SparkSession, base_dir: str, max_entities: int = fetch.MAX_ENTITIES) -> DataFrame:
+    """Plan the next full refresh and save it as a table of planned requests, which the fetch jobs read."""
+    inputs, folder = PanelInputs(spark, base_dir), new_workspace(spark, "request_plan")
+    plan = fetch.planned_requests(inputs.entities, inputs.indicators, inputs.requests, max_entities)
+    plan.write.parquet(table_path(folder, "planned_requests"))
+    return PanelInputs(spark, folder).table("planned_requests")
+
+
+def save_pages(spark: SparkSession, answers: DataFrame, fetched_at) -> DataFrame:
+    """Save answers of the service as ``feed_pages`` rows."""
     folder = new_workspace(spark, "fetch")
     # The ids are unique in what is written, whichever attempt of a task wrote it.
     answers.select(
@@ -283,26 +290,89 @@ def fetch_feed_pages(spark: SparkSession, base_dir: str, fetched_at=NEXT_REFRESH
     return PanelInputs(spark, folder).pages
 
 
-def refresh_from_service(spark: SparkSession, base_dir: str, started_at=NEXT_REFRESH,
-                         as_of=DEFAULT_AS_OF, fail_on_error: bool = False,
-                         store: LandingStore | None = None) -> DataFrame:
-    """Fetch the planned requests and land them as one run after all saved runs; returns the landing table.
+def fetch_feed_pages(spark: SparkSession, base_dir: str, fetched_at=NEXT_REFRESH) -> DataFrame:
+    """Make the planned requests to the paged service and save every answer as a ``feed_pages`` row."""
+    inputs = PanelInputs(spark, base_dir)
+    return save_pages(spark, fetch.fetched_pages(inputs.table("planned_requests"), inputs.table("service_pages")), fetched_at)
+
+
+def land_fetched(store: LandingStore, inputs: PanelInputs, requests: DataFrame, pages: DataFrame, started_at, as_of,
+                 fail_on_error: bool) -> DataFrame:
+    """Land fetched ``pages`` of ``requests`` as one run that started at ``started_at``; returns the landing table.
 
-    ``store`` is the landing table that earlier refreshes left; without one, the saved runs are replayed
-    first.  The marts are rebuilt only when every indicator applied; otherwise the run is logged as failed,
-    or raises with ``fail_on_error``.
+    A store that does not exist yet first gets all saved runs.  The marts are rebuilt only when every indicator
+    applied; otherwise the run is logged as failed, or raises with ``fail_on_error``.
     """
-    inputs = PanelInputs(spark, base_dir)
-    store = store or fresh_store(spark, "service_refresh")
     if not store.exists():
         saved = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
         apply_batch(store, saved.batches(), inputs.runs, seed=inputs.landing)
     start: dt.datetime = parse_as_of(started_at)
     run_id = int(start.strftime("%Y%m%d%H%M"))
-    runs = spark.range(1).select(F.lit(run_id).cast("bigint").alias("run_id"), as_of_literal(start).alias("started_at"))
+    runs = store.spark.range(1).select(F.lit(run_id).cast("bigint").alias("run_id"), as_of_literal(start).alias("started_at"))
     # A request without entities succeeds without asking for anything.
-    requests = inputs.table("planned_requests").where(F.size("entity_codes") > 0).withColumn("run_id", F.lit(run_id).cast("bigint"))
-    plan = feed.FeedPlan(runs, requests, fetch_feed_pages(spark, base_dir, started_at))
-    summary = ingest(store, plan, run_id)
+    requests = requests.where(F.size("entity_codes") > 0).withColumn("run_id", F.lit(run_id).cast("bigint"))
+    summary = ingest(store, feed.FeedPlan(runs, requests, pages), run_id)
     finish_refresh(store, inputs, summary, run_id, True, as_of, fail_on_error)
     return store.read()
+
+
+def refresh_from_service(spark: SparkSession, base_dir: str, started_at=NEXT_REFRESH,
+                         as_of=DEFAULT_AS_OF, fail_on_error: bool = False,
+                         store: LandingStore | None = None) -> DataFrame:
+    """Fetch the planned requests from saved answers and land them as one run after all saved runs.
+
+    ``store`` is the landing table that earlier refreshes left; without one, the saved runs are replayed first.
+    """
+    inputs = PanelInputs(spark, base_dir)
+    pages = fetch_feed_pages(spark, base_dir, started_at)
+    return land_fetched(store or fresh_store(spark, "service_refresh"), inputs, inputs.table("planned_requests"), pages,
+                        started_at, as_of, fail_on_error)
+
+
+def refresh_live_service(spark: SparkSession, base_dir: str, service: dict[str, str], store: LandingStore,
+                         started_at: dt.datetime | None = None, at_once: int = 4, fail_on_error: bool = True) -> DataFrame:
+    """Plan a full refresh, fetch it from the live service and land it in ``store``.
+
+    ``service`` names the transport (see ``sources.paged_feed``), such as ``{"base_url": "https://feed.example.org/v2"}``;
+    at most ``at_once`` requests are under way together.  The fetched pages are saved before anything lands.
+    """
+    started_at = started_at or dt.datetime.now(dt.timezone.utc)
+    requests = plan_refresh_requests(spark, base_dir)
+    pages = save_pages(spark, fetch_requests(requests, service, at_once), started_at)
+    return land_fetched(store, PanelInputs(spark, base_dir), requests, pages, started_at, started_at, fail_on_error)
+
+
+def take_back(store: LandingStore, inputs: PanelInputs, run_id: int) -> None:
+    """Restore what the landing table would hold if run ``run_id`` had never been made.
+
+    The run's own rows are told by their stamps.  Each gives way to the last record that another run delivered, or
+    to the row stored before all runs, or goes.  Only the indicators of such rows are written.
+    """
+    lost = store.read_stored().where(F.col("run_id") == run_id).select(*schemas.KEY)
+    lost = JobTables(store.spark, "undo").write(lost, "lost")
+    if not lost.limit(1).count():
+        return
+    plan = feed.FeedPlan(inputs.runs, inputs.requests.where(F.col("run_id") != run_id), inputs.pages)
+    earlier = up.upsert(inputs.landing.join(lost, schemas.KEY, "left_semi"), plan.batches().join(lost, schemas.KEY, "left_semi"), inputs.runs)
+    kept = store.read_stored(lost).where(~F.col("run_id").eqNullSafe(run_id))
+    store.replace_partitions(kept.unionByName(earlier), unique_by_construction=True, touched=lost)
+
+
+def undo_refresh(spark: SparkSession, base_dir: str, run_id: int | None = None, as_of=DEFAULT_AS_OF,
+                 store: LandingStore | None = None) -> DataFrame:
+    """Take back one refresh, keeping all later ones, and rebuild the marts; returns the landing table.
+
+    By default the last run but one.  Without a ``store`` the job starts from a table that all saved runs were applied to.
+    """
+    inputs = PanelInputs(spark, base_dir)
+    if run_id is None:
+        # One row per run.
+        latest = [r["run_id"] for r in inputs.runs.select("run_id").distinct().orderBy(F.desc("run_id")).limit(2).collect()]
+        run_id = latest[-1] if latest else -1
+    store = store or fresh_store(spark, "undo")
+    if not store.exists():
+        saved = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
+        apply_batch(store, saved.batches(), inputs.runs, seed=inputs.landing)
+    take_back(store, inputs, run_id)
+    build_marts_on(spark, store, inputs, as_of=as_of, fail_on_error=False)
+    return store.read()

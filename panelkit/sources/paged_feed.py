@@ -1,6 +1,9 @@
-"""A Spark data source that fetches an indicator feed page by page.
+"""Fetching an indicator feed page by page, in parallel on the executors.
 
-Each input partition is one indicator and one chunk of entity codes, so
+``fetch_requests`` makes the requests of a table, which is what refreshes do.  The data source
+``panel_feed`` reads a few indicators and entities given as options.
+
+Each of its input partitions is one indicator and one chunk of entity codes, so
 fetching runs in parallel on the executors and the number of partitions caps
 the load put on the remote service.  A partition requests page 1, follows the
 page count each page advertises, stops after the first page with no records,
@@ -30,7 +33,11 @@ import os
 import urllib.error
 import urllib.parse
 import urllib.request
+from collections.abc import Iterator
 
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 SCHEMA = ("indicator_code string, entity_codes array<string>, request_key string, page int, "
@@ -57,7 +64,10 @@ class DirectoryTransport:
 
 
 class HttpTransport:
-    """The live service: ``<base_url>/country/<key>/indicator/<code>?format=json&...``."""
+    """The live service: ``<base_url>/country/<key>/indicator/<code>?format=json&...``.
+
+    A service that can't be reached answers 503, like one that is busy.
+    """
 
     def __init__(self, base_url: str, timeout: float = 30.0):
         self.base_url = base_url.rstrip("/")
@@ -72,6 +82,8 @@ class HttpTransport:
                 return resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", errors="replace")
+        except OSError:
+            return 503, None
 
 
 def make_transport(options: dict):
@@ -123,6 +135,37 @@ class PageWalk:
         self.page = self.page + 1 if self.count and self.page < self.count else None
 
 
+def answers(transport, indicator: str, entity_codes: list[str], per_page: int) -> Iterator[tuple[int, int, str | None]]:
+    """``page, http_status, body`` of every answer that one request receives."""
+    walk = PageWalk()
+    while walk.page:
+        asked = walk.page
+        answer = transport.get(indicator, request_key(entity_codes), asked, per_page)
+        walk.answered(*answer)
+        yield asked, *answer
+
+
+def fetch_requests(requests: DataFrame, options: dict[str, str], at_once: int) -> DataFrame:
+    """``request_id, indicator_code, page, http_status, body`` of every answer to ``requests``.
+
+    ``requests`` has a request_id, an indicator_code and entity_codes; one without entities asks for nothing.
+    ``options`` name the transport as for the data source.  At most ``at_once`` requests are under way together.
+    """
+    names = ["request_id", "indicator_code", "page", "http_status", "body"]
+    types = [pa.int64(), pa.string(), pa.int32(), pa.int32(), pa.string()]
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        transport, per_page = make_transport(options), int(options.get("per_page", "20000"))
+        for batch in batches:
+            for id_, indicator, codes in zip(*(c.to_pylist() for c in batch.columns)):
+                # One answer at a time: a page may be large.
+                for answer in answers(transport, indicator, codes, per_page):
+                    yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip((id_, indicator, *answer), types)], names=names)
+
+    asked = requests.where(F.size("entity_codes") > 0).select("request_id", "indicator_code", "entity_codes")
+    return asked.repartition(at_once).mapInArrow(ask, "request_id long, indicator_code string, page int, http_status int, body string")
+
+
 class FeedPartition(InputPartition):
     def __init__(self, indicator: str, entity_codes: list[str]):
         super().__init__((indicator, entity_codes))
@@ -147,12 +190,8 @@ class PagedFeedReader(DataSourceReader):
             return
         transport = make_transport(self.options)
         key = request_key(partition.entity_codes)
-        walk = PageWalk()
-        while walk.page:
-            asked = walk.page
-            answer = transport.get(partition.indicator, key, asked, self.per_page)
-            walk.answered(*answer)
-            yield (partition.indicator, partition.entity_codes, key, asked, *answer)
+        for answer in answers(transport, partition.indicator, partition.entity_codes, self.per_page):
+            yield (partition.indicator, partition.entity_codes, key, *answer)
 
 
 class PagedFeedSource(DataSource):

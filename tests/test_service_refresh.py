@@ -2,9 +2,19 @@
 
 from __future__ import annotations
 
-from panelkit.plans import ingest
+import os
+import tempfile
+
+import pytest
+from pyspark.sql import functions as F
+
+from panelkit import schemas
+from panelkit.operators import feed as feed_ops
+from panelkit.operators.upsert import upsert
+from panelkit.plans import feed, ingest
+from panelkit.sinks.landing import LandingStore
 from panelkit.sources.paged_feed import PageWalk, request_key
-from panelkit.sources.tables import read_table
+from panelkit.sources.tables import PanelInputs, read_table
 from tests.panel_builder import body, landing_row, page_row, record, request_row, run_row, ts, write_panel
 
 
@@ -69,3 +79,48 @@ def test_gap_history_skips_runs_that_fail(spark):
     rows = ingest.gap_after_each_refresh(spark, folder).collect()
     gap = {(r.run_id, r.indicator_code): r.gap_benchmark_minus_focus for r in rows}
     assert gap == {(runs[0], "I1"): 8, (runs[2], "I1"): 4, (runs[2], "I2"): None}
+
+
+def test_the_plan_asks_for_every_pair_once(spark, sf_small):
+    for size in (3, 50):
+        plan = ingest.plan_refresh_requests(spark, sf_small, max_entities=size)
+        asked = plan.select("entity_codes", "indicator_code", F.explode("entity_codes").alias("entity_code"))
+        scope = feed.request_scope(spark, sf_small).select("entity_code", "indicator_code")
+        pairs = asked.select("entity_code", "indicator_code")
+        assert pairs.exceptAll(scope).count() == 0 and scope.exceptAll(pairs).count() == 0
+        entities = scope.select("entity_code").distinct().count()
+        assert {r["count"] for r in plan.groupBy("indicator_code").count().collect()} == {-(-entities // size)}
+        newest = read_table(spark, sf_small, "feed_requests").agg(F.max("request_id")).first()[0]
+        ids = [r.request_id for r in plan.collect()]
+        assert len(set(ids)) == len(ids) and min(ids) > newest
+
+
+def test_live_refresh_lands_what_the_service_answers(spark):
+    """Saved answers stand in for the service."""
+    entities = [("K", "K", True, False, None, None), ("N", "N", False, True, None, None), ("X", "X", False, False, None, None)]
+    folder = write_panel(spark, landing=[landing_row("N", "I1", 2020, 1)], entities=entities, indicators=[("I1", "one", "digital", "u", True)])
+    codes = ingest.plan_refresh_requests(spark, folder).first().entity_codes
+    answers = tempfile.mkdtemp(prefix="service-")
+    os.makedirs(os.path.join(answers, "I1", request_key(codes)))
+    for page, rows in enumerate(([record("K", "2020", 4)], [record("N", "2020", 6)]), start=1):
+        with open(os.path.join(answers, "I1", request_key(codes), f"{page}.json"), "w", encoding="utf-8") as f:
+            f.write(body(rows, pages=2))
+    store = LandingStore(spark, os.path.join(tempfile.mkdtemp(prefix="live-"), "landing"))
+    landed = ingest.refresh_live_service(spark, folder, {"transport": f"dir:{answers}"}, store, started_at=ts(500))
+    assert {(r.entity_code, int(r.value), r.loaded_at.replace(tzinfo=None)) for r in landed.collect()} == {
+        (e, v, ts(500).replace(tzinfo=None)) for e, v in (("K", 4), ("N", 6))}
+    assert spark.table("marts.cohort_gap").first().gap_benchmark_minus_focus == 2
+    # A service that does not answer changes nothing.
+    with pytest.raises(ingest.RefreshFailed):
+        ingest.refresh_live_service(spark, folder, {"transport": "dir:/nowhere"}, store, started_at=ts(600))
+    assert store.read().exceptAll(landed).count() == 0
+
+
+def test_undoing_a_refresh_equals_never_making_it(spark, sf_small):
+    inputs = PanelInputs(spark, sf_small)
+    runs = sorted(r.run_id for r in inputs.runs.select("run_id").collect())
+    without = feed_ops.FeedPlan(inputs.runs, inputs.requests.where(F.col("run_id") != runs[-2]), inputs.pages)
+    want = upsert(inputs.landing, without.batches(), inputs.runs).select(*schemas.LANDING_COLUMNS)
+    got = ingest.undo_refresh(spark, sf_small)
+    assert got.count() == want.count() and got.exceptAll(want).count() == 0
+    assert got.exceptAll(ingest.replay_feed_history(spark, sf_small)).count() > 0
