@@ -332,7 +332,7 @@ def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                                                             F.first("n_bytes").alias("size"), F.count(F.lit(1)).alias("copies"))
     groups = tables.write(groups, "texts")
     parts = int((groups.agg(F.sum("size")).first()[0] or 0) // (BYTES_PER_ANCHOR * ANCHORS_PER_PART)) + 1
-    parts = max(parts, docs.sparkSession.sparkContext.defaultParallelism)
+    parts = max(parts, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     firsts = groups.where(F.col("size") >= MATCH).select(F.col("first_id").alias("id"), F.col("first_tag").alias("tag")).distinct()
 
     repeated = tables.write(repeated_anchors(rows.where((F.length("text") > 0) & F.col("id").isNotNull()).join(firsts, ["id", "tag"], "left_semi")
