@@ -24,8 +24,10 @@ import zstandard
 from panelkit.llm.near_dedup import WordHashes, word_hashes
 from panelkit.session import JobTables
 
-# Words and pairs are known by numbers of this many bits, which 100 billion pairs share with fewer than one in a million others.
+# Words are known by numbers of this many bits.  Those of pairs end in four zeros: of 100 billion pairs, about one in 100,000
+# then shares its number with another.
 KEY_BITS = 56
+PAIR_BITS = np.uint64((1 << KEY_BITS) - 16)
 CUT = np.uint64(64 - KEY_BITS)
 # White space never occurs in words, so its number stands for the end of a text; the largest number stands for the start.
 END = np.uint64(xxh3_64_intdigest(b"\n"))
@@ -39,7 +41,7 @@ WORDS, PAIRS = 1, 2
 def mix(history: np.ndarray, word: np.ndarray) -> np.ndarray:
     h = (history * np.uint64(0x9E3779B97F4A7C15)) ^ word
     h *= np.uint64(0xC2B2AE3D27D4EB4F)
-    return (h ^ (h >> np.uint64(31))) >> CUT
+    return ((h ^ (h >> np.uint64(31))) >> CUT) & PAIR_BITS
 
 
 def width(type_: type) -> int:
@@ -285,22 +287,33 @@ def judged(blocks: DataFrame, answers: DataFrame, model: Frequencies, parts: int
 
 
 def history_weights(rows: DataFrame) -> DataFrame:
-    """``block, doc, weight``: the sum of the log10 weights that documents need, in parts to be added up."""
+    """``block, doc, weight``: the sum of the log10 weights that each document needs."""
+    schema = pa.schema({"block": pa.int64(), "docs": pa.binary(), "sums": pa.binary()})
+
+    def add_up(docs: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found, at = np.unique(docs, return_inverse=True)
+        return found, np.bincount(at.ravel(), weights, minlength=len(found))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in grouped(batches, 1):
             histories, place = np.unique(np.concatenate([unpacked_keys(r[2]) for r in group]), return_inverse=True)
-            add_up = lambda k: np.bincount(place.ravel(), np.concatenate([unpacked(r[k], np.float64) for r in group]), minlength=len(histories))
-            weights = np.log10(add_up(3) / (1 - add_up(4)))
+            total = lambda k: np.bincount(place.ravel(), np.concatenate([unpacked(r[k], np.float64) for r in group]), minlength=len(histories))
+            weights, out = np.log10(total(3) / (1 - total(4))), []
             for _, block, _, _, _, asked, docs in group:
-                found, at = np.unique(unpacked(docs, np.int32), return_inverse=True)
-                if len(found):
-                    sums = np.bincount(at.ravel(), weights[np.searchsorted(histories, unpacked_keys(asked))])
-                    yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), block)), pa.array(found), pa.array(sums)],
-                                                     names=["block", "doc", "weight"])
+                docs, sums = add_up(unpacked(docs, np.int32), weights[np.searchsorted(histories, unpacked_keys(asked))])
+                if len(docs):
+                    out.append((block, packed(docs, np.int32), packed(sums, np.float64)))
+            if out:
+                yield record(schema, out)
+
+    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for group in grouped(batches, 1):
+            docs, sums = add_up(*(np.concatenate([unpacked(r[k], t) for r in group]) for k, t in ((1, np.int32), (2, np.float64))))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(docs), group[0][0])), pa.array(docs), pa.array(sums)], names=["block", "doc", "weight"])
 
     dealt_out = rows.select("part", "block", "histories", "left", "taken", "asked", "docs").repartition("part").sortWithinPartitions("part", "block")
-    return dealt_out.mapInArrow(weigh, "block long, doc int, weight double")
+    by_block = dealt_out.mapInArrow(weigh, "block long, docs binary, sums binary").repartition("block").sortWithinPartitions("block")
+    return by_block.mapInArrow(collect, "block long, doc int, weight double")
 
 
 def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -327,7 +340,7 @@ def score_texts(docs: DataFrame, trains: Column, id_col: str = "doc_id", text_co
     model = Frequencies(found)
     rows = tables.write(judged(blocks, answers, model, parts), "judged")
     tables.drop("blocks", "counts")
-    weights = history_weights(rows.where("part IS NOT NULL")).groupBy("block", "doc").agg(F.sum("weight").alias("weight"))
+    weights = history_weights(rows.where("part IS NOT NULL"))
     listed = rows.where("part IS NULL").select("block", F.posexplode(
         F.arrays_zip("ids", "trains", "n_tokens", "n_known", "base", "score")).alias("doc", "d"))
     return listed.join(weights, ["block", "doc"], "left").select(
