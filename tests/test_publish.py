@@ -9,6 +9,9 @@ import pytest
 
 from panelkit import schemas
 from panelkit.plans import marts, publish
+from panelkit.sinks import catalog
+from panelkit.sinks.landing import LandingStore
+from tests.panel_builder import landing_row
 
 
 def test_build_publishes_every_layer(spark, sf_small):
@@ -49,3 +52,29 @@ def test_seed_csv_is_typed_and_strict(spark):
         fh.write("E3,Broken,maybe,false,X,Y\n")
     with pytest.raises(Exception):
         publish.read_seed(spark, bad, schemas.ENTITY_METADATA).collect()
+
+
+def test_rebuilds_keep_two_copies_and_readers_of_the_last_build(spark):
+    catalog.publish_layers(spark)
+    last = None
+    for n in range(1, 8):
+        table = catalog.materialize_table(spark.range(n), "marts.rebuilt")
+        assert table.count() == n and (last is None or last.count() == n - 1)
+        last = table
+    folder = catalog.table_location(spark, "marts.rebuilt").removeprefix("file:")
+    assert len([f for f in os.listdir(folder) if not f.startswith(".")]) == 2
+
+
+def test_landing_versions_are_written_once_and_removed_when_superseded(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="versions-"), "landing")
+    rows = lambda indicator, value: spark.createDataFrame([landing_row("A", indicator, 2020, value)], schemas.LANDING)
+    store = LandingStore(spark, path).init(rows("I'1", 0).unionByName(rows("I2", 0)))
+    catalog.publish_layers(spark)
+    store.register("raw.versions")
+    for value in range(1, 6):
+        before = store.read()
+        store.replace_partitions(rows("I'1", value))
+        assert {(r.indicator_code, int(r.value)) for r in before.collect()} == {("I'1", value - 1), ("I2", 0)}
+        assert {(r.indicator_code, int(r.value)) for r in spark.table("raw.versions").collect()} == {("I'1", value), ("I2", 0)}
+    held = [d for d, _, files in os.walk(os.path.join(path, "rows")) if "indicator_code=" in d and files]
+    assert len(held) == 3
