@@ -30,25 +30,17 @@ def records(spark, folder):
             for r in feed.feed_records(spark, folder).orderBy("request_id", "page", "pos").collect()]
 
 
-def test_full_record_is_normalised(spark):
-    rec = record("CMR", "2022", 45.9, indicator={"id": "IT.NET.USER.ZS"}, decimal_=1)
-    folder = build(spark, [page_row(10, 1, "FALLBACK", 1, body([rec]))],
-                   [request_row(1, RUN, "FALLBACK", ["CMR"])])
-    assert records(spark, folder) == [("CMR", "IT.NET.USER.ZS", 2022, 45.9, None, None, 1)]
-
-
-def test_empty_indicator_object_uses_requested_code(spark):
-    rec = record("GAB", "2021", 31.5, indicator={}, decimal_=0)
-    rec.pop("unit")
-    rec.pop("obs_status")
-    folder = build(spark, [page_row(10, 1, "IT.CEL.SETS.P2", 1, body([rec]))],
-                   [request_row(1, RUN, "IT.CEL.SETS.P2", ["GAB"])])
-    assert records(spark, folder) == [("GAB", "IT.CEL.SETS.P2", 2021, 31.5, None, None, 0)]
-
-
-def test_null_value_record_is_dropped(spark):
-    folder = build(spark, [page_row(10, 1, "I1", 1, body([record("TCD", "2020", None)]))])
-    assert records(spark, folder) == []
+def test_one_page_of_mixed_records(spark):
+    """Text fields stay as given, empty or absent ones become NULL, and a withdrawn value ends nothing."""
+    bare = {"countryiso3code": "QB7", "date": "1998", "value": -0.125}
+    page = [record("QA1", "2004", 12, indicator="WATER.A", unit="km", status="E", decimal_=3),
+            record("QA1", "2003", None, indicator="WATER.A"), bare,
+            record("QA1", "+2002", 1e-3, indicator="WATER.B", unit="", status="", decimal_=None)]
+    folder = build(spark, [page_row(10, 1, "WATER.C", 1, body(page))], [request_row(1, RUN, "WATER.C", ["QA1", "QB7"])])
+    assert records(spark, folder) == [
+        ("QA1", "WATER.A", 2004, 12.0, "km", "E", 3),
+        ("QB7", "WATER.C", 1998, -0.125, None, None, None),
+        ("QA1", "WATER.B", 2002, 0.001, None, None, None)]
     assert walk(spark, folder) == {1: (True, 1, None)}
 
 
