@@ -97,7 +97,11 @@ def record(columns: dict) -> pa.RecordBatch:
 
 
 def repeated_anchors(texts: DataFrame, parts: int) -> DataFrame:
-    """``id, tag, part, hashes``: each document's anchor hashes that another document has too."""
+    """``id, tag, anchor``: one row for each anchor of a document whose hash another document has too.
+
+    ``anchor`` holds the part in its upper and the hash in its lower 32 bits.  Rows grow with the repeated text alone,
+    whatever the number of parts.
+    """
 
     def send(batches):
         for rows in texts_held(batches):
@@ -123,13 +127,11 @@ def repeated_anchors(texts: DataFrame, parts: int) -> DataFrame:
             several = np.minimum.reduceat(owner, starts) != np.maximum.reduceat(owner, starts)
             keep = np.zeros(len(h), bool)
             keep[order] = np.repeat(several, np.diff(np.concatenate((starts, [len(h)]))))
-            docs, first = np.unique(doc[keep], return_index=True)
-            found = [x.tobytes() for x in np.split(hashes[keep], first[1:])] if len(docs) else []
-            yield record({"id": pa.array(ids[docs]), "tag": pa.array(tags[docs].astype(np.int64)),
-                          "part": pa.array(np.full(len(docs), blobs[0][0], np.int32)), "hashes": pa.array(found, pa.binary())})
+            anchor = hashes[keep].astype(np.int64) | np.int64(blobs[0][0] << 32)
+            yield record({"id": ids[doc[keep]], "tag": tags[doc[keep]].astype(np.int64), "anchor": anchor})
 
     blobs = texts.select("id", "tag", "text").mapInArrow(send, "part int, ids binary, tags binary, counts binary, hashes binary")
-    return blobs.repartition("part").sortWithinPartitions("part").mapInArrow(answer, "id long, tag long, part int, hashes binary")
+    return blobs.repartition("part").sortWithinPartitions("part").mapInArrow(answer, "id long, tag long, anchor long")
 
 
 def keyed(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[list[tuple]]:
@@ -256,7 +258,7 @@ def suffix_runs(texts: DataFrame, parts: int) -> DataFrame:
             for id_, tag, repeated, data in rows:
                 at, hashes, first, last = anchors(data)
                 part, low = part_of(hashes, parts), hashes.astype(np.uint32).astype(np.uint64)
-                known = np.concatenate([np.frombuffer(r["hashes"], np.uint32).astype(np.uint64) | np.uint64(r["part"] << 32) for r in repeated])
+                known = np.array(repeated, np.uint64)
                 for i in np.flatnonzero(np.isin(low | (part.astype(np.uint64) << np.uint64(32)), known)).tolist():
                     p = int(at[i])
                     entries.setdefault(int(part[i]), []).append(
@@ -337,7 +339,7 @@ def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     repeated = tables.write(repeated_anchors(rows.where((F.length("text") > 0) & F.col("id").isNotNull()).join(firsts, ["id", "tag"], "left_semi")
                                              .dropDuplicates(["id", "tag"]), parts), "repeated")
-    wanted = repeated.groupBy("id", "tag").agg(F.collect_list(F.struct("part", "hashes")).alias("repeated"))
+    wanted = repeated.groupBy("id", "tag").agg(F.collect_list("anchor").alias("repeated"))
     runs = suffix_runs(rows.join(wanted, ["id", "tag"]).dropDuplicates(["id", "tag"]), parts)
     covered = tables.write(covered_strings(runs), "covered")
     spans = covered.groupBy("id", "tag").agg(F.collect_list(F.struct("at", "covered")).alias("strings"))
