@@ -186,6 +186,14 @@ def indicator_revision_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     return revisions.indicator_revision_rate(value_states(PanelInputs(spark, base_dir)))
 
 
+def explain_gap_moves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How much of each gap's move with a complete refresh came from revised values, and how much from new ones."""
+    inputs, models = PanelInputs(spark, base_dir), PanelModels.from_dir(spark, base_dir)
+    plan = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
+    states = revisions.value_states(inputs.landing, plan.batches(), inputs.runs)
+    return revisions.gap_moves(states, revisions.complete_runs(inputs.runs, plan.applied()), models.dim_entities, models.dim_indicators)
+
+
 class RefreshFailed(RuntimeError):
     """Raised after the landing write when a requested indicator was not applied."""
 
