@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelkit.operators import analytics
+from panelkit.operators import analytics, estimates
 from panelkit.plans.models import PanelModels
 from panelkit.session import JobTables
 
@@ -101,3 +101,11 @@ def years_behind_benchmark(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _m(spark, base_dir)
     gap = JobTables(spark, "years_behind").write(m.gap, "gap")
     return analytics.years_behind_benchmark(m.staged, m.dim_entities, m.indicators, gap)
+
+
+def estimate_unpublished_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """An estimate for every series that has no value yet in its indicator's newest year."""
+    staged, tables = _m(spark, base_dir).staged, JobTables(spark, "estimates")
+    newest = tables.write(analytics.newest_years(staged), "newest")
+    tried = tables.write(estimates.forecasts(estimates.origins(staged, newest)), "forecasts")
+    return estimates.unpublished_values(tried, tables.write(estimates.best_ways(tried), "best"))
