@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from panelkit.session import JobTables
 
 SIMILARITY = 0.75
-LEAST_WORDS = 5
 # Word frequencies are counted in a table of this size, which is small enough to be part of the plan.
 SLOTS = 1 << 14
 CODE_BITS = 57
@@ -81,13 +80,12 @@ def possible(a: str, b: str, similarity: float) -> Column:
             & (F.bit_count(c(a, "bits").bitwiseXOR(c(b, "bits"))) <= c(a, "n") + c(b, "n") - needed * 2))
 
 
-def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, least_words: int = LEAST_WORDS,
-                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find the lines of every document that match an earlier line, in order of id and line number.
 
     Returns ``id, n_lines, n_removed, removed_lines`` (numbers from 0), one row per distinct id.  Lines are judged
-    on the input, so a line goes even if the earlier one goes too.  Lines of fewer than ``least_words``
-    distinct words match only lines of the same words, and empty lines stay.  NULL and empty texts have one empty line.  Rows that repeat an id count as
+    on the input, so a line goes even if the earlier one goes too.  Lines of any length are compared, and
+    empty lines stay.  NULL and empty texts have one empty line.  Rows that repeat an id count as
     one document, and lines at the same place in them do not remove each other; rows without an id are
     one document before all others.  Other columns are ignored.
     """
@@ -96,7 +94,7 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, least_words:
     classes = frequency_classes(words)
     prefix = F.slice("codes", 1, F.greatest(F.col("n") - F.ceil(F.col("n") * similarity - 1e-9) + 1, F.lit(1)).cast("int"))
     # Different sets of n and n + 1 words reach the threshold only if n / (n + 1) does.
-    compared = F.col("n") + 1 >= F.lit(max(1 / (1 - similarity) - 1e-6, least_words + 1))
+    compared = F.col("n") + 1 >= F.lit(1 / (1 - similarity) - 1e-6)
     lines = coded(words, classes).select("id", "line", "n", "k1", "k2", F.when(compared, parity("codes")).alias("bits"),
                                          F.when(compared, prefix).alias("prefix"))
     lines = tables.write(lines, "lines")
@@ -115,7 +113,9 @@ def repeated_lines(docs: DataFrame, similarity: float = SIMILARITY, least_words:
         both = pairs.select(F.col("a.k1").alias("k1"), F.col("b.k1").alias("o1")).join(full, "k1").join(other, "o1")
         shared = F.size(F.array_intersect("codes", "others"))
         alike = shared >= (F.size("codes") + F.size("others") - shared) * (similarity - 1e-9)
-        return tables.write(both.where(alike).select("k1", "k2").distinct(), name)
+        matched = tables.write(both.where(alike).select("k1", "k2").distinct(), name)
+        tables.drop(f"{name}_pairs", f"{name}_sets")
+        return matched
 
     # One earlier match is enough for a line to go.  In long lists, where many variants of one line may meet, all sets
     # are compared with the first one before those that are left are compared with the others.

@@ -136,6 +136,17 @@ def test_near_duplicates_in_a_large_group_of_variants(spark):
     assert {r["doc_id"]: r["component_id"] for r in found} == dict(enumerate(root))
 
 
+def test_short_lines_match_by_similarity_too(spark):
+    """Every line of one to eight words against brute force; 3 of 4 and 4 of 5 words are enough."""
+    words = "one two three four five six seven eight".split()
+    lines = [words[:n] for n in (4, 5, 3, 2, 1, 8, 6, 7)] + [words[1:n] for n in range(3, 9)] + [[], words[:3] + ["other"]]
+    alike = lambda a, b: a and b and 4 * len(set(a) & set(b)) >= 3 * len(set(a) | set(b))
+    want = [i for i, line in enumerate(lines) if any(alike(line, earlier) for earlier in lines[:i])]
+    rows = [(1, "\n".join(map(" ".join, lines)))]
+    found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).first()
+    assert found["removed_lines"] == want and {1, 2} <= set(want)
+
+
 def test_repeated_lines(spark):
     line = "one two three four five six seven eight nine ten eleven twelve"
     rows = [(2, "short line\n" + line), (1, line + " more\nother words that stay right here now"), (3, "short line\n" + line.upper()), (4, None)]
