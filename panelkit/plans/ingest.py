@@ -19,7 +19,7 @@ from pyspark import StorageLevel
 
 from panelkit import schemas
 from panelkit.functions.clock import DEFAULT_AS_OF, as_of_literal, parse_as_of
-from panelkit.operators import feed, fetch, revisions, upsert as up
+from panelkit.operators import feed, fetch, reports as facility, revisions, upsert as up
 from panelkit.plans.models import PanelModels
 from panelkit.plans.publish import Layers, build_marts_on, register_landing
 from panelkit.session import JobTables, new_workspace
@@ -350,6 +350,21 @@ def refresh_live_service(spark: SparkSession, base_dir: str, service: dict[str,
     return land_fetched(store, PanelInputs(spark, base_dir), requests, pages, started_at, started_at, fail_on_error)
 
 
+def land_reports(store: LandingStore, reports: DataFrame, landed_at=NEXT_REFRESH) -> DataFrame:
+    """Land monthly facility reports (see ``operators.reports``) as yearly values beside the feed's; returns the landing table.
+
+    Yearly values replace stored rows with their key, so landing the same reports again changes nothing.  Incomplete
+    reports and those without a finite value are kept in the table ``rejected_reports`` of the raw layer.
+    """
+    spark, layer = store.spark, Layers().raw
+    catalog.publish_layers(spark, [layer])
+    catalog.materialize_table(reports.where(~facility.usable()), f"{layer}.rejected_reports")
+    totals = JobTables(spark, "reports").write(facility.yearly_totals(reports, as_of_literal(landed_at)), "totals")
+    others = store.read_stored(totals).join(totals, schemas.KEY, "left_anti")
+    store.replace_partitions(others.unionByName(totals, allowMissingColumns=True))
+    return store.read()
+
+
 def take_back(store: LandingStore, inputs: PanelInputs, run_id: int) -> None:
     """Restore what the landing table would hold if run ``run_id`` had never been made.
 
