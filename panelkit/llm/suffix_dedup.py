@@ -4,12 +4,14 @@ Sorting every suffix of a corpus would move it many times over.  Two reductions
 exact.  Each string of MATCH bytes has one anchor, the smallest hash among its GRAM-byte pieces, so equal strings have
 equal anchors and only suffixes that start at anchors are sorted.  And anchors whose hash occurs in one document only are
 dropped first.  Tasks sort the remaining suffixes into runs and exchange them front-coded; the receiving tasks merge
-runs with a loser tree that compares common-prefix lengths and never reads a known prefix again.
+runs with a loser tree that compares common-prefix lengths and never reads a known prefix again.  Those lengths then tell
+which strings are equal.
 """
 
 from __future__ import annotations
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -217,57 +219,77 @@ def merged(runs: list[Iterator[tuple[int, bytes]]]) -> Iterator[tuple[int, int,
             node //= 2
 
 
-def powers(base: int) -> np.uint64:
-    return np.uint64(pow(base, MATCH, 1 << 64))
+def neighbours_shared(before: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Order of the rows by their bytes read backwards, and how many of those each shares with the row ahead of it."""
+    backwards = np.zeros((len(before), 32), np.uint8)
+    backwards[:, :REACH] = before[:, ::-1]
+    order = np.lexsort(backwards.view(">u8").astype(np.uint64).T[::-1])
+    backwards = backwards[order]
+    differs = np.ones((len(before), 33), bool)
+    differs[1:, :32] = backwards[1:] != backwards[:-1]
+    shared = differs.argmax(axis=1)
+    shared[:1] = 0
+    return order, shared
 
 
-def resolve(around: np.ndarray, ids: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+def resolve(shared: np.ndarray, before: np.ndarray, ids: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """Bit k of a row is set if the string that starts k bytes before its anchor is in a document with a smaller id.
 
-    ``around`` holds REACH bytes before each anchor and MATCH after it; ``low`` to ``high`` are the offsets that count.
+    Rows are suffixes in sorted order: ``shared`` is the prefix length that the merge found between each and the one ahead of
+    it, ``before`` the REACH bytes before the anchor, ``low`` to ``high`` the offsets that count.  Two such strings are equal if
+    no suffix between theirs shares less than MATCH - k bytes with its neighbour and the k bytes before the anchors are equal.
     """
-    covered, hashes = np.zeros(len(ids), np.uint32), []
-    bases = (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93)
-    for base in bases:
-        h = np.zeros(len(ids), np.uint64)
-        for k in range(REACH + MATCH - 1, REACH - 1, -1):
-            h = h * np.uint64(base) + around[:, k]
-        hashes.append(h)
+    covered = np.zeros(len(ids), np.uint32)
+    order, back_shared = neighbours_shared(before)
+    behind = np.empty(len(ids), np.int64)
+    by_id = np.argsort(ids, kind="stable")
     for back in range(REACH + 1):
-        if back:
-            for i, base in enumerate(bases):
-                hashes[i] = hashes[i] * np.uint64(base) + around[:, REACH - back] - around[:, REACH + MATCH - back] * powers(base)
-        rows = np.flatnonzero((low <= back) & (back <= high))
+        rows = by_id[(low[by_id] <= back) & (back <= high[by_id])]
         if len(rows) < 2:
             continue
-        a, b, owner = hashes[0][rows], hashes[1][rows], ids[rows]
-        order = np.lexsort((owner, b, a))
-        a, b, owner = a[order], b[order], owner[order]
-        starts = np.flatnonzero(np.concatenate(([True], (a[1:] != a[:-1]) | (b[1:] != b[:-1]))))
-        least = np.repeat(owner[starts], np.diff(np.concatenate((starts, [len(rows)]))))
-        covered[rows[order[owner > least]]] |= np.uint32(1 << back)
+        behind[order] = np.cumsum(back_shared < back)
+        same = (np.cumsum(shared < MATCH - back) * (len(ids) + 1) + behind)[rows]
+        grouped = np.argsort(same, kind="stable")
+        rows, same = rows[grouped], same[grouped]
+        starts = np.flatnonzero(np.concatenate(([True], same[1:] != same[:-1])))
+        least = np.repeat(ids[rows[starts]], np.diff(np.concatenate((starts, [len(rows)]))))
+        covered[rows[ids[rows] > least]] |= np.uint32(1 << back)
     return covered
 
 
 def suffix_runs(texts: DataFrame, parts: int) -> DataFrame:
-    """Sorted, front-coded runs of the suffixes at repeated anchors, of ``texts(id, tag, repeated, text)``."""
+    """Sorted, front-coded runs of the suffixes at repeated anchors, of ``texts(id, tag, repeated, text)``.
+
+    Of suffixes in one run with the same bytes around them, only that with the smallest id is sent to the merge, since all
+    strings of the others are repeats.  A passage in very many documents thus sends a few rows per run.  Those repeats are
+    ``known`` and travel in rows of their own, under part numbers from ``parts`` on.
+    """
 
     def sort(batches):
         for rows in texts_held(batches):
             entries: dict[int, list] = {}
+            least: dict[tuple, int] = {}
             for id_, tag, repeated, data in rows:
                 at, hashes, first, last = anchors(data)
-                part, low = part_of(hashes, parts), hashes.astype(np.uint32).astype(np.uint64)
-                known = np.array(repeated, np.uint64)
-                for i in np.flatnonzero(np.isin(low | (part.astype(np.uint64) << np.uint64(32)), known)).tolist():
-                    p = int(at[i])
-                    entries.setdefault(int(part[i]), []).append(
-                        (data[p:p + MATCH], id_, tag, p, p - int(last[i]), p - int(first[i]), data[max(p - REACH, 0):p].rjust(REACH, b"\0")))
+                part, lower = part_of(hashes, parts), hashes.astype(np.uint32).astype(np.uint64)
+                wanted = np.isin(lower | (part.astype(np.uint64) << np.uint64(32)), np.array(repeated, np.uint64))
+                for k, p, low, high in zip(*(v[wanted].tolist() for v in (part, at, at - last, at - first))):
+                    # The bytes that its strings consist of: up to high before the anchor, up to MATCH - low from there on.
+                    around = (data[p:p + MATCH - low], data[p - high:p], low)
+                    if least.setdefault(around, id_) > id_:
+                        least[around] = id_
+                    entries.setdefault(k, []).append((around, id_, tag, p, high))
             out = {k: [] for k in ("part", "shared", "lengths", "rests", "owners", "before")}
+            known = []
             for part, found in entries.items():
-                found.sort()
-                owners = np.array([e[1:6] for e in found], np.int64).tobytes()
-                for name, value in zip(out, (part, *front_coded([e[0] for e in found]), owners, b"".join(e[6] for e in found))):
+                known += [(id_, tag, p, (2 << high) - (1 << around[2])) for around, id_, tag, p, high in found if id_ > least[around]]
+                found = sorted(e for e in found if e[1] == least[e[0]])
+                owners = np.array([(id_, tag, p, around[2], high) for around, id_, tag, p, high in found], np.int64).tobytes()
+                for name, value in zip(out, (part, *front_coded([e[0][0] for e in found]), owners,
+                                             b"".join(e[0][1].rjust(REACH, b"\0") for e in found))):
+                    out[name].append(value)
+            if known:
+                for name, value in zip(out, (parts + rows[0][0] % parts, b"", b"", b"", np.array(known, np.int64).tobytes(), b"")):
                     out[name].append(value)
             yield record({k: pa.array(v, pa.int32() if k == "part" else pa.binary()) for k, v in out.items()})
 
@@ -275,33 +297,38 @@ def suffix_runs(texts: DataFrame, parts: int) -> DataFrame:
     return texts.select("id", "tag", "repeated", "text").mapInArrow(sort, schema)
 
 
-def covered_strings(runs: DataFrame) -> DataFrame:
+def covered_strings(runs: DataFrame, parts: int) -> DataFrame:
     """``id, tag, at, covered``: for each anchor, which strings around it an earlier document holds (see ``resolve``)."""
 
+    def decided(o: np.ndarray, covered: np.ndarray) -> pa.RecordBatch:
+        return record({"id": o[:, 0], "tag": o[:, 1], "at": o[:, 2], "covered": covered.astype(np.int64)})
+
     def merge(batches):
         for blobs in keyed(batches, 1):
-            owners = [np.frombuffer(b[4], np.int64).reshape(-1, 5) for b in blobs]
-            used = [0] * len(blobs)
-            after, owner, before, size = [], [], [], 0
+            if blobs[0][0] >= parts:
+                for blob in blobs:
+                    known = np.frombuffer(blob[4], np.int64).reshape(-1, 4)
+                    yield decided(known, known[:, 3])
+                continue
+            owners = np.frombuffer(b"".join(b[4] for b in blobs), np.int64).reshape(-1, 5)
+            before = np.frombuffer(b"".join(b[5] for b in blobs), np.uint8).reshape(-1, REACH)
+            following = np.cumsum([0] + [len(b[1]) for b in blobs]).tolist()
+            lengths, places = bytearray(), array("q")
 
             def settle():
-                around = np.frombuffer(b"".join(b + a.ljust(MATCH, b"\0") for b, a in zip(before, after)), np.uint8)
-                o = np.array(owner)
-                bits = resolve(around.reshape(-1, REACH + MATCH).astype(np.uint64), o[:, 0], o[:, 3], o[:, 4])
-                o, bits = o[bits > 0], bits[bits > 0]
-                return record({"id": o[:, 0], "tag": o[:, 1], "at": o[:, 2], "covered": bits.astype(np.int64)})
+                o = owners[places]
+                bits = resolve(np.frombuffer(bytes(lengths), np.uint8), before[places], o[:, 0], o[:, 3], o[:, 4])
+                return decided(o[bits > 0], bits[bits > 0])
 
-            for run, shared, string in merged([decoded(*b[1:4]) for b in blobs]):
+            for run, shared, _ in merged([decoded(*b[1:4]) for b in blobs]):
                 # Suffixes with different anchors have no string in common, so a batch may end between them.
-                if shared < GRAM and len(after) >= RESOLVED_ROWS:
+                if shared < GRAM and len(places) >= RESOLVED_ROWS:
                     yield settle()
-                    after, owner, before = [], [], []
-                i = used[run]
-                used[run] += 1
-                after.append(string)
-                owner.append(owners[run][i])
-                before.append(blobs[run][5][i * REACH:(i + 1) * REACH])
-            if after:
+                    lengths, places = bytearray(), array("q")
+                lengths.append(shared)
+                places.append(following[run])
+                following[run] += 1
+            if places:
                 yield settle()
 
     return runs.repartition("part").sortWithinPartitions("part").mapInArrow(merge, "id long, tag long, at long, covered long")
@@ -341,7 +368,7 @@ def repeated_strings(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
                                              .dropDuplicates(["id", "tag"]), parts), "repeated")
     wanted = repeated.groupBy("id", "tag").agg(F.collect_list("anchor").alias("repeated"))
     runs = suffix_runs(rows.join(wanted, ["id", "tag"]).dropDuplicates(["id", "tag"]), parts)
-    covered = tables.write(covered_strings(runs), "covered")
+    covered = tables.write(covered_strings(runs, parts), "covered")
     spans = covered.groupBy("id", "tag").agg(F.collect_list(F.struct("at", "covered")).alias("strings"))
     names = ["id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"][:5 + with_text]
 

@@ -158,7 +158,20 @@ def test_repeated_lines(spark):
 
 
 def test_repeated_strings(docs):
-    rows = [(i, (t or "").encode()) for i, t in documents()]
+    check_repeated_strings(docs, documents())
+
+
+def test_a_passage_in_a_third_of_all_documents(spark):
+    rng = random.Random(8)
+    text = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage = text(400)
+    rows = [(i, text(rng.randint(0, 90)) + passage[rng.choice((0, 0, 7)):] * (i % 3 == 0) + text(60)) for i in range(240)]
+    check_repeated_strings(spark.createDataFrame(rows, "doc_id long, text string"), rows)
+
+
+def check_repeated_strings(docs, rows):
+    """Compare with a plain search for every 50-byte string."""
+    rows = [(i, (t or "").encode()) for i, t in rows]
     first = {}
     for i, b in rows:
         for k in range(len(b) - 49) if i is not None else ():
