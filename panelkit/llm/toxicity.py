@@ -31,6 +31,7 @@ SIGN_COST, DROPPED_SIGN_COST, DROPPED_DIGIT_COST, DROPPED_REPEAT_COST = 1.0, 0.5
 # Single characters in a row, with punctuation around them.
 SPACED = re.compile(r"(?<!\S)[^\w\s]*\S(?:\s+\S)+[^\w\s]*(?!\S)")
 REPEATED = re.compile(r"(.)\1")
+INNER_STARS = re.compile(r"\*[*\s]*")
 PUNCTUATION = "\"'.,:;?#%&)[]{}<>-_/~^`“”«»…"  # stands for no letter
 SIGNS = "".join(STANDS_FOR)
 TELLING = re.compile("[^\\W_]|[" + re.escape(SIGNS.replace("*", "")) + "]")
@@ -114,13 +115,71 @@ class Endings(list):
         super().__init__([(-model[..., 0], None)])
         self.model = model
 
-    def after(self, n: int) -> tuple[np.ndarray, np.ndarray | None]:
-        while len(self) <= n:
+    def reach(self, n: int) -> int:
+        """Prepare for ``n`` asterisks; returns how many of them can matter.
+
+        Once dropping one more is best after all letters, it is so for any further ones, as they only add a constant.
+        """
+        while len(self) <= n and (len(self) == 1 or self[-1][1].any()):
             rest = self[-1][0]
             costs = SIGN_COST - self.model + rest[None]
             costs[..., 0] = DROPPED_SIGN_COST + rest
             self.append((costs.min(axis=3), costs.argmin(axis=3)))
-        return self[n]
+        return min(n, len(self) - 1)
+
+
+class Stars:
+    """A run of asterisks and blanks inside a word, decoded for all states at once.
+
+    ``before`` has the cost and letters of each state ahead of the run, ``costs`` the least cost of each state after it.
+    When an asterisk is best dropped in every state, so are those after it until a blank changes a state; long
+    runs therefore cost little more than short ones.
+    """
+
+    def __init__(self, run: str, before: dict, model: np.ndarray):
+        self.before, self.steps = before, []
+        costs = np.full(model.shape[:3], np.inf)
+        for state, (cost, _) in before.items():
+            costs[state] = cost
+        settled = False
+        for c in run:
+            if c != "*":
+                ends = costs - model[..., 0]
+                ends[0, 0, 0] = np.inf
+                last = np.unravel_index(ends.argmin(), ends.shape)
+                if ends[last] < costs[0, 0, 0]:
+                    costs = costs.copy()
+                    costs[0, 0, 0] = ends[last]
+                    self.steps.append(tuple(map(int, last)))
+                    settled = False
+            elif not settled:
+                longer = SIGN_COST - DROPPED_SIGN_COST + costs[..., None] - model
+                longer[..., 0] = np.inf
+                # The oldest letter leaves the state; 0 stands for a dropped asterisk.
+                least = longer.min(axis=0)
+                better = least < costs
+                settled = not better.any()
+                if not settled:
+                    self.steps.append(np.where(better, longer.argmin(axis=0) + 1, 0).astype(np.uint8))
+                    costs = np.where(better, least, costs)
+        self.costs = costs
+
+    def states(self) -> dict:
+        """Cost and path of each state that can be reached; the letters of the run are looked up when they are needed."""
+        return {state: (float(self.costs[state]), (self, state)) for state in map(tuple, np.argwhere(np.isfinite(self.costs)).tolist())}
+
+    def letters(self, state: tuple) -> tuple[list[str], tuple | None]:
+        """The letters, last one first, that led through the run to ``state``, and the path ahead of it."""
+        found = []
+        for step in reversed(self.steps):
+            if isinstance(step, tuple):
+                if state == (0, 0, 0):
+                    found.append(" ")
+                    state = step
+            elif oldest := int(step[state]):
+                found.append(LETTERS[state[2] - 1])
+                state = (oldest - 1, *state[:2])
+        return found, self.before[state][1]
 
 
 def restore(word: str, model: np.ndarray, endings: Endings) -> str:
@@ -133,7 +192,18 @@ def restore(word: str, model: np.ndarray, endings: Endings) -> str:
     number = lambda c: LETTERS.find(unicodedata.normalize("NFD", c)[0]) + 1
     start = (0, 0, 0)
     best = {start: (0.0, None)}  # cost and a linked list of the letters so far
-    for choices in options(word):
+    lattice = options(word)
+    inner = {run.start(): run for run in INNER_STARS.finditer(word)}
+    at = 0
+    while at < len(word):
+        run = inner.get(at)
+        # One asterisk after few states is quicker letter by letter.
+        if run and (len(run.group()) > 1 or len(best) > len(LETTERS)):
+            best = Stars(run.group(), best, model).states()
+            at = run.end()
+            continue
+        choices = lattice[at]
+        at += 1
         after: dict = {}
         steps = [(letter, number(letter) if letter else 0, extra) for letter, extra in choices]
         for state, (cost, path) in best.items():
@@ -149,7 +219,8 @@ def restore(word: str, model: np.ndarray, endings: Endings) -> str:
                 if reached not in after or total < after[reached][0]:
                     after[reached] = (total, longer)
         best = after
-    finish = endings.after(stars)[0]
+    stars = endings.reach(stars)
+    finish = endings[stars][0]
     state = min(best, key=lambda s: best[s][0] + finish[s])
     path = best[state][1]
     for n in range(stars, 0, -1):
@@ -157,8 +228,13 @@ def restore(word: str, model: np.ndarray, endings: Endings) -> str:
             state, path = (state[1], state[2], k), (path, LETTERS[k - 1])
     letters = []
     while path:
-        path, letter = path
-        letters.append(letter)
+        ahead, letter = path
+        if isinstance(ahead, Stars):
+            found, ahead = ahead.letters(letter)
+            letters += found
+        else:
+            letters.append(letter)
+        path = ahead
     return "".join(reversed(letters))
 
 
