@@ -247,6 +247,5 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id",
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` whose text contains no benchmark item, with all their columns."""
     for _, items in indexes(benchmark):
-        docs = (docs.select("*", match_items(F.col(text_col), items, docs.sparkSession).alias("_matches"))
-                .where(F.size("_matches") == 0).drop("_matches"))
+        docs = docs.where(F.size(match_items(F.col(text_col), items, docs.sparkSession)) == 0)
     return docs
