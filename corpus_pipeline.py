@@ -16,8 +16,7 @@ from panelkit.session import JobTables
 def drop_toxic(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents whose toxicity score stays under the threshold."""
     model = queries.toxicity_model(spark, base_dir, docs)
-    scored = docs.select("*", toxicity.toxicity_score(model, F.col("text"), spark).alias("_score"))
-    return scored.where(F.col("_score") < queries.TOXIC_FROM).drop("_score")
+    return docs.where(toxicity.toxicity_score(model, F.col("text"), spark) < queries.TOXIC_FROM)
 
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
