@@ -1,9 +1,9 @@
 """Expressions that read saved feed pages.
 
-A page body is normally a JSON array ``[metadata, records]``.  The body is
-parsed once into a VARIANT (``try_parse_json``), and every field is read with
-``try_variant_get`` and an explicit target type, so one malformed field never
-poisons its neighbours and no Python runs per row.
+A page body is normally a JSON array ``[metadata, records]`` whose records have fields of the
+expected types.  Such records are read straight into typed rows (``plain_records``).  Any other body is
+parsed into a VARIANT (``try_parse_json``), and every field is read with ``try_variant_get`` and an
+explicit target type, so one malformed field never poisons its neighbours.  No Python runs per row.
 """
 
 from pyspark.sql import Column
@@ -28,6 +28,55 @@ def parsed(body: str = "body") -> Column:
     return F.when(F.try_variant_get(wrapped, "$[1]", "bigint") == mark, F.try_variant_get(wrapped, "$[0]", "variant"))
 
 
+# A record as typed fields; ``_mark`` is set where a value is given but does not fit.
+RECORD = ("struct<countryiso3code:string,date:string,value:decimal(38,18),indicator:struct<id:string>,"
+          "unit:string,obs_status:string,decimal:int,_mark:bigint>")
+# The start of a usual body up to its first record: a flat metadata object, or null.
+_HEAD = r'^\s*\[\s*(?:\{(?:[^"{}\[\]]++|"(?:[^"\\]++|\\.)*+")*+\}|null)\s*,\s*\['
+_HEAD_LENGTH, _TAIL_LENGTH = 4000, 100
+# Text that the typed reader would take otherwise: its own member names, and a number with group separators.
+_SPECIAL = r'"_(?:records|mark)"|"value"\s*:\s*"[-+0-9.]+,'
+
+
+def head(body: str = "body") -> Column:
+    """The text of a usual body before its first record; empty for any other."""
+    return F.regexp_extract(F.left(body, F.lit(_HEAD_LENGTH)), _HEAD, 0)
+
+
+def plain_records(head: str, body: str = "body") -> Column:
+    """``struct<_records, _bad>``: the records of a usual body as typed rows, followed by one that only has a mark.
+
+    The mark, the body's hash, stands where the body closes its list, so it is only found if all text before is a
+    list of records.  ``_bad`` is set if some field does not have its type.
+    """
+    tail = F.regexp_extract(F.right(body, F.lit(_TAIL_LENGTH)), r"\]\s*\]\s*$", 0)
+    inner = F.substr(body, F.length(head) + 1, F.length(body) - F.length(head) - F.length(tail))
+    text = F.concat(F.lit('{"_records":['), inner, F.lit(',{"_mark":'), F.xxhash64(body).cast("string"), F.lit("}]}"))
+    usual = (F.col(head) != "") & (tail != "") & ~F.col(body).rlike(_SPECIAL)
+    return F.from_json(F.when(usual, text), f"_records array<{RECORD}>, _bad string", {
+        "columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
+def complete_list(plain: str, body: str = "body") -> Column:
+    """The records of ``plain_records`` without the mark; NULL unless all of them could be read."""
+    rows = F.col(f"{plain}._records")
+    whole = F.col(f"{plain}._bad").isNull() & (F.try_element_at(rows, F.lit(-1))["_mark"] == F.xxhash64(body))
+    return F.when(whole, F.slice(rows, F.lit(1), F.size(rows) - 1))
+
+
+def typed_records(v: Column) -> Column:
+    """The records of a body parsed into VARIANT, in the form of RECORD."""
+    def typed(r: Column) -> Column:
+        value, given = record_field(r, "$.value", "decimal(38,18)"), record_field(r, "$.value", "variant")
+        misfit = value.isNull() & given.isNotNull() & ~F.is_variant_null(given)
+        text = lambda name: record_field(r, f"$.{name}").alias(name)
+        return F.struct(text("countryiso3code"), text("date"), value.alias("value"),
+                        F.struct(record_field(r, "$.indicator.id").alias("id")).alias("indicator"), text("unit"),
+                        text("obs_status"), record_field(r, "$.decimal", "int").alias("decimal"),
+                        F.when(misfit, F.lit(1)).cast("bigint").alias("_mark"))
+    return F.transform(records(v), typed)
+
+
 def is_pair(v: Column) -> Column:
     """True when the JSON value is an array of exactly two elements."""
     elems = F.try_variant_get(v, "$", "array<variant>")
@@ -90,12 +139,9 @@ def record_field(r: Column, path: str, type_: str = "string") -> Column:
 
 
 def record_value(r: Column, where: Column) -> Column:
-    """A record's value as the landing type; one that is given but does not fit raises an error naming ``where``."""
-    value = record_field(r, "$.value", "decimal(38,18)")
-    given = record_field(r, "$.value", "variant")
-    misfit = value.isNull() & given.isNotNull() & ~F.is_variant_null(given)
+    """A record's value; one that is given but does not fit the landing type raises an error naming ``where``."""
     message = F.concat(F.lit("value does not fit decimal(38,18) on page with "), where)
-    return F.when(misfit, F.raise_error(message).cast("decimal(38,18)")).otherwise(value)
+    return F.when(r["_mark"].isNotNull(), F.raise_error(message).cast("decimal(38,18)")).otherwise(r["value"])
 
 
 def is_int_text(c: Column) -> Column:
@@ -108,28 +154,9 @@ def is_blank(c: Column) -> Column:
     return c.isNull() | (c == "")
 
 
-def record_is_complete(r: Column) -> Column:
-    """A record with a value, a date and an entity code (zero values count)."""
-    return (
-        record_field(r, "$.value", "decimal(38,18)").isNotNull()
-        & ~is_blank(record_field(r, "$.date"))
-        & ~is_blank(record_field(r, "$.countryiso3code"))
-    )
-
-
 def has_bad_date(recs: Column) -> Column:
-    """True when some complete record carries a date that is not an integer.
-
-    Each record's date is read once and tested first; the other fields are
-    only read for the rare record whose date is not a plain integer.
-    """
-    dated = F.transform(recs, lambda r: F.struct(record_field(r, "$.date").alias("d"), r.alias("r")))
-
-    def bad(x: Column) -> Column:
-        d = x.getField("d")
-        rec = x.getField("r")
-        return (~is_blank(d) & ~is_int_text(d)
-                & ~is_blank(record_field(rec, "$.countryiso3code"))
-                & record_field(rec, "$.value", "decimal(38,18)").isNotNull())
+    """True when some complete record carries a date that is not an integer."""
+    def bad(r: Column) -> Column:
+        return ~is_blank(r["date"]) & ~is_int_text(r["date"]) & ~is_blank(r["countryiso3code"]) & r["value"].isNotNull()
 
-    return F.coalesce(F.exists(dated, bad), F.lit(False))
+    return F.coalesce(F.exists(recs, bad), F.lit(False))

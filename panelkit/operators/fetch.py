@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelkit.operators.feed import page_index, tracked_entity_codes
+from panelkit.operators.feed import page_index, parsed_pages, tracked_entity_codes
 from panelkit.session import JobTables
 
 MAX_ENTITIES = 50
@@ -50,8 +50,8 @@ def fetched_pages(requests: DataFrame, answers: DataFrame) -> DataFrame:
         "request_id", "indicator_code", F.array_join("entity_codes", ";").alias("entity_key"))
     offered = answers.where("page >= 1").join(keyed, ["entity_key", "indicator_code"]).select(
         "request_id", "indicator_code", "page", "http_status", "body")
-    index = page_index(offered.withColumns({"fetch_id": F.lit(None).cast("bigint"),
-                                            "fetched_at": F.lit(None).cast("timestamp")}))
+    index = page_index(parsed_pages(offered.withColumns({"fetch_id": F.lit(None).cast("bigint"),
+                                                         "fetched_at": F.lit(None).cast("timestamp")})))
     by_page = Window.partitionBy("request_id").orderBy("page")
     so_far = by_page.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = by_page.rowsBetween(Window.unboundedPreceding, -1)

@@ -15,7 +15,6 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark import StorageLevel
 
 from panelkit import schemas
 from panelkit.functions.clock import DEFAULT_AS_OF, as_of_literal, parse_as_of
@@ -82,18 +81,13 @@ def ingest(store: LandingStore, plan: feed.FeedPlan, run_id: int,
     successful attempts land.
     """
     plan = plan.of_run(run_id)
-    walk = plan.stored_walk(counts=True)
-    # The run's records tell which partitions they touch before they are merged into
-    # those; keep them instead of parsing the pages twice.
-    records = plan.records().persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        batch = records
-        if applied_only:
-            ok = plan.applied().where("applied").select(F.col("indicator_code").alias("request_indicator"))
-            batch = records.join(ok, "request_indicator", "left_semi")
-        apply_batch(store, batch, plan.runs, seed)
-    finally:
-        records.unpersist()
+    # Both the walk and the records come from the parsed pages.
+    plan.parsed()
+    walk, batch = plan.stored_walk(counts=True), plan.records()
+    if applied_only:
+        ok = plan.applied().where("applied").select(F.col("indicator_code").alias("request_indicator"))
+        batch = batch.join(ok, "request_indicator", "left_semi")
+    apply_batch(store, batch, plan.runs, seed)
     return feed.run_summary(walk)
 
 

@@ -47,3 +47,27 @@ def test_request_scope_has_no_row_limit(spark):
     indicators = spark.range(100_001).select(F.concat(F.lit("I."), "id").alias("indicator_code"))
     entities = spark.createDataFrame([("AAA", "A", True, False, None, None)], schemas.ENTITY_METADATA)
     assert feed.request_scope(entities, indicators).count() == 100_001
+
+
+def test_bodies_of_any_form_give_the_same_records(spark):
+    """The usual form is read straight into typed rows, all others field by field."""
+    usual = '[{"pages":1,"note":"a ] \\" }"},[' + RECORD % "-12.5" + "," + RECORD % "null" + "]]"
+    others = [usual.replace('"X.Y"}', '"X.Y"},"decimal":"3"'), usual.replace("-12.5", '"-12.5 "'), usual.replace('"pages":1', '"pages":{"n":1}'),
+              usual.replace(",[", " ,\n[ ").replace("]]", "]\n]")]
+    pages = spark.createDataFrame([(i, 5, 1, 200, b) for i, b in enumerate([usual, *others])], PAGES)
+    rows = feed.envelope_explode(pages).orderBy("fetch_id", "pos").collect()
+    found = [[(r.pos, r.entity_code, r.date, r.value, r.indicator_id) for r in rows if r.fetch_id == i] for i in range(5)]
+    assert found == [[(0, "AAA", "2020", Decimal("-12.5"), "X.Y"), (1, "AAA", "2020", None, "X.Y")]] * 5
+    assert [r.decimal for r in rows] == [None, None, 3, 3] + [None] * 6
+
+
+@pytest.mark.parametrize("records", [
+    '{"date":"1"}],"_records":[{"date":"2"}', '{"date":"1"}],[{"date":"2"}', "{'date':'1'}", '{"date":"1"},', '{"date":NaN}'])
+def test_broken_lists_are_no_page(spark, records):
+    parsed = feed.parsed_pages(spark.createDataFrame([(1, 5, 1, 200, f'[{{"pages":1}},[{records}]]')], PAGES))
+    assert parsed.first()["outline"]["reason"] in ("not_json", "not_pair")
+
+
+def test_number_with_separators_is_no_value(spark):
+    with pytest.raises(Exception, match="fetch_id 71"):
+        exploded(spark, '"1,000"').collect()
