@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelkit import schemas
+from panelkit.session import JobTables
 
 
 def table_path(base_dir: str, name: str) -> str:
@@ -29,19 +30,21 @@ def unique_pages(pages: DataFrame) -> DataFrame:
     """Saved pages read from files, with one row of each page that was saved more than once.
 
     Such rows are exact copies, so any may stay: here the first by file and place in it.  Only ids are
-    compared, and the few places of surplus copies are what the pages are joined with.
+    compared.  The places of surplus copies are stored first: known to be few, they are sent to the pages,
+    whose long bodies would otherwise be shuffled and sorted for the join.
     """
     placed = pages.select("*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_place"))
     repeated = pages.groupBy("fetch_id").count().where("count > 1").select("fetch_id")
     copies = placed.select("fetch_id", "_place").join(repeated, "fetch_id")
     first = copies.groupBy("fetch_id").agg(F.min("_place").alias("_first"))
     surplus = copies.join(first, "fetch_id").where("_place != _first").select("_place")
+    surplus = JobTables(pages.sparkSession, "page_copies").write(surplus, "surplus")
     return placed.join(surplus, "_place", "left_anti").select(*pages.columns)
 
 
 @dataclass(frozen=True)
 class PanelInputs:
-    """Lazily read inputs of one panel folder; nothing is scanned until used."""
+    """Lazily read inputs of one panel folder; nothing is scanned until used (``pages`` compares page ids at once)."""
 
     spark: SparkSession
     base_dir: str

@@ -160,3 +160,12 @@ def test_indicator_applies_only_when_every_entity_list_succeeds(spark):
     assert [(r.entity_codes, r.recovered_attempt, r.attempts) for r in recovered] == [(["B"], 2, 2)]
     failed = feed.failed_requests(spark, folder).collect()
     assert [(r.indicator_code, r.attempts) for r in failed] == [("I2", 1)]
+
+
+def test_pages_are_parsed_once_and_their_bodies_not_shuffled(spark):
+    page = page_row(10, 1, "I1", 1, body([record("A", "2020", 1)]))
+    plan = feed.feed_plan(spark, build(spark, [page, page]))
+    assert "SortMergeJoin" not in plan.pages._jdf.queryExecution().executedPlan().toString()
+    records = plan.records()
+    assert records.count() == 1
+    assert "json" not in records._jdf.queryExecution().optimizedPlan().toString()
