@@ -258,6 +258,16 @@ def test_numbers_that_fail_as_cards_are_judged(spark, monkeypatch):
     assert [r["value"] for r in seen if r["label"] == 0] == ["4111 1111 1111 1112"]
 
 
+def test_trees_learn_from_every_labelled_span(spark):
+    """Numbers made up for the test, in more rows than any bounded training set would hold."""
+    n, tables = 50_010, JobTables(spark, "pii_test")
+    spans = spark.range(n).select(F.col("id").alias("row"), F.lit("phone").alias("kind"), F.lit(0).cast("long").alias("start"), F.lit(9).cast("long").alias("end"),
+                                  F.lit("555-12345").alias("value"), F.lit("").alias("before"), F.lit("").alias("after"),
+                                  F.when(F.col("id") > 0, 1).otherwise(0).alias("label"))
+    assert pii.judged(spans, tables).isEmpty()  # One wrong span is too few to learn from.
+    assert spark.read.parquet(tables.path("labelled")).count() == n
+
+
 def test_benchmark_items_are_found(spark, docs):
     question, answer = "which of these rivers runs through the old town of lorem", "the quiet ipsum river in the north"
     texts = [(1, f"aaa bbb {question.upper()}? ccc {answer}!"), (2, question), (3, None), (4, "unrelated words only")]
