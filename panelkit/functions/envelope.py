@@ -34,8 +34,9 @@ RECORD = ("struct<countryiso3code:string,date:string,value:decimal(38,18),indica
 # The start of a usual body up to its first record: a flat metadata object, or null.
 _HEAD = r'^\s*\[\s*(?:\{(?:[^"{}\[\]]++|"(?:[^"\\]++|\\.)*+")*+\}|null)\s*,\s*\['
 _HEAD_LENGTH, _TAIL_LENGTH = 4000, 100
-# Text that the typed reader would take otherwise: its own member names, and a number with group separators.
-_SPECIAL = r'"_(?:records|mark)"|"value"\s*:\s*"[-+0-9.]+,'
+# Text that the typed reader would take otherwise: a number with group separators, and the start of its own member names.
+_GROUPED = r'"value"\s*:\s*"[-+0-9.]+,'
+_OWN_NAMES = '"_mark'
 
 
 def head(body: str = "body") -> Column:
@@ -44,22 +45,24 @@ def head(body: str = "body") -> Column:
 
 
 def plain_records(head: str, body: str = "body") -> Column:
-    """``struct<_records, _bad>``: the records of a usual body as typed rows, followed by one that only has a mark.
+    """``struct<_marked, _bad>``: the records of a usual body as typed rows, followed by one that only has a mark.
 
     The mark, the body's hash, stands where the body closes its list, so it is only found if all text before is a
     list of records.  ``_bad`` is set if some field does not have its type.
     """
-    tail = F.regexp_extract(F.right(body, F.lit(_TAIL_LENGTH)), r"\]\s*\]\s*$", 0)
-    inner = F.substr(body, F.length(head) + 1, F.length(body) - F.length(head) - F.length(tail))
-    text = F.concat(F.lit('{"_records":['), inner, F.lit(',{"_mark":'), F.xxhash64(body).cast("string"), F.lit("}]}"))
-    usual = (F.col(head) != "") & (tail != "") & ~F.col(body).rlike(_SPECIAL)
-    return F.from_json(F.when(usual, text), f"_records array<{RECORD}>, _bad string", {
+    # Bodies are cut by bytes: places counted in characters are found by walking through the whole text each time.
+    data, start = F.col(body).cast("binary"), F.octet_length(head)
+    tail = F.regexp_extract(F.substring(data, -_TAIL_LENGTH, _TAIL_LENGTH).cast("string"), r"\]\s*\]\s*$", 0)
+    inner = F.substring(data, start + 1, F.octet_length(body) - start - F.octet_length(tail)).cast("string")
+    text = F.concat(F.lit('{"_marked":['), inner, F.lit(',{"_mark":'), F.xxhash64(body).cast("string"), F.lit("}]}"))
+    usual = (F.col(head) != "") & (tail != "") & ~F.contains(F.col(body), F.lit(_OWN_NAMES)) & ~F.col(body).rlike(_GROUPED)
+    return F.from_json(F.when(usual, text), f"_marked array<{RECORD}>, _bad string", {
         "columnNameOfCorruptRecord": "_bad", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
 
 
 def complete_list(plain: str, body: str = "body") -> Column:
     """The records of ``plain_records`` without the mark; NULL unless all of them could be read."""
-    rows = F.col(f"{plain}._records")
+    rows = F.col(f"{plain}._marked")
     whole = F.col(f"{plain}._bad").isNull() & (F.try_element_at(rows, F.lit(-1))["_mark"] == F.xxhash64(body))
     return F.when(whole, F.slice(rows, F.lit(1), F.size(rows) - 1))
 

@@ -1,5 +1,6 @@
 """Values that do not fit, text after the JSON array, and exact changes; all rows are made up for the test."""
 
+import re
 from decimal import Decimal
 
 import pytest
@@ -62,7 +63,7 @@ def test_bodies_of_any_form_give_the_same_records(spark):
 
 
 @pytest.mark.parametrize("records", [
-    '{"date":"1"}],"_records":[{"date":"2"}', '{"date":"1"}],[{"date":"2"}', "{'date':'1'}", '{"date":"1"},', '{"date":NaN}'])
+    '{"date":"1"}],"_records":[{"date":"2"}', '{"date":"1"}],"_marked":[{"date":"2"}', '{"date":"1"}],[{"date":"2"}', "{'date':'1'}", '{"date":"1"},', '{"date":NaN}'])
 def test_broken_lists_are_no_page(spark, records):
     parsed = feed.parsed_pages(spark.createDataFrame([(1, 5, 1, 200, f'[{{"pages":1}},[{records}]]')], PAGES))
     assert parsed.first()["outline"]["reason"] in ("not_json", "not_pair")
@@ -71,3 +72,10 @@ def test_broken_lists_are_no_page(spark, records):
 def test_number_with_separators_is_no_value(spark):
     with pytest.raises(Exception, match="fetch_id 71"):
         exploded(spark, '"1,000"').collect()
+
+
+def test_bodies_are_not_walked_by_characters(spark):
+    """Finding a place in a long text by characters reads all of it, once for each place."""
+    pages = spark.createDataFrame([], PAGES)
+    plan = feed.parsed_pages(pages)._jdf.queryExecution().analyzed().toString()
+    assert not re.search(r"(?<!octet_)length\(body|substr(ing)?\(body", plan)
