@@ -79,3 +79,9 @@ def test_bodies_are_not_walked_by_characters(spark):
     pages = spark.createDataFrame([], PAGES)
     plan = feed.parsed_pages(pages)._jdf.queryExecution().analyzed().toString()
     assert not re.search(r"(?<!octet_)length\(body|substr(ing)?\(body", plan)
+
+
+def test_pages_of_a_run_are_found_without_shuffling_bodies(spark):
+    tables = (spark.createDataFrame([], s) for s in (schemas.FEED_RUNS, schemas.FEED_REQUESTS, schemas.FEED_PAGES))
+    plan = feed.FeedPlan(*tables).of_run(1)
+    assert "strategy=broadcast" in plan.pages._jdf.queryExecution().analyzed().toString()
