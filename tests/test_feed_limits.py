@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelkit import schemas
 from panelkit.functions import envelope as env
 from panelkit.operators import analytics, feed
+from panelkit.session import BATCH_ROWS, LONG_ROWS, JobTables
 
 PAGES = "fetch_id long, request_id long, page int, http_status int, body string"
 RECORD = '{"countryiso3code":"AAA","date":"2020","value":%s,"indicator":{"id":"X.Y"}}'
@@ -85,3 +86,14 @@ def test_pages_of_a_run_are_found_without_shuffling_bodies(spark):
     tables = (spark.createDataFrame([], s) for s in (schemas.FEED_RUNS, schemas.FEED_REQUESTS, schemas.FEED_PAGES))
     plan = feed.FeedPlan(*tables).of_run(1)
     assert "strategy=broadcast" in plan.pages._jdf.queryExecution().analyzed().toString()
+
+
+def test_long_pages_are_decoded_few_at_a_time(spark, monkeypatch):
+    """A batch of 4,096 long pages does not fit a task's share of memory."""
+    used, write, usual = [], JobTables.write, spark.conf.get(BATCH_ROWS)
+    monkeypatch.setattr(JobTables, "write", lambda self, df, name: used.append(df.sparkSession.conf.get(BATCH_ROWS)) or write(self, df, name))
+    tables = (spark.createDataFrame([], s) for s in (schemas.FEED_RUNS, schemas.FEED_REQUESTS, schemas.FEED_PAGES))
+    plan = feed.FeedPlan(*tables)
+    plan.parsed()
+    plan.stored_walk()
+    assert [int(rows) for rows in used] == [LONG_ROWS] * 2 and spark.conf.get(BATCH_ROWS) == usual
