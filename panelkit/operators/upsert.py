@@ -8,14 +8,13 @@ nothing is ever deleted.
 Every record carries an arrival stamp ``(run_id, request_id, page, pos)``.
 Because each run overwrites whole rows, applying runs one after another in
 run order is the same as keeping, for each key, the record with the largest
-stamp, and a stored row loses to any record.  The merge is therefore one
-aggregation over ``stored rows UNION batch records`` grouped by key:
+stamp, and a stored row loses to any record.  The merge therefore keeps the last
+row of each key among ``stored rows UNION batch records`` (``last_rows``):
 
-* one shuffle, with map-side partial aggregation, so a hot key or indicator
-  is reduced before it crosses the network;
+* one shuffle and one sort, after it;
 * order-independent, so late pages, replays and restarts converge to the
   same table (exact repeated records are harmless);
-* no window over a whole key group and no driver-side loop over runs.
+* a key's window holds at most its records, and no loop over runs is needed.
 """
 
 from __future__ import annotations
@@ -30,16 +29,27 @@ PAYLOAD = schemas.PAYLOAD
 STAMP_FIELDS = schemas.STAMP.fieldNames()
 
 
+def last_rows(rows: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
+    """The row of each value of ``keys``, which include KEY, that is last by ``order`` (NULLs come first).
+
+    Rows are dealt out by KEY, so that later steps on it need no shuffle.  Most are told apart by a hash of the keys,
+    which sorts much faster than codes that share their first letters.
+    """
+    last = Window.partitionBy("_hash", *keys).orderBy(*(F.desc(c) for c in order))
+    dealt = rows.repartition(*KEY).withColumn("_hash", F.xxhash64(*keys))
+    return dealt.withColumn("_nth", F.row_number().over(last)).where("_nth = 1").drop("_hash", "_nth")
+
+
 def stamped_batch(records: DataFrame, runs: DataFrame) -> DataFrame:
-    """Records with their arrival stamp and the run's start as ``loaded_at``."""
+    """Records with their arrival stamp and the run's start as ``loaded_at``, in the form of stored rows."""
     starts = runs.select("run_id", F.col("started_at").alias("loaded_at"))
-    return records.join(starts, "run_id").select(*KEY, *PAYLOAD, "loaded_at", F.struct(*STAMP_FIELDS).alias("_stamp"))
+    return records.join(starts, "run_id").select(*KEY, *PAYLOAD, "loaded_at", *STAMP_FIELDS)
 
 
 def stamped_landing(landing: DataFrame) -> DataFrame:
     """Stored rows with the stamp they have, if any; a row without one is replaced by any record of any run."""
-    stamp = F.struct(*STAMP_FIELDS) if "run_id" in landing.columns else F.lit(None)
-    return landing.select(*KEY, *PAYLOAD, "loaded_at", stamp.cast(schemas.STAMP).alias("_stamp"))
+    stamp = [(F.col(f.name) if "run_id" in landing.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schemas.STAMP.fields]
+    return landing.select(*KEY, *PAYLOAD, "loaded_at", *stamp)
 
 
 def upsert(landing: DataFrame, records: DataFrame, runs: DataFrame) -> DataFrame:
@@ -47,18 +57,14 @@ def upsert(landing: DataFrame, records: DataFrame, runs: DataFrame) -> DataFrame
 
     The row with the largest stamp stays per key.  Stored rows keep their stamps, so records may come in any order.
     """
-    rows = stamped_landing(landing).unionByName(stamped_batch(records, runs))
-    # NULLs are smaller than numbers, but max_by ignores rows whose whole order is NULL.
-    order = F.struct(*(F.col(f"_stamp.{c}") for c in STAMP_FIELDS))
-    merged = rows.groupBy(*KEY).agg(F.max_by(F.struct(*PAYLOAD, "loaded_at", "_stamp"), order).alias("_w"))
-    return merged.select(*KEY, *(F.col(f"_w.{c}").alias(c) for c in [*PAYLOAD, "loaded_at"]),
-                         *(F.col(f"_w._stamp.{c}").alias(c) for c in STAMP_FIELDS))
+    return last_rows(stamped_landing(landing).unionByName(stamped_batch(records, runs)), KEY, STAMP_FIELDS)
 
 
 def value_revisions(before: DataFrame, after: DataFrame) -> DataFrame:
     """Keys whose stored value the replayed feed changed (NULL vs number counts)."""
     old = before.select(*KEY, F.col("value").alias("old_value"))
-    new = after.select(*KEY, F.col("value").alias("new_value"), F.col("run_id").alias("revised_by_run"))
+    # Rows without a run are the stored ones.
+    new = after.where("run_id IS NOT NULL").select(*KEY, F.col("value").alias("new_value"), F.col("run_id").alias("revised_by_run"))
     return old.join(new, KEY).where(
         ~F.col("old_value").eqNullSafe(F.col("new_value"))
     ).select(*KEY, "old_value", "new_value", "revised_by_run")

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from panelkit.operators import marts as operators
+from panelkit.operators import feed as feed_operators, marts as operators, upsert
 from panelkit.plans import analytics, checks, feed, marts
 from panelkit.plans.models import PanelModels
+from panelkit.sources.tables import PanelInputs
 
 
 def plan_text(df) -> str:
@@ -33,3 +34,16 @@ def test_health_reads_only_needed_columns(spark, sf_small):
 def test_cohort_gap_scans_the_landing_table_once(spark, sf_small):
     text = plan_text(marts.cohort_gap(spark, sf_small))
     assert text.count("landing_observations.parquet") == 1
+
+
+def merged_batch(spark, folder):
+    inputs = PanelInputs(spark, folder)
+    return inputs.landing, feed_operators.FeedPlan(inputs.runs, inputs.requests, inputs.pages).batches(), inputs.runs
+
+
+def test_merges_shuffle_rows_by_key_once_and_sort_after_it(spark, sf_small):
+    landing, batch, runs = merged_batch(spark, sf_small)
+    for df in (upsert.upsert(landing, batch, runs),):
+        text = plan_text(df)
+        assert text.count("hashpartitioning(entity_code") == 1
+        assert "max_by" not in text
