@@ -87,28 +87,22 @@ def withdrawn_values(landing: DataFrame, records_with_nulls: DataFrame) -> DataF
 def upsert_changes(landing: DataFrame, batches: DataFrame) -> DataFrame:
     """Per run and requested indicator: keys inserted, updated, or only restamped.
 
-    Each key's last record of each run is compared with the key's state just
-    before that run: the previous run's last record for the key (a window over
-    the key's runs, bounded by the number of runs) or else the stored row.
+    A key's last record of each run and indicator is compared with the key's state just before that run: the last
+    record of an earlier run or else the stored row.  Stored rows pass as a run before all others, so the whole
+    history of a key lies together after one shuffle.
     """
-    arrival = F.struct("request_id", "page", "pos")
-    per_ind = batches.groupBy("run_id", "request_indicator", *KEY).agg(
-        F.max_by(F.struct(F.struct(*PAYLOAD).alias("p"), arrival.alias("at")), arrival).alias("_n")
-    ).select("run_id", "request_indicator", *KEY, F.col("_n.p").alias("_new"),
-             F.col("_n.at").alias("_at"))
-    # The key's last record of each run, taken from the per-indicator rows
-    # so the batch is read and shuffled once.
-    per_run = per_ind.groupBy("run_id", *KEY).agg(F.max_by("_new", "_at").alias("_p"))
-    w = Window.partitionBy(*KEY).orderBy("run_id")
-    with_prev = per_run.select("run_id", *KEY, "_p", F.lag("_p").over(w).alias("_prev"))
-    stored = landing.select(*KEY, F.struct(*PAYLOAD).alias("_stored"))
-    state = with_prev.join(stored, KEY, "left").select(
-        "run_id", *KEY, F.coalesce(F.col("_prev"), F.col("_stored")).alias("_before")
-    )
-    cmp = per_ind.join(state, ["run_id", *KEY])
+    arrival = ["request_id", "page", "pos"]
+    rows = batches.select(*KEY, "run_id", "request_indicator", *arrival, *PAYLOAD).unionByName(
+        landing.select(*KEY, *PAYLOAD), allowMissingColumns=True)
+    rows = last_rows(rows, [*KEY, "run_id", "request_indicator"], arrival).withColumn("_hash", F.xxhash64(*KEY))
+    history = Window.partitionBy("_hash", *KEY).orderBy("run_id", *arrival)
+    # Only the last record of a run is a state that later runs find.
+    left = F.when(~F.lead("run_id").over(history).eqNullSafe(F.col("run_id")), F.struct(*PAYLOAD))
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    cmp = rows.withColumn("_left", left).withColumn("_before", F.last("_left", ignorenulls=True).over(earlier)).where("run_id IS NOT NULL")
     same = F.lit(True)
     for c in PAYLOAD:
-        same = same & F.col(f"_new.{c}").eqNullSafe(F.col(f"_before.{c}"))
+        same = same & F.col(c).eqNullSafe(F.col(f"_before.{c}"))
     kind = (F.when(F.col("_before").isNull(), F.lit("inserted"))
             .when(~same, F.lit("updated")).otherwise(F.lit("restamped")))
     return cmp.select("run_id", F.col("request_indicator").alias("indicator_code"),

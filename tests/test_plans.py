@@ -43,7 +43,7 @@ def merged_batch(spark, folder):
 
 def test_merges_shuffle_rows_by_key_once_and_sort_after_it(spark, sf_small):
     landing, batch, runs = merged_batch(spark, sf_small)
-    for df in (upsert.upsert(landing, batch, runs),):
+    for df in (upsert.upsert(landing, batch, runs), upsert.upsert_changes(landing, batch)):
         text = plan_text(df)
         assert text.count("hashpartitioning(entity_code") == 1
         assert "max_by" not in text
