@@ -72,12 +72,8 @@ def value_revisions(before: DataFrame, after: DataFrame) -> DataFrame:
 
 def withdrawn_values(landing: DataFrame, records_with_nulls: DataFrame) -> DataFrame:
     """Stored values whose latest source record (over all runs) is null."""
-    last = records_with_nulls.groupBy(*KEY).agg(
-        F.max_by(F.struct("value", "run_id"), F.struct(*STAMP_FIELDS)).alias("_l")
-    )
-    withdrawn = last.where(F.col("_l.value").isNull()).select(
-        *KEY, F.col("_l.run_id").alias("withdrawn_in_run")
-    )
+    last = last_rows(records_with_nulls.select(*STAMP_FIELDS, *KEY, "value"), KEY, STAMP_FIELDS)
+    withdrawn = last.where(F.col("value").isNull()).select(*KEY, F.col("run_id").alias("withdrawn_in_run"))
     stored = landing.where(F.col("value").isNotNull()).select(
         *KEY, F.col("value").alias("stored_value")
     )

@@ -47,3 +47,8 @@ def test_merges_shuffle_rows_by_key_once_and_sort_after_it(spark, sf_small):
         text = plan_text(df)
         assert text.count("hashpartitioning(entity_code") == 1
         assert "max_by" not in text
+
+
+def test_withdrawn_values_need_no_sort_before_the_shuffle(spark, sf_small):
+    landing, batch, _ = merged_batch(spark, sf_small)
+    assert "max_by" not in plan_text(upsert.withdrawn_values(landing, batch))
