@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from panelkit import schemas
 from panelkit.functions.cohorts import BENCHMARK, FOCUS
+from panelkit.operators.upsert import last_rows
 
 KEY = schemas.KEY
 GAP_TYPE = "decimal(38,21)"
@@ -20,11 +21,11 @@ STORED = -1  # stands for the rows stored before all runs
 
 def value_states(landing: DataFrame, batches: DataFrame, runs: DataFrame) -> DataFrame:
     """``KEY, run_id, value, since``: each key's stored value (``run_id`` NULL) and what every run made of it."""
-    arrival = F.struct("request_id", "page", "pos")
     starts = runs.select("run_id", F.col("started_at").alias("since"))
-    landed = batches.groupBy(*KEY, "run_id").agg(F.max_by("value", arrival).alias("value")).join(starts, "run_id")
-    stored = landing.select(*KEY, F.lit(None).cast("bigint").alias("run_id"), "value", F.col("loaded_at").alias("since"))
-    return stored.unionByName(landed)
+    landed = batches.join(starts, "run_id").select(*KEY, "run_id", "value", "since", "request_id", "page", "pos")
+    stored = landing.select(*KEY, "value", F.col("loaded_at").alias("since"))
+    states = last_rows(landed.unionByName(stored, allowMissingColumns=True), [*KEY, "run_id"], ["request_id", "page", "pos"])
+    return states.select(*KEY, "run_id", "value", "since")
 
 
 def observation_history(states: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from panelkit.operators import feed as feed_operators, marts as operators, upsert
+from panelkit.operators import feed as feed_operators, marts as operators, revisions, upsert
 from panelkit.plans import analytics, checks, feed, marts
 from panelkit.plans.models import PanelModels
 from panelkit.sources.tables import PanelInputs
@@ -43,7 +43,8 @@ def merged_batch(spark, folder):
 
 def test_merges_shuffle_rows_by_key_once_and_sort_after_it(spark, sf_small):
     landing, batch, runs = merged_batch(spark, sf_small)
-    for df in (upsert.upsert(landing, batch, runs), upsert.upsert_changes(landing, batch)):
+    for df in (upsert.upsert(landing, batch, runs), upsert.upsert_changes(landing, batch),
+               revisions.indicator_revision_rate(revisions.value_states(landing, batch, runs))):
         text = plan_text(df)
         assert text.count("hashpartitioning(entity_code") == 1
         assert "max_by" not in text
