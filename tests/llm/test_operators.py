@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from panelkit.llm import (decontamination, exact_dedup, line_dedup, near_dedup, packing, pii, queries, suffix_dedup,
                           token_counts, toxicity, warc)
-from panelkit.session import JobTables
+from panelkit.session import JobTables, settings
 
 # Extra columns carry names that the operators use themselves.
 SCHEMA = "doc_id long, text string, key string, id string, copies int, size int, part int, _text string"
@@ -92,6 +92,16 @@ def test_repeated_lines_equal_brute_force(spark, monkeypatch, long_list, percent
     assert {r["doc_id"]: r["removed_lines"] for r in found} == want
 
 
+def test_variants_of_a_line_go_and_settings_stay(spark):
+    lines = [[f"l{k}w{i}" for i in range(40)] for k in range(3)]
+    rows = [(i, "\n".join(" ".join([*line[1:], f"v{i}"]) for line in lines)) for i in range(30)]
+    before = {key: spark.conf.get(key, None) for key in line_dedup.FILTER_EARLY}
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        found = line_dedup.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r["doc_id"]: r["removed_lines"] for r in found} == {i: [0, 1, 2] if i else [] for i, _ in rows}
+    assert before == {key: spark.conf.get(key, None) for key in line_dedup.FILTER_EARLY}
+
+
 def test_short_lines_and_lines_with_one_other_word(spark):
     line = "one two three four five six seven eight"
     rows = [(1, f"\nmenu\nhome page\n{line}"), (2, f"\nhome page\nhome\n{line.replace('four', 'other')}\nmenu\n")]
