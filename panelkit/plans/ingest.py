refresh_from_service: write saved runs and the fetched run to a new landing table together

Symptom: a refresh into a new landing table wrote it twice: once with all saved runs, then again with the fetched run merged in.
Evidence: on 323,000 stored rows, the second merge read and shuffled the 339,326 rows just written, and wrote 276,691 of them anew.
Fix: merge the stored rows, the saved runs' records and the fetched ones in one step. Every row has its stamp, so the last record of each key is the same. If this first refresh breaks off before its write, no table is left, where the saved runs alone used to be; the next attempt lands both.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2065 -> 1461 s, shuffle 9.02 -> 5.30 GB, spill 0.00 -> 0.00 GB, read 4.63 -> 3.07 GB, longest task 48 -> 36 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 8745 -> 8394 s, shuffle 61.78 -> 39.01 GB, spill 0.00 -> 0.00 GB, read 31.35 -> 19.42 GB, longest task 77 -> 75 s, peak JVM execution memory of a task 776 -> 776 MB; with hot keys, at 1 GB of input CPU 1677 -> 1805 s, shuffle 6.86 -> 3.55 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 2.67 GB, longest task 41 -> 51 s, peak JVM execution memory of a task 336 -> 369 MB.

@@ -54,12 +54,9 @@ def apply_batch(store: LandingStore, batch: DataFrame, runs: DataFrame,
 
     An existing store rewrites only the partitions the batch touches.  A
     store that does not exist yet is created from ``seed`` (the stored
-    landing rows) merged with the batch.
+    landing rows, or all ``rows_of_saved_runs``) merged with the batch.
     """
-    if not store.exists() and seed is not None:
-        store.replace_partitions(up.upsert(seed, batch, runs), unique_by_construction=True)
-        return
-    store.upsert(batch, runs)
+    store.upsert(batch, runs, seed)
 
 
 def landing_init(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -121,6 +118,15 @@ def replayed(inputs: PanelInputs, landing: DataFrame | None = None) -> DataFrame
     return up.upsert(base, plan.batches(), inputs.runs)
 
 
+def rows_of_saved_runs(inputs: PanelInputs) -> DataFrame:
+    """The stored landing rows and all records of the saved runs, stamped: what a merge with a later run picks from.
+
+    Its last row of each key is the one that applying the saved runs first would leave.
+    """
+    plan = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
+    return up.stamped_landing(inputs.landing).unionByName(up.stamped_batch(plan.batches(), inputs.runs))
+
+
 def replay_feed_history(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rebuild the landing table by applying every saved run, in run order, and write it.
 
@@ -304,18 +310,16 @@ def land_fetched(store: LandingStore, inputs: PanelInputs, requests: DataFrame,
                  fail_on_error: bool) -> DataFrame:
     """Land fetched ``pages`` of ``requests`` as one run that started at ``started_at``; returns the landing table.
 
-    A store that does not exist yet first gets all saved runs.  The marts are rebuilt only when every indicator
+    A store that does not exist yet gets all saved runs in the same write.  The marts are rebuilt only when every indicator
     applied; otherwise the run is logged as failed, or raises with ``fail_on_error``.
     """
-    if not store.exists():
-        saved = feed.FeedPlan(inputs.runs, inputs.requests, inputs.pages)
-        apply_batch(store, saved.batches(), inputs.runs, seed=inputs.landing)
+    seed = None if store.exists() else rows_of_saved_runs(inputs)
     start: dt.datetime = parse_as_of(started_at)
     run_id = int(start.strftime("%Y%m%d%H%M"))
     runs = store.spark.range(1).select(F.lit(run_id).cast("bigint").alias("run_id"), as_of_literal(start).alias("started_at"))
     # A request without entities succeeds without asking for anything.
     requests = requests.where(F.size("entity_codes") > 0).withColumn("run_id", F.lit(run_id).cast("bigint"))
-    summary = ingest(store, feed.FeedPlan(runs, requests, pages), run_id)
+    summary = ingest(store, feed.FeedPlan(runs, requests, pages), run_id, seed=seed)
     finish_refresh(store, inputs, summary, run_id, True, as_of, fail_on_error)
     return store.read()
 
@@ -325,7 +329,7 @@ def refresh_from_service(spark: SparkSession, base_dir: str, started_at=NEXT_REF
                          store: LandingStore | None = None) -> DataFrame:
     """Fetch the planned requests from saved answers and land them as one run after all saved runs.
 
-    ``store`` is the landing table that earlier refreshes left; without one, the saved runs are replayed first.
+    ``store`` is the landing table that earlier refreshes left; without one, the saved runs are replayed too.
     """
     inputs = PanelInputs(spark, base_dir)
     pages = fetch_feed_pages(spark, base_dir, started_at)

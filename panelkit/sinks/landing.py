@@ -156,9 +156,12 @@ class LandingStore:
         self._superseded = sorted(superseded & self._written)
         self._written -= superseded
 
-    def upsert(self, batch: DataFrame, runs: DataFrame) -> None:
-        """Merge ``batch`` (feed records with arrival columns) into the rows of the indicators it has records of."""
-        current = self.read_stored(batch)
+    def upsert(self, batch: DataFrame, runs: DataFrame, seed: DataFrame | None = None) -> None:
+        """Merge ``batch`` (feed records with arrival columns) into the rows of the indicators it has records of.
+
+        A table that does not exist yet is created from all ``seed`` rows, if given, merged with the batch.
+        """
+        current = self.read_stored(batch) if seed is None or self.exists() else seed
         self.replace_partitions(up.upsert(current, batch, runs), unique_by_construction=True)
 
     def register(self, name: str) -> None:

@@ -61,8 +61,13 @@ def test_service_refresh_lands_on_top_of_saved_runs(spark):
         service=[("K", "I1", 1, 200, body([record("K", "2020", 4)])),
                  # I2 does not land because one of its requests fails.
                  ("K", "I2", 1, 200, body([record("K", "2020", 5, indicator="I2")])), ("N", "I2", 1, 503, None)])
-    rows = {(r.indicator_code, r.year): int(r.value) for r in ingest.refresh_from_service(spark, folder).collect()}
+    store = LandingStore(spark, os.path.join(tempfile.mkdtemp(prefix="service-"), "landing"))
+    rows = {(r.indicator_code, r.year): int(r.value) for r in ingest.refresh_from_service(spark, folder, store=store).collect()}
     assert rows == {("I1", 2020): 4, ("I1", 2021): 3, ("I2", 2020): 9}
+    # Saved runs and the new one are written together.
+    assert len(os.listdir(os.path.join(store.path, "rows"))) == 1
+    again = ingest.refresh_from_service(spark, folder, store=store).collect()
+    assert {(r.indicator_code, r.year): int(r.value) for r in again} == rows
 
 
 def calls_of(monkeypatch, module, name: str) -> list:
